@@ -1,0 +1,83 @@
+"""Files for people: one per assessment, in a fixed order, under ``assessment_id=<id>``."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from assaykit.operators.ordered import Order, OrderedGroups
+from assaykit.session import temporary_setting
+
+# Spreadsheets open little more than a million rows.
+SPREADSHEET_ROWS = 1_000_000
+
+# Quotes are doubled, as spreadsheets expect, and padding and line ends inside a field survive.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+ACTION_PLAN_CSV_TYPES = {
+    "position": "bigint",
+    "suggested_timeframe": "string",
+    "severity": "string",
+    "suggested_owner": "string",
+    "pillar": "string",
+    "control_id": "string",
+    "principle": "string",
+    "best_practice": "string",
+    "score_percentage": "double",
+    "threshold_percentage": "double",
+    "gap_to_threshold": "double",
+    "recommendation": "string",
+    "snapshot_id": "string",
+    "snapshot_ts_utc": "string",
+}
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def export_writer(
+    rows: DataFrame, order: Order, columns: Sequence[str], rows_per_file: int
+) -> DataFrameWriter:
+    """A writer that replaces a folder by one sorted file per assessment.
+
+    An assessment with more than ``rows_per_file`` rows is written by several tasks, as files that
+    continue each other in the order of their names.
+    """
+    groups = OrderedGroups.of(rows, ["assessment_id"], order, small_group_rows=rows_per_file)
+    return (
+        groups.sorted_partitions()
+        .select("assessment_id", *columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy("assessment_id")
+    )
+
+
+def read_export(
+    spark: SparkSession, folder: str, file_format: str, schema: str, **options: object
+) -> DataFrame:
+    """Read the files that ``export_writer`` wrote, with their ``assessment_id``."""
+    reader = spark.read.format(file_format).schema(f"{schema}, assessment_id bigint")
+    # Left alone, Spark starts one listing task for every assessment's folder.
+    with temporary_setting(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism):
+        return reader.options(**options).load(folder)
+
+
+def write_action_plans(plan: DataFrame, folder: str, rows_per_file: int = SPREADSHEET_ROWS) -> None:
+    """Export a stamped action plan as one CSV file with a header per assessment."""
+    writer = export_writer(plan, ["position"], list(ACTION_PLAN_CSV_TYPES), rows_per_file)
+    writer.options(**CSV_OPTIONS).csv(folder)
+
+
+def read_action_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """Read exported action plans back."""
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in ACTION_PLAN_CSV_TYPES.items())
+    return read_export(spark, folder, "csv", schema, mode="FAILFAST", **CSV_OPTIONS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from assaykit.operators.ordered import Order, OrderedGroups
 from assaykit.session import temporary_setting
@@ -65,10 +66,12 @@ def read_export(
     spark: SparkSession, folder: str, file_format: str, schema: str, **options: object
 ) -> DataFrame:
     """Read the files that ``export_writer`` wrote, with their ``assessment_id``."""
-    reader = spark.read.format(file_format).schema(f"{schema}, assessment_id bigint")
+    reader = spark.read.format(file_format).schema(schema).options(**options)
     # Left alone, Spark starts one listing task for every assessment's folder.
     with temporary_setting(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism):
-        return reader.options(**options).load(folder)
+        rows = reader.load(folder)
+    assessment_id = F.col("assessment_id") if "assessment_id" in rows.columns else F.lit(None)
+    return rows.withColumn("assessment_id", assessment_id.cast("bigint"))
 
 
 def write_action_plans(plan: DataFrame, folder: str, rows_per_file: int = SPREADSHEET_ROWS) -> None:

@@ -1,3 +1,11 @@
 """Assessment scorecards and remote-source audits on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in executors' Python workers travel with their tasks, so the workers
+# need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -44,19 +44,17 @@ _MORE_THAN_ANY_PLAN = 2.0**62
 
 def conform_assessments(assessments: DataFrame) -> DataFrame:
     """Clean the hand-typed settings of each assessment and fill in their defaults."""
-    write_tables = F.lower(or_default(F.col("write_snapshot_tables"), "true")) == "true"
+    write_tables = or_default(F.col("write_snapshot_tables").rlike(r"(?i)\Atrue\z"), True)
     return assessments.select(
         "assessment_id",
         "workspace_id",
         "requested_at",
-        or_default(strip_to_null(F.col("customer_name")), DEFAULT_CUSTOMER).alias("customer_name"),
-        or_default(strip_to_null(F.col("assessment_label")), DEFAULT_LABEL).alias(
-            "assessment_label"
-        ),
-        or_default(strip(F.col("source_catalog")), DEFAULT_CATALOG).alias("source_catalog"),
-        or_default(strip(F.col("source_schema")), DEFAULT_SCHEMA).alias("source_schema"),
-        or_default(F.col("workspace_host"), "").alias("workspace_host"),
-        or_default(F.col("notebook_user"), "").alias("notebook_user"),
+        or_default(strip_to_null("customer_name"), DEFAULT_CUSTOMER).alias("customer_name"),
+        or_default(strip_to_null("assessment_label"), DEFAULT_LABEL).alias("assessment_label"),
+        or_default(strip("source_catalog"), DEFAULT_CATALOG).alias("source_catalog"),
+        or_default(strip("source_schema"), DEFAULT_SCHEMA).alias("source_schema"),
+        or_default("workspace_host", "").alias("workspace_host"),
+        or_default("notebook_user", "").alias("notebook_user"),
         _top_n(F.col("top_n_recommendations")).alias("top_n"),
         write_tables.alias("write_tables"),
     )
@@ -64,8 +62,8 @@ def conform_assessments(assessments: DataFrame) -> DataFrame:
 
 def conform_pillar_scores(scores: DataFrame) -> DataFrame:
     """Keep and type the four score columns. The percent is trusted, never recomputed."""
-    typed = [F.col(name).cast(data_type) for name, data_type in PILLAR_SCORE_TYPES.items()]
-    return scores.select("assessment_id", *typed)
+    typed = [f"{data_type}({name}) AS {name}" for name, data_type in PILLAR_SCORE_TYPES.items()]
+    return scores.selectExpr("assessment_id", *typed)
 
 
 def union_pillar_totals(totals: Mapping[str, DataFrame]) -> DataFrame:
@@ -103,19 +101,19 @@ def resolve_pillar_scores(summary: DataFrame, totals: DataFrame | None) -> DataF
 def conform_controls(controls: DataFrame, pillar_code: str) -> DataFrame:
     """Label and type one pillar's control table. ``description`` stands for ``best_practice``."""
     practice = "best_practice" if "best_practice" in controls.columns else "description"
-    scored_at = F.col("scored_at") if "scored_at" in controls.columns else F.lit(None)
-    return controls.select(
+    scored_at = "scored_at" if "scored_at" in controls.columns else "NULL"
+    return controls.selectExpr(
         "assessment_id",
-        F.lit(pillar_code).alias("pillar_code"),
-        F.lit(PILLARS[pillar_code]).alias("pillar"),
-        F.col("control_id").cast("string"),
-        F.col("principle").cast("string"),
-        F.col(practice).cast("string").alias("best_practice"),
-        F.col("score_percentage").cast("double"),
-        F.col("threshold_percentage").cast("double"),
-        F.col("threshold_met").cast("string"),
-        F.col("implemented").cast("string"),
-        scored_at.cast("timestamp_ntz").alias("scored_at"),
+        f"'{pillar_code}' AS pillar_code",
+        f"'{PILLARS[pillar_code]}' AS pillar",
+        "string(control_id) AS control_id",
+        "string(principle) AS principle",
+        f"string({practice}) AS best_practice",
+        "double(score_percentage) AS score_percentage",
+        "double(threshold_percentage) AS threshold_percentage",
+        "string(threshold_met) AS threshold_met",
+        "string(implemented) AS implemented",
+        f"CAST({scored_at} AS timestamp_ntz) AS scored_at",
     )
 
 
@@ -136,15 +134,15 @@ def enrich_controls(controls: DataFrame) -> DataFrame:
 
 def conform_recommendations(recommendations: DataFrame) -> DataFrame:
     """Type the tool's recommendations and name their columns like those of the controls."""
-    return recommendations.select(
+    return recommendations.selectExpr(
         "assessment_id",
-        F.col("control_id").cast("string"),
-        F.col("pillar_name").cast("string").alias("pillar"),
-        F.col("principle").cast("string"),
-        F.col("best_practice").cast("string"),
-        F.col("score_percentage").cast("double"),
-        F.col("control_threshold_pct").cast("double").alias("threshold_percentage"),
-        F.col("recommendation_if_not_met").cast("string").alias("recommendation"),
+        "string(control_id) AS control_id",
+        "string(pillar_name) AS pillar",
+        "string(principle) AS principle",
+        "string(best_practice) AS best_practice",
+        "double(score_percentage) AS score_percentage",
+        "double(control_threshold_pct) AS threshold_percentage",
+        "string(recommendation_if_not_met) AS recommendation",
     )
 
 

@@ -223,6 +223,20 @@ SELECT assessment_id, pillar_code, control_id, score_percentage, threshold_perce
                  if(copies > 1, 'repeated_key', NULL)) AS reasons
 FROM judged WHERE reasons <> ''"""
 
+_INPUTS = ["run_log", "pillar_summary", *(f"controls_{code}" for code in "gcpr"), "recommendations"]
+_INPUT_IDS = " ".join(f"UNION SELECT assessment_id FROM {name}" for name in _INPUTS)
+_INPUT_COUNTS = ", ".join(
+    f"(SELECT count(*) FROM {name} WHERE assessment_id = ids.assessment_id) AS {name}_rows"
+    for name in _INPUTS
+)
+_EMPTY_INPUTS = ", ".join(f"if({name}_rows = 0, '{name}', NULL)" for name in _INPUTS)
+
+INPUT_COVERAGE = f"""WITH ids AS (SELECT assessment_id FROM assessments {_INPUT_IDS})
+SELECT *, concat_ws(', ', {_EMPTY_INPUTS}) AS missing_from
+FROM (SELECT assessment_id, assessment_id IN (SELECT assessment_id FROM assessments) AS listed,
+             {_INPUT_COUNTS}
+      FROM ids)"""
+
 PILLAR_RECONCILIATION = f"""WITH {CONTROLS},
 claimed AS (
     SELECT assessment_id, pillar, coalesce(sum(total_controls), 0)::BIGINT AS summary_total,

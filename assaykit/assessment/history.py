@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from assaykit.assessment.stamp import as_utc
 from assaykit.functions.numbers import is_finite
-from assaykit.functions.text import lookup
+from assaykit.functions.text import lookup, or_default
 from assaykit.functions.times import SECONDS_PER_DAY, time_literal, whole_seconds_between
-from assaykit.functions.triage import MET, NOT_MET, UNKNOWN, says_met, says_not_met
+from assaykit.functions.triage import MET, NOT_MET, UNKNOWN, by_status
 from assaykit.operators.joins import skew_join
 from assaykit.operators.ordered import OrderedGroups, greatest_per_key
-from assaykit.storage.scratch import materialize
 
 # The order of a workspace's assessments.
 TIMELINE = ("requested_at", "assessment_id")
@@ -36,8 +35,7 @@ def latest_assessments(assessments: DataFrame, *columns: str) -> DataFrame:
 
 def with_follow_up(assessments: DataFrame) -> DataFrame:
     """Each assessment of a workspace with ``follow_up``: the next one's time and id, or null."""
-    newest_first = [F.desc(name) for name in TIMELINE]
-    timelines = OrderedGroups.of(in_workspaces(assessments), ["workspace_id"], newest_first)
+    timelines = OrderedGroups.of(in_workspaces(assessments), ["workspace_id"], _newest_first())
     return timelines.with_previous("follow_up", F.struct(*TIMELINE)).rows()
 
 
@@ -97,10 +95,11 @@ def remediation_episodes(assessments: DataFrame, controls: DataFrame, as_of: dat
         .agg(F.max(_state_weight()).alias("weight"))
         .where(F.col("weight") > _STATE_WEIGHTS[UNKNOWN])
     )
-    observations = materialize(skew_join(known_states, in_workspaces(assessments), "assessment_id"))
+    visits = in_workspaces(assessments)
+    observations = skew_join(known_states, visits, "assessment_id")
     met, visit = F.col("weight") == _STATE_WEIGHTS[MET], F.struct(*TIMELINE)
     episodes = (
-        OrderedGroups.of(observations, keys, [F.desc(name) for name in TIMELINE])
+        OrderedGroups.of_derived(observations, keys, _newest_first(), visits.select("workspace_id"))
         .with_previous("closing", F.when(met, visit))
         .rows()
         .where(~met)
@@ -119,13 +118,13 @@ def remediation_episodes(assessments: DataFrame, controls: DataFrame, as_of: dat
     )
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc(name) for name in TIMELINE]
+
+
 def _state_weight() -> Column:
-    status = F.col("threshold_met")
-    return (
-        F.when(says_not_met(status), _STATE_WEIGHTS[NOT_MET])
-        .when(says_met(status), _STATE_WEIGHTS[MET])
-        .otherwise(_STATE_WEIGHTS[UNKNOWN])
-    )
+    known = by_status(F.col("threshold_met"), _STATE_WEIGHTS[MET], _STATE_WEIGHTS[NOT_MET])
+    return or_default(known, _STATE_WEIGHTS[UNKNOWN])
 
 
 def _before_and_after(

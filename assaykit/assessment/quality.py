@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaykit.assessment.scorecard import add_up, one_per_row
 from assaykit.functions.numbers import is_percentage, sum_or_zero
 from assaykit.functions.text import or_default
-from assaykit.functions.triage import says_met, says_not_met
+from assaykit.functions.triage import by_status, says_met, says_not_met
 from assaykit.operators.joins import skew_join
-from assaykit.storage.scratch import scratch_path, store
+from assaykit.storage.scratch import stash
 
 CONTROL_KEY = ["assessment_id", "pillar_code", "control_id"]
 
@@ -33,29 +35,30 @@ def with_fault_reasons(controls: DataFrame) -> DataFrame:
         .where("repeated")
     )
     # Stored, these keys have a known size; if they are few, the controls need not shuffle.
-    repeated_keys = store(repeated_keys, scratch_path(controls.sparkSession, "repeated_keys"))
+    repeated_keys = stash(repeated_keys, "repeated_keys")
 
     score, threshold = F.col("score_percentage"), F.col("threshold_percentage")
-    met, not_met = says_met(F.col("threshold_met")), says_not_met(F.col("threshold_met"))
-    contradicted = F.when(score < threshold, met).otherwise(not_met)
+    met = F.col("_met")
+    contradicted = met == (score < threshold)
     faults = {
         "no_id": or_default(F.col("control_id"), "") == "",
         "bad_score": ~is_percentage(score),
         "bad_threshold": ~is_percentage(threshold),
-        "unknown_status": ~(met | not_met),
+        "unknown_status": met.isNull(),
         "status_conflict": is_percentage(score) & is_percentage(threshold) & contradicted,
         "repeated_key": F.col("repeated"),
     }
     reasons = F.concat_ws(",", *[F.when(found, name) for name, found in faults.items()])
-    flagged = skew_join(controls, repeated_keys, CONTROL_KEY, "left")
+    judged = controls.withColumn("_met", by_status(F.col("threshold_met"), True, False))
+    flagged = skew_join(judged, repeated_keys, CONTROL_KEY, "left")
     return flagged.select(*controls.columns, reasons.alias("reasons"))
 
 
 def validate_controls(controls: DataFrame, output_dir: str) -> ValidatedControls:
-    """Sort control rows, in one write, into ``verdict=clean`` and ``verdict=quarantine``."""
+    """Sort control rows into ``verdict=clean`` and ``verdict=quarantine`` under a new folder."""
     verdict = F.when(F.col("reasons") == "", "clean").otherwise("quarantine")
     judged = with_fault_reasons(controls).withColumn("verdict", verdict)
-    judged.write.mode("overwrite").partitionBy("verdict").parquet(output_dir)
+    judged.write.partitionBy("verdict").parquet(output_dir)
 
     stored = controls.sparkSession.read.schema(judged.schema).parquet(output_dir)
     return ValidatedControls(
@@ -64,6 +67,25 @@ def validate_controls(controls: DataFrame, output_dir: str) -> ValidatedControls
     )
 
 
+def input_coverage(assessments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count each assessment's rows in the named tables, and list the tables that have none.
+
+    A table can exist and still lack an assessment, whose report then shows partial results. An
+    assessment that has rows but is not ``listed`` gets no snapshot at all.
+    """
+    counts = add_up(
+        one_per_row(assessments, "listings"),
+        *[one_per_row(rows, f"{name}_rows") for name, rows in tables.items()],
+    )
+    lacking = [F.when(F.col(f"{name}_rows") == 0, name) for name in tables]
+    return counts.select(
+        "assessment_id",
+        (F.col("listings") > 0).alias("listed"),
+        *[f"{name}_rows" for name in tables],
+        F.concat_ws(", ", *lacking).alias("missing_from"),
+    )
+
+
 def reconcile_pillars(pillars: DataFrame, controls: DataFrame) -> DataFrame:
     """Compare each pillar's tallies with a count of its distinct controls."""
     keys = ["assessment_id", "pillar"]

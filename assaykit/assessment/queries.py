@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assaykit.assessment import conform, fleet, history, quality, ranking, runs, scorecard
 from assaykit.assessment.inputs import read_actions, read_assessments, read_controls, read_pillars
 from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_stamp
+from assaykit.sources.installation import OPTIONAL_TABLES, REQUIRED_TABLES
 from assaykit.sources.tables import read_table
 from assaykit.storage.scratch import scratch_path
 
@@ -58,7 +59,7 @@ def derived_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def executive_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that a sponsor reads first, in one row per assessment."""
     return scorecard.executive_scorecard(
-        read_assessments(spark, data_dir),
+        read_table(spark, data_dir, "assessments"),
         read_pillars(spark, data_dir),
         read_controls(spark, data_dir),
         read_actions(spark, data_dir),
@@ -112,6 +113,12 @@ def control_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a snapshot's input tables hold nothing for an assessment."""
+    tables = {name: read_table(spark, data_dir, name) for name in REQUIRED_TABLES + OPTIONAL_TABLES}
+    return quality.input_coverage(read_table(spark, data_dir, "assessments"), tables)
+
+
 def pillar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the summary's tallies match a recount of the control tables."""
     return quality.reconcile_pillars(read_pillars(spark, data_dir), read_controls(spark, data_dir))

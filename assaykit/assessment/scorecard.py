@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,34 +27,41 @@ def attach(
     assessments: DataFrame, *tallies: DataFrame, defaults: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Left-join tallies of one row per assessment. Missing values are 0 or their default."""
-    fill = {}
+    fill = {name: 0 for tally in tallies for name in tally.columns if name != "assessment_id"}
+    fill |= defaults or {}
     for tally in tallies:
         assessments = assessments.join(tally, "assessment_id", "left")
-        fill |= dict.fromkeys(set(tally.columns) - {"assessment_id"}, 0)
-    fill |= defaults or {}
-    return assessments.withColumns(
-        {name: or_default(F.col(name), value) for name, value in fill.items()}
-    )
+    return assessments.withColumns({name: or_default(name, it) for name, it in fill.items()})
+
+
+def one_per_row(rows: DataFrame, name: str, **conditions: Column) -> DataFrame:
+    """For ``add_up``: 1 under ``name`` for every row, and 1 under each condition that it meets."""
+    flags = [condition.cast("int").alias(flag) for flag, condition in conditions.items()]
+    return rows.select("assessment_id", F.lit(1).alias(name), *flags)
+
 
+def add_up(*tables: DataFrame) -> DataFrame:
+    """Sum every other column of some tables per assessment, in one shuffle for all of them."""
+    stacked = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+    names = [name for name in stacked.columns if name != "assessment_id"]
+    return per_assessment(stacked, **{name: sum_or_zero(name) for name in names})
 
-def overall_completion(pillars: DataFrame) -> DataFrame:
-    """Controls in all and met, and their ratio: a ratio of sums, not a mean of percents."""
+
+def pillar_headlines(pillars: DataFrame) -> DataFrame:
+    """The overall completion, as a ratio of sums, and the lowest pillar.
+
+    A pillar without a percent is the lowest, although ``min_by`` would skip it.
+    """
     total, implemented = sum_or_zero("total_controls"), sum_or_zero("implemented_controls")
+    weakest = F.min(F.struct("completion_percent", "pillar"))
     return per_assessment(
         pillars,
+        pillar_rows=F.count("*"),
         total_controls=total,
         implemented_controls=implemented,
         overall_completion=completion_percent(implemented, total),
-    )
-
-
-def lowest_pillar(pillars: DataFrame) -> DataFrame:
-    """The weakest pillar. One without a percent wins, which ``min_by`` would skip."""
-    weakest = F.min(F.struct("completion_percent", "pillar"))
-    return per_assessment(
-        pillars,
         lowest_pillar=or_default(weakest["pillar"], NULL_TEXT),
-        lowest_completion=or_default(weakest["completion_percent"], 0.0),
+        lowest_completion=weakest["completion_percent"],
     )
 
 
@@ -64,9 +72,10 @@ def not_met_count(controls: DataFrame) -> DataFrame:
 
 
 def severity_counts(actions: DataFrame) -> DataFrame:
-    """How many actions of the whole plan are critical, and how many high."""
+    """How many actions the whole plan has, how many are critical, and how many high."""
     return per_assessment(
         actions,
+        plan_rows=F.count("*"),
         critical_count=F.count_if(F.col("severity") == triage.CRITICAL),
         high_count=F.count_if(F.col("severity") == triage.HIGH),
     )
@@ -78,19 +87,30 @@ def actions_by_pillar_severity(actions: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("action_count"))
 
 
-def executive_scorecard(
+def with_headlines(
     assessments: DataFrame, pillars: DataFrame, controls: DataFrame, actions: DataFrame
 ) -> DataFrame:
-    """All headline numbers for every listed assessment, also for one without any results.
+    """Add all headline numbers to every listed assessment, also to one without any results.
 
     The not-met count comes from the controls and the severity counts from the actions, so the
     two disagree where the tool's recommendations do.
     """
-    return attach(
-        assessments.select("assessment_id"),
-        overall_completion(pillars),
-        not_met_count(controls),
-        severity_counts(actions),
-        lowest_pillar(pillars),
-        defaults={"lowest_pillar": NO_PILLAR},
+    tallies = pillar_headlines(pillars), not_met_count(controls), severity_counts(actions)
+    return attach(assessments, *tallies, defaults={"lowest_pillar": NO_PILLAR})
+
+
+def executive_scorecard(
+    assessments: DataFrame, pillars: DataFrame, controls: DataFrame, actions: DataFrame
+) -> DataFrame:
+    """Completion, unmet controls, urgent actions and the weakest pillar of each assessment."""
+    return with_headlines(assessments.select("assessment_id"), pillars, controls, actions).select(
+        "assessment_id",
+        "total_controls",
+        "implemented_controls",
+        "overall_completion",
+        "not_met_count",
+        "critical_count",
+        "high_count",
+        "lowest_pillar",
+        "lowest_completion",
     )

@@ -12,7 +12,7 @@ from assaykit.functions.text import or_default
 INFINITY = float("inf")
 
 # From here on every double is whole, and the JVM prints only its leading digits faithfully.
-_FIRST_INEXACT = 2.0**53
+_FIRST_INEXACT = 2**53
 _LIMB_DIGITS = 18
 _LIMB = 10**_LIMB_DIGITS
 _LIMBS_IN_A_DOUBLE = 18
@@ -47,53 +47,37 @@ def quantiles(value: Column, percents: Sequence[int], accuracy: int = 10_000) ->
 def completion_percent(implemented: Column, total: Column) -> Column:
     """``implemented`` as a percent of ``total`` at one decimal; 0 if the total is 0."""
     percent = F.try_divide(implemented * 100.0, total)
-    return or_default(_fixed_point(percent, 1).cast("double"), 0.0)
+    return or_default(F.call_function("format_number", percent, F.lit("0.0")).cast("double"), 0.0)
 
 
-def format_score(value: Column, digits: int) -> Column:
-    """Print a number with ``digits`` decimals and no separators; null prints as zero.
+def format_score(column: str, digits: int) -> Column:
+    """Print a column with ``digits`` decimals and no separators; null prints as zero.
 
-    The text equals Python's ``f"{value:.{digits}f}"``, including ``nan``, ``inf`` and ``-0``.
+    The text equals Python's ``f"{value:.{digits}f}"``, including ``nan``, ``inf`` and ``-0``. That
+    takes ``format_number``, which rounds the exact binary value. ``round`` and ``bround`` work on
+    the shortest decimal form, so they take 0.15, which is stored as 0.1499..., for a tie.
     """
-    number = safe_number(value)
-    size = F.abs(number)
+    number = f"coalesce(try_cast({column} AS double), 0)"
     decimals = "." + "0" * digits if digits else ""
-    unsigned = F.when(size == INFINITY, "inf").otherwise(
-        F.concat(_all_digits(size), F.lit(decimals))
-    )
-    return (
-        F.when(size < _FIRST_INEXACT, _fixed_point(number, digits))
-        .when(F.isnan(number), "nan")
-        .otherwise(F.concat(F.when(number < 0, "-").otherwise(""), unsigned))
+    return F.expr(
+        f"""CASE
+        WHEN abs({number}) < {_FIRST_INEXACT} THEN format_number({number}, '0{decimals}')
+        WHEN isnan({number}) THEN 'nan'
+        WHEN abs({number}) = double('inf') THEN if({number} < 0, '-inf', 'inf')
+        ELSE if({number} < 0, '-', '') || {_all_digits(f"abs({number})")} || '{decimals}' END"""
     )
 
 
-def _fixed_point(number: Column, digits: int) -> Column:
-    """Round the exact binary value, halves to even.
+def _all_digits(whole: str) -> str:
+    """SQL for every digit of a large whole double.
 
-    ``round`` and ``bround`` work on the shortest decimal form instead, so they take 0.15, which
-    is stored as 0.1499..., for a tie.
+    The number is halved until it fits a bigint, and doubled back as an array of base 10**18 limbs.
     """
-    pattern = "0." + "0" * digits if digits else "0"
-    return F.call_function("format_number", number, F.lit(pattern))
-
-
-def _all_digits(whole: Column) -> Column:
-    """Every digit of a large whole double: halve it until it fits a bigint, then double it back
-    in base 10**18, least significant limb first."""
-    halvings = F.greatest(F.log2(whole).cast("int") - 57, F.lit(0))
-    limbs = F.array_prepend(
-        F.array_repeat(F.lit(0).cast("bigint"), _LIMBS_IN_A_DOUBLE - 1),
-        (whole / F.pow(2.0, halvings)).cast("bigint"),
-    )
-
-    def doubled(current: Column, _: Column) -> Column:
-        return F.transform(
-            current,
-            lambda limb, index: limb * 2 % _LIMB
-            + F.when(F.get(current, index - 1) >= _LIMB // 2, 1).otherwise(0),
-        )
-
-    limbs = F.aggregate(F.array_repeat(F.lit(0), halvings), limbs, doubled)
-    padded = F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), _LIMB_DIGITS, "0"))
-    return F.ltrim(F.array_join(F.reverse(padded), ""), F.lit("0"))
+    halvings = f"greatest(int(log2({whole})) - 57, 0)"
+    halved = f"bigint({whole} / pow(2, {halvings}))"
+    carry = f"if(get(limbs, place + 1) >= {_LIMB // 2}, 1, 0)"
+    limbs = f"""aggregate(
+        array_repeat(0, {halvings}),
+        array_append(array_repeat(0L, {_LIMBS_IN_A_DOUBLE - 1}), {halved}),
+        (limbs, turn) -> transform(limbs, (limb, place) -> limb * 2 % {_LIMB} + {carry}))"""
+    return f"ltrim('0', array_join(transform({limbs}, it -> lpad(it, {_LIMB_DIGITS}, '0')), ''))"

@@ -31,9 +31,8 @@ def query_shape(sql: Column) -> Column:
 
 
 def tables_read(shape: Column) -> Column:
-    """The sorted, comma-separated names after ``from`` and ``join`` in a query shape."""
-    names = F.regexp_extract_all(shape, F.lit(_TABLE_NAME))
-    return F.array_join(F.sort_array(F.array_distinct(names)), ",")
+    """The distinct names after ``from`` and ``join`` in a query shape, sorted."""
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(shape, F.lit(_TABLE_NAME))))
 
 
 def error_class(message: Column) -> Column:

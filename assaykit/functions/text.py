@@ -8,39 +8,42 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space.
+# The characters with the Unicode property White_Space, and a pattern for any run of them.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+PADDING = r"\p{IsWhite_Space}*+"
 
 # HTML's special characters and their entities. The ampersand has to be replaced first.
 HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 
 
-def strip(text: Column) -> Column:
+def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's ``trim`` removes only blanks."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def keyword(text: Column) -> Column:
-    """Strip and lower-case a hand-typed word, ready to be compared with a fixed spelling."""
-    return F.lower(strip(text))
-
-
 def is_one_of(text: Column, words: Sequence[str]) -> Column:
-    """Whether the text is one of some ASCII words, ignoring case and padding; never null."""
+    """Whether the text is one of some ASCII words, ignoring case and padding."""
     choices = "|".join(re.escape(word) for word in words)
-    padding = r"\p{IsWhite_Space}*+"
-    return text.isNotNull() & text.rlike(rf"\A{padding}(?i:{choices}){padding}\z")
+    return text.rlike(rf"\A{PADDING}(?i:{choices}){PADDING}\z")
+
+
+def mentions(text: Column, word: str) -> Column:
+    """Whether the text contains an ASCII word, ignoring case.
+
+    Like ``is_one_of``, it avoids ``lower``, whose case tables take each executor seconds to load.
+    """
+    return text.rlike(f"(?i){re.escape(word)}")
 
 
-def strip_to_null(text: Column) -> Column:
+def strip_to_null(text: Column | str) -> Column:
     """Strip the text; null if nothing is left."""
     return F.nullif(strip(text), F.lit(""))
 
 
-def or_default(value: Column, default: object) -> Column:
+def or_default(value: Column | str, default: object) -> Column:
     """The value, or a constant where it is null."""
     return F.coalesce(value, F.lit(default))
 
@@ -54,12 +57,12 @@ def lookup(label: Column, mapping: Mapping[object, object], default: object = No
     return translated.otherwise(default)
 
 
-def html_escape(value: Column) -> Column:
-    """Render a value as text that is safe inside HTML elements and attributes; null is empty."""
-    text = or_default(value.cast("string"), "")
+def html_escape(column: str) -> Column:
+    """Render a column as text that is safe inside HTML elements and attributes; null is empty."""
+    text = f"coalesce(string({column}), '')"
     for character, entity in HTML_ENTITIES.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
-    return text
+        text = f"replace({text}, {character!r}, {entity!r})"
+    return F.expr(text)
 
 
 def row_text(fields: list[tuple[str, Column]]) -> Column:

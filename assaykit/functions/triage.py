@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assaykit.functions.numbers import safe_number
-from assaykit.functions.text import is_one_of, lookup
+from assaykit.functions.text import is_one_of, lookup, mentions, or_default
 
 MET, NOT_MET, UNKNOWN = "Met", "Not Met", "Unknown"
 
@@ -41,24 +41,32 @@ PILLAR_OWNERS = {
 DEFAULT_OWNER = "Platform owner"
 
 
+def by_status(status: Column, met: object, not_met: object) -> Column:
+    """One constant for a status that means met and another for not met; null for any other.
+
+    Nearly all rows use a plain spelling, which is several times cheaper to compare than to match.
+    """
+    return (
+        F.when(status.isin(*MET_WORDS, *map(str.title, MET_WORDS)), met)
+        .when(status.isin(*NOT_MET_WORDS, *map(str.title, NOT_MET_WORDS)), not_met)
+        .when(is_one_of(status, MET_WORDS), met)
+        .when(is_one_of(status, NOT_MET_WORDS), not_met)
+    )
+
+
 def says_met(status: Column) -> Column:
     """Whether a raw or normalised status means met; never null."""
-    return is_one_of(status, MET_WORDS)
+    return or_default(by_status(status, True, False), False)
 
 
 def says_not_met(status: Column) -> Column:
     """Whether a raw or normalised status means not met; never null."""
-    return is_one_of(status, NOT_MET_WORDS)
+    return or_default(by_status(status, False, True), False)
 
 
 def normalize_status(status: Column) -> Column:
     """``Met``, ``Not Met``, or ``Unknown`` for null and empty. Other text stays as it is."""
-    return (
-        F.when(status.isNull() | (status == ""), UNKNOWN)
-        .when(says_met(status), MET)
-        .when(says_not_met(status), NOT_MET)
-        .otherwise(status)
-    )
+    return F.coalesce(by_status(status, MET, NOT_MET), F.nullif(status, F.lit("")), F.lit(UNKNOWN))
 
 
 def gap_to_threshold(score: Column, threshold: Column) -> Column:
@@ -89,8 +97,7 @@ def suggested_timeframe(severity_label: Column) -> Column:
 
 def suggested_owner(pillar: Column) -> Column:
     """The role that should act on a pillar's findings."""
-    name = F.lower(pillar)
-    matches = [F.when(name.contains(word), owner) for word, owner in PILLAR_OWNERS.items()]
+    matches = [F.when(mentions(pillar, word), owner) for word, owner in PILLAR_OWNERS.items()]
     return F.coalesce(*matches, F.lit(DEFAULT_OWNER))
 
 

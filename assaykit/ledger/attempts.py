@@ -56,12 +56,35 @@ def conform_ledger(history: DataFrame) -> DataFrame:
     )
 
 
+def batch_run_summary(history: DataFrame) -> DataFrame:
+    """Each run of a query list in one row: its size, its time, and the first query that failed."""
+    keys, seconds = ["batch_run_id", "connection_name", "run_mode"], _elapsed_seconds()
+    failure = F.struct("query_index", "attempt_id", "query_text", "error_message")
+    attempts = distinct_attempts(
+        history,
+        *keys,
+        "logged_at",
+        F.when(_is_duration(seconds), seconds).alias("seconds"),
+        F.when(failed(), failure).alias("failure"),
+    )
+    first_failure = F.min("failure")
+    return attempts.groupBy(*keys).agg(
+        F.count("*").alias("queries"),
+        F.count("failure").alias("failures"),
+        F.sum("seconds").alias("total_seconds"),
+        F.max("logged_at").alias("finished_at"),
+        first_failure["query_index"].alias("first_failed_index"),
+        first_failure["query_text"].alias("first_failed_query"),
+        first_failure["error_message"].alias("first_error"),
+    )
+
+
 def latency_quantiles(history: DataFrame) -> DataFrame:
     """Estimate the median and tail run times of successes, per connection and mode."""
     keys, seconds = ["connection_name", "run_mode"], F.col("seconds")
     return (
         distinct_attempts(history.where(succeeded()), *keys, _elapsed_seconds().alias("seconds"))
-        .where(is_finite(seconds) & (seconds >= 0))
+        .where(_is_duration(seconds))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("attempts"),
@@ -75,5 +98,9 @@ def _elapsed_seconds() -> Column:
     return F.coalesce("elapsed_seconds", F.col("elapsed_ms") / 1000)
 
 
+def _is_duration(seconds: Column) -> Column:
+    return is_finite(seconds) & (seconds >= 0)
+
+
 def _usable_count() -> Column:
     return F.when(succeeded() & (F.col("row_count") >= 0), F.col("row_count"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaykit.functions.query_text import query_shape
+from assaykit.functions.query_text import query_shape, tables_read
 from assaykit.functions.text import digest, or_default
 from assaykit.functions.times import whole_seconds_between
 from assaykit.ledger.attempts import (
@@ -19,12 +19,10 @@ from assaykit.ledger.attempts import (
     full_count,
     succeeded,
 )
-from assaykit.operators.ordered import OrderedGroups, with_position
+from assaykit.operators.ordered import Order, OrderedGroups, with_position
 from assaykit.responses.pages import distinct_requests, is_error
 from assaykit.storage.scratch import materialize
 
-_QUERY = ["connection_name", "query_digest"]
-
 
 def problem_queries(history: DataFrame) -> DataFrame:
     """Rank each connection's query shapes by their failures, with the latest error of each."""
@@ -47,6 +45,42 @@ def problem_queries(history: DataFrame) -> DataFrame:
     return with_position(problems, ["connection_name"], [F.desc("failures"), "query_shape"])
 
 
+def table_failures(history: DataFrame) -> DataFrame:
+    """The remote tables that failed queries read, and whether any query still gets through.
+
+    The verdict is ``never_read`` without a single success, which points at a missing grant or
+    table, ``failing`` if the latest attempt failed, and ``recovered`` otherwise.
+    """
+    tables = tables_read(query_shape(F.col("query_text"))).alias("tables")
+    decided = history.where(succeeded() | failed())
+    attempt, success, failure = F.struct(*CHRONOLOGY), F.col("success"), F.col("failure")
+    verdict = (
+        F.when(success.isNull(), "never_read")
+        .when(failure > success, "failing")
+        .otherwise("recovered")
+    )
+    return (
+        distinct_attempts(decided, "connection_name", "status", "logged_at", tables)
+        .withColumn("remote_table", F.explode("tables"))
+        .groupBy("connection_name", "remote_table")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(failed()).alias("failures"),
+            F.max(F.when(succeeded(), attempt)).alias("success"),
+            F.max(F.when(failed(), attempt)).alias("failure"),
+        )
+        .where(failure.isNotNull())
+        .withColumns(
+            {
+                "last_success_at": success["logged_at"],
+                "last_failure_at": failure["logged_at"],
+                "verdict": verdict,
+            }
+        )
+        .drop("success", "failure")
+    )
+
+
 def mode_disagreements(history: DataFrame) -> DataFrame:
     """Queries whose latest attempt failed in one run mode and succeeded in the other."""
     attempt = F.struct(*CHRONOLOGY, "status", "run_mode", "error_message")
@@ -71,10 +105,10 @@ def mode_disagreements(history: DataFrame) -> DataFrame:
 
 def failure_recovery(history: DataFrame) -> DataFrame:
     """For each failure, the next success of the same query and the failures until then."""
-    attempts = _attempts_by_query(history.where(succeeded() | failed()), "status")
+    newest_first = [F.desc(name) for name in CHRONOLOGY]
     success = F.when(succeeded(), F.struct(*CHRONOLOGY, "position"))
     failures = (
-        OrderedGroups.of(attempts, _QUERY, [F.desc(name) for name in CHRONOLOGY])
+        _attempts_by_query(history.where(succeeded() | failed()), "status", newest_first)
         .with_position()
         .with_previous("recovery", success)
         .rows()
@@ -92,10 +126,9 @@ def failure_recovery(history: DataFrame) -> DataFrame:
 
 def row_count_drops(history: DataFrame) -> DataFrame:
     """Successes that returned less than half the rows of the same query's previous full count."""
-    attempts = _attempts_by_query(history.where(full_count()), "row_count")
     count, previous = F.col("row_count"), F.col("previous")
     return (
-        OrderedGroups.of(attempts, _QUERY, CHRONOLOGY)
+        _attempts_by_query(history.where(full_count()), "row_count", CHRONOLOGY)
         .with_previous("previous", F.struct("attempt_id", "row_count"))
         .rows()
         .where(count < previous["row_count"] - count)
@@ -156,8 +189,12 @@ def _with_text(history: DataFrame) -> DataFrame:
     return history.where(F.col("query_text").isNotNull())
 
 
-def _attempts_by_query(history: DataFrame, column: str) -> DataFrame:
-    """Distinct attempts that have a text, which a digest stands in for."""
-    query = digest(F.col("query_text")).alias("query_digest")
-    columns = ("connection_name", query, "logged_at", column)
-    return materialize(distinct_attempts(_with_text(history), *columns))
+def _attempts_by_query(history: DataFrame, column: str, order: Order) -> OrderedGroups:
+    """The distinct attempts of each connection and text. A digest stands in for the text."""
+    rows, query = _with_text(history), digest(F.col("query_text")).alias("query_digest")
+    return OrderedGroups.of_derived(
+        distinct_attempts(rows, "connection_name", query, "logged_at", column),
+        ["connection_name", "query_digest"],
+        order,
+        source_keys=rows.select("connection_name", "query_text"),
+    )

@@ -17,8 +17,19 @@ SELECT attempt_id, batch_run_id, query_index, connection_name, run_mode, status,
           try_cast(started_at_utc AS TIMESTAMP), NULL) AS started_at
 FROM typed"""
 
-PROBLEM_QUERIES = rf"""WITH {ATTEMPTS},
-shaped AS (
+BATCH_RUNS = f"""WITH {ATTEMPTS},
+timed AS (
+    SELECT *, coalesce(elapsed_seconds, elapsed_ms / 1000) AS seconds, status = 'FAILED' AS failed
+    FROM attempts)
+SELECT batch_run_id, connection_name, run_mode, count(*) AS queries,
+       count(*) FILTER (failed) AS failures,
+       sum(seconds) FILTER (isfinite(seconds) AND seconds >= 0) AS total_seconds,
+       max(logged_at) AS finished_at, min(query_index) FILTER (failed) AS first_failed_index,
+       first(query_text ORDER BY query_index, attempt_id) FILTER (failed) AS first_failed_query,
+       first(error_message ORDER BY query_index, attempt_id) FILTER (failed) AS first_error
+FROM timed GROUP BY ALL"""
+
+_SHAPED = r"""shaped AS (
     SELECT *, regexp_replace(query_text, $$'([^']|'')*'$$, '?', 'g') AS unquoted,
            translate(unquoted, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS low,
            [if(piece SIMILAR TO '[0-9]+', '?', piece)
@@ -26,7 +37,23 @@ shaped AS (
            regexp_replace(coalesce(array_to_string(pieces, ''), ''), '[\t-\r ]+', ' ', 'g')
                AS spaced,
            regexp_replace(trim(spaced, ' '), '\?(, \?)+', '?', 'g') AS query_shape
-    FROM attempts WHERE query_text IS NOT NULL),
+    FROM attempts WHERE query_text IS NOT NULL)"""
+
+TABLE_FAILURES = rf"""WITH {ATTEMPTS}, {_SHAPED},
+reads AS (
+    SELECT *, unnest(list_distinct(
+        regexp_extract_all(query_shape, '\b(?:from|join) ([a-z_][a-z0-9_.]*)', 1))) AS remote_table
+    FROM shaped WHERE status IN ('FAILED', 'SUCCESS'))
+SELECT connection_name, remote_table, count(*) AS attempts,
+       count(*) FILTER (status = 'FAILED') AS failures,
+       max(logged_at) FILTER (status = 'SUCCESS') AS last_success_at,
+       max(logged_at) FILTER (status = 'FAILED') AS last_failure_at,
+       CASE WHEN failures = count(*) THEN 'never_read'
+            WHEN last(status ORDER BY logged_at, attempt_id) = 'FAILED' THEN 'failing'
+            ELSE 'recovered' END AS verdict
+FROM reads GROUP BY 1, 2 HAVING failures > 0"""
+
+PROBLEM_QUERIES = f"""WITH {ATTEMPTS}, {_SHAPED},
 shapes AS (
     SELECT connection_name, query_shape, count(*) AS attempts,
            count(*) FILTER (status = 'FAILED') AS failures, failures / count(*) AS failure_rate,

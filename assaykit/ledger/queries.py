@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaykit.ledger import attempts, diagnosis, errors
 from assaykit.sources.tables import read_table
-from assaykit.storage.scratch import scratch_path, store
+from assaykit.storage.scratch import stash
 
 
 def query_ledger_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both run modes' outcomes as one typed ledger table, and read it back."""
-    ledger = attempts.conform_ledger(_history(spark, data_dir))
-    return store(ledger, scratch_path(spark, "query_ledger"))
+    return stash(attempts.conform_ledger(_history(spark, data_dir)), "query_ledger")
 
 
 def problem_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +19,16 @@ def problem_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.problem_queries(_history(spark, data_dir))
 
 
+def batch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to hand to support about each run of a query list."""
+    return attempts.batch_run_summary(_history(spark, data_dir))
+
+
+def remote_table_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remote tables that a connection has trouble reading, whatever the query."""
+    return diagnosis.table_failures(_history(spark, data_dir))
+
+
 def query_mode_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queries that fail on only one access path, so that the path is the suspect."""
     return diagnosis.mode_disagreements(_history(spark, data_dir))

@@ -50,4 +50,6 @@ def _labelled(history: DataFrame) -> DataFrame:
 
 def _with_features(queries: DataFrame) -> DataFrame:
     shape = query_shape(or_default(F.col("query_text"), ""))
-    return queries.withColumns({"tables": tables_read(shape), "shape_hash": F.xxhash64(shape)})
+    tables = F.array_join(tables_read(F.col("shape")), ",")
+    shaped = queries.withColumn("shape", shape)
+    return shaped.withColumns({"tables": tables, "shape_hash": F.xxhash64("shape")}).drop("shape")

@@ -36,34 +36,33 @@ class OrderedGroups:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(
-        cls, df: DataFrame, keys: Sequence[str], order: Order, small_group_rows: int | None = None
-    ) -> OrderedGroups:
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
         """Count the groups and slice those larger than half an average shuffle partition.
 
-        ``df`` is read more than once, so materialize it first if it is costly to compute.
-        Without keys the whole table is one group, which is always sliced.
+        ``df`` is read more than once; use ``of_derived`` if it is costly to compute. Without keys
+        the whole table is one group, which is always sliced.
         """
         if not keys:
             return cls(keys, order, df.limit(0), _slice(df.withColumn(_GROUP, F.lit(0)), order))
-
-        conf = df.sparkSession.conf
-        if small_group_rows is None:
-            small_group_rows = int(conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-        limit = max(small_group_rows, (total or 0) // (2 * partitions))
-        if not total or largest <= limit:
+        oversized = _oversized_groups(df.select(*keys))
+        if not oversized:
             return cls(keys, order, df)
+        is_oversized = F.xxhash64(*keys).isin(oversized)
+        labelled = df.where(is_oversized).withColumn(_GROUP, F.struct(*keys))
+        return cls(keys, order, df.where(~is_oversized), _slice(labelled, [*keys, *order]))
 
-        # At most 2 * partitions groups can exceed the limit, which bounds this broadcast.
-        group = F.struct(*keys).alias(_GROUP)
-        oversized = F.broadcast(materialize(sizes.where(F.col("_rows") > limit).select(group)))
-        labelled = df.select("*", group)
-        whole = labelled.join(oversized, _GROUP, "left_anti").drop(_GROUP)
-        sliced = _slice(labelled.join(oversized, _GROUP, "left_semi"), [*keys, *order])
-        return cls(keys, order, whole, sliced)
+    @classmethod
+    def of_derived(
+        cls, df: DataFrame, keys: Sequence[str], order: Order, source_keys: DataFrame
+    ) -> OrderedGroups:
+        """Like ``of``, for the result of a join or an aggregate, which is computed only once.
+
+        ``source_keys`` is a plain scan in which some row repeats at least as often as the largest
+        group of ``df`` has rows. If none repeats too often, ``df`` need not be counted or stored.
+        """
+        if _oversized_groups(source_keys):
+            return cls.of(materialize(df), keys, order)
+        return cls(keys, order, df)
 
     def with_position(self, name: str = "position") -> OrderedGroups:
         """Number each group's rows from 1. Equal rows take consecutive positions."""
@@ -105,11 +104,6 @@ class OrderedGroups:
             return self.whole
         return self.whole.unionByName(self.sliced.drop(_GROUP, _SLICE, _SEQUENCE))
 
-    def sorted_partitions(self) -> DataFrame:
-        """All rows, sorted, with each group in one partition or, if sliced, in consecutive ones."""
-        gathered = replace(self, whole=self.whole.repartition(*self.keys))
-        return gathered.rows().sortWithinPartitions(*self.keys, *self.order)
-
     def _in_group(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
@@ -152,6 +146,17 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[st
     return best.select(*keys, "_best.*").select(*df.columns)
 
 
+def _oversized_groups(keys: DataFrame) -> list[int]:
+    """The hashes of the rows that fill over half a partition: at most twice the partitions."""
+    conf = keys.sparkSession.conf
+    small = int(conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
+    halves = 2 * int(conf.get("spark.sql.shuffle.partitions"))
+    sizes = keys.rollup(F.xxhash64(*keys.columns)).count().where(F.col("count") > small)
+    largest = dict(sizes.orderBy(F.desc("count")).take(halves + 1))
+    total = largest.pop(None, 0)
+    return [key_hash for key_hash, rows in largest.items() if rows * halves > total]
+
+
 def _slice(df: DataFrame, order: Order) -> DataFrame:
     """Sort rows across partitions and record each row's slice and its place in it.
 

@@ -36,8 +36,8 @@ def merge_actions(
         )
         return merged.select("*", "latest.*")
 
-    workspaces = in_workspaces(assessments).select("workspace_id")
-    table.merge(load_id, workspaces, StructType.fromDDL(_STORED_SCHEMA), combine)
+    schema = StructType.fromDDL(_STORED_SCHEMA)
+    table.merge(load_id, in_workspaces(assessments), "workspace_id", schema, combine)
 
 
 def read_tracker(table: MergedTable) -> DataFrame:

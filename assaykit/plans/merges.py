@@ -13,20 +13,28 @@ from assaykit.assessment.quality import CONTROL_KEY
 from assaykit.assessment.snapshot import only_assessments
 from assaykit.assessment.stamp import snapshot_id, snapshot_stamp
 from assaykit.operators.joins import skew_join
-from assaykit.responses.pages import page_items, record_fields
-from assaykit.storage.merged_table import MergedTable
+from assaykit.responses.pages import RECORD, page_items, record_fields
+from assaykit.storage.merged_table import MergedTable, UpsertRule
 from assaykit.storage.scratch import materialize
 
-RECORD_KEY = ("connection_name", "record_type", "record_id")
-
-# Which of two rows for one key is the newer.
-RECORD_PRECEDENCE = ("received_at", "request_id", "position")
-CONTROL_PRECEDENCE = (
-    "scored_at",
-    "score_percentage",
-    "threshold_percentage",
-    "threshold_met",
-    "implemented",
+# Loads are mostly about recent assessments, whose ids lie close together.
+BY_ASSESSMENT_RANGE = "assessment_id div 100"
+
+LATEST_SCORE = UpsertRule(
+    keys=CONTROL_KEY,
+    precedence=(
+        "scored_at",
+        "score_percentage",
+        "threshold_percentage",
+        "threshold_met",
+        "implemented",
+    ),
+    bucket_by=BY_ASSESSMENT_RANGE,
+)
+LATEST_FETCH = UpsertRule(
+    keys=("connection_name", "record_type", "record_id"),
+    precedence=("received_at", "request_id", "position"),
+    bucket_by="connection_name, record_type, record_id div 1000000",
 )
 
 
@@ -35,7 +43,7 @@ def merge_current_controls(table: MergedTable, load_id: str, controls: DataFrame
     has_id = F.col("control_id").isNotNull()
     _set_aside(table, load_id, controls.where(~has_id))
     rows = controls.where(has_id).drop("pillar", "principle", "best_practice")
-    table.upsert(load_id, rows, CONTROL_KEY, CONTROL_PRECEDENCE)
+    table.upsert(load_id, rows, LATEST_SCORE)
 
 
 def merge_rest_records(table: MergedTable, load_id: str, responses: DataFrame) -> None:
@@ -43,12 +51,12 @@ def merge_rest_records(table: MergedTable, load_id: str, responses: DataFrame) -
     has_id = F.col("record_id").isNotNull()
     items = materialize(
         page_items(responses, "connection_name", "record_type", "received_at")
-        .withColumns(record_fields(F.col("item")))
+        .withColumns(record_fields(F.col("item").try_cast(RECORD)))
         .withColumn("item", F.when(~has_id, F.to_json("item")))
     )
     _set_aside(table, load_id, items.where(~has_id).select("request_id", "position", "item"))
-    columns = (*RECORD_KEY, "company_name", "amount", "request_id", "received_at", "position")
-    table.upsert(load_id, items.where(has_id).select(*columns), RECORD_KEY, RECORD_PRECEDENCE)
+    values = ("company_name", "amount", "request_id", "received_at", "position")
+    table.upsert(load_id, items.where(has_id).select(*LATEST_FETCH.keys, *values), LATEST_FETCH)
 
 
 def refresh_controls_snapshot(
@@ -64,7 +72,7 @@ def refresh_controls_snapshot(
     def combine(stored: DataFrame) -> DataFrame:
         return skew_join(stored, changed, "assessment_id", "left_anti").unionByName(fresh)
 
-    table.merge(snapshot_id(taken_at), changed, fresh.schema, combine)
+    table.merge(snapshot_id(taken_at), arrivals, BY_ASSESSMENT_RANGE, fresh.schema, combine)
 
 
 def read_set_aside(table: MergedTable) -> DataFrame:

@@ -18,19 +18,12 @@ from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_id, snapsh
 from assaykit.functions.text import strip_to_null
 from assaykit.plans import snapshot
 from assaykit.report.document import read_reports, write_reports
-from assaykit.sources.catalog import Namespace, scratch_namespace
-from assaykit.sources.installation import OPTIONAL_TABLES, REQUIRED_TABLES, Installation
-from assaykit.storage.exports import read_action_plans, write_action_plans
+from assaykit.report.spreadsheet import read_action_plans, write_action_plans
+from assaykit.sources.catalog import scratch_namespace
+from assaykit.sources.installation import Installation, mount_scores
 from assaykit.storage.scratch import scratch_path
 
 
-def mount_scores(spark: SparkSession, data_dir: str) -> Namespace:
-    """A scratch schema in which the assessment tables of a data folder appear."""
-    namespace = scratch_namespace(spark, "scores")
-    namespace.mount(data_dir, ("assessments", *REQUIRED_TABLES, *OPTIONAL_TABLES))
-    return namespace
-
-
 def snapshot_job(
     spark: SparkSession, data_dir: str, taken_at: datetime = DEFAULT_SNAPSHOT_TIME
 ) -> DataFrame:
@@ -65,7 +58,7 @@ def action_plan_csv(
     records = read_action_plans(spark, folder).select(
         "assessment_id", F.col("position").alias("record_number"), *ranking.PLAN_COLUMNS
     )
-    cells = {name: strip_to_null(F.col(name)) for name, kind in records.dtypes if kind == "string"}
+    cells = {name: strip_to_null(name) for name, kind in records.dtypes if kind == "string"}
     return records.withColumns(cells).drop("suggested_timeframe", "suggested_owner")
 
 
@@ -77,4 +70,5 @@ def report_document(
     folder = snapshot.reports_folder(scratch_path(spark, "snapshot_files"), taken_at)
     write_reports(build_snapshot(inputs, taken_at), folder)
     stamp = F.lit(snapshot_id(taken_at)).alias("snapshot_id")
-    return read_reports(spark, folder).select("assessment_id", stamp, "sections", "html")
+    reports = read_reports(spark, folder)
+    return reports.select("assessment_id", stamp, "file_name", "sections", "html")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaykit.functions.json_values import object_with
 from assaykit.responses import pages
 from assaykit.session import run_together
 from assaykit.sources.rest import DEFAULT_TIMEOUT, Transport, http_transport, rest_query_scan
@@ -69,7 +70,7 @@ def request_outcomes(answers: DataFrame, sample_rows: int = pages.PREVIEW_ITEMS)
         "shown_rows": F.least("item_count", F.lit(sample_rows)),
     }
     is_page = (status == pages.OK) & F.col("readable")
-    return pages.with_envelope(answers).select(
+    return pages.with_envelope(answers, item_type=object_with()).select(
         "request_id",
         outcome.alias("outcome"),
         "status_code",

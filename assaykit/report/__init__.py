@@ -1 +1 @@
-"""One HTML report per assessment, rendered and written by the executors."""
+"""One HTML report and one CSV file per assessment, rendered and written by the executors."""

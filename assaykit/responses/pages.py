@@ -18,6 +18,9 @@ OK = 200
 THROTTLED = 429
 PREVIEW_ITEMS = 20
 
+# How to read an item for ``record_fields``.
+RECORD = js.object_with("id", "companyName", "amount", "currency")
+
 
 def is_error(status_code: Column) -> Column:
     """True for every status but 200, and where no answer came."""
@@ -34,33 +37,30 @@ def successes(responses: DataFrame, *columns: str) -> DataFrame:
 
     The shuffle that drops copies also spreads the bodies for parsing, which costs far more.
     """
-    return distinct_requests(responses.where(F.col("status_code") == OK), "body", *columns)
+    answered = responses.where(F.col("status_code") == OK)
+    return answered.select("request_id", "body", *columns).dropDuplicates(["request_id"])
 
 
-def with_envelope(responses: DataFrame) -> DataFrame:
+def with_envelope(responses: DataFrame, item_type: str = js.ANY) -> DataFrame:
     """Parse each ``body`` once, and add what its envelope says.
 
     ``readable`` tells whether the body is a JSON object. ``items``, ``item_count``,
-    ``total_results`` and ``has_more`` default to no items, their number, and false.
+    ``total_results`` and ``has_more`` default to no items, their number, and false. Items are read
+    as ``item_type``; the less that asks for, the less is copied out of the parsed body.
     """
-    document = F.col("_document")
-    opened = js.with_json(responses, "body", "_document").select(
-        *responses.columns,
-        (document.isNotNull() & F.col("body").rlike(r"\A\s*+\{")).alias("_readable"),
-        js.as_array(js.member(document, "items")).alias("_items"),
-        js.member(document, "totalResults").alias("_total"),
-        js.member(document, "hasMore").alias("_more"),
-    )
-    item_count = or_default(F.array_size("_items"), 0)
+    page_type = f"struct<items: array<{item_type}>, totalResults: variant, hasMore: variant>"
+    page = F.col("_page")
+    item_count = or_default(F.array_size(page["items"]), 0)
     envelope = F.struct(
-        F.col("_readable").alias("readable"),
-        F.col("_items").alias("items"),
+        page.isNotNull().alias("readable"),
+        page["items"].alias("items"),
         item_count.alias("item_count"),
-        F.coalesce(js.as_integer(F.col("_total")), item_count).alias("total_results"),
-        js.is_true(F.col("_more")).alias("has_more"),
+        F.coalesce(js.as_integer(page["totalResults"]), item_count).alias("total_results"),
+        js.is_true(page["hasMore"]).alias("has_more"),
     )
     # A filter cannot be pushed through a generator; pushed down, it would parse every body again.
-    return opened.select(*responses.columns, F.inline(F.array(envelope)))
+    parsed = js.with_json(responses, "body", "_page", page_type)
+    return parsed.select(*responses.columns, F.inline(F.array(envelope)))
 
 
 def explode_items(pages: DataFrame, *columns: str, first: int | None = None) -> DataFrame:
@@ -70,37 +70,44 @@ def explode_items(pages: DataFrame, *columns: str, first: int | None = None) ->
     return exploded.withColumn("position", F.col("position").cast("bigint") + 1)
 
 
-def page_items(responses: DataFrame, *columns: str, first: int | None = None) -> DataFrame:
+def page_items(
+    responses: DataFrame, *columns: str, item_type: str = js.ANY, first: int | None = None
+) -> DataFrame:
     """Every item, or the ``first`` few, of every distinct page, with the given page columns."""
-    return explode_items(with_envelope(successes(responses, *columns)), *columns, first=first)
+    pages = with_envelope(successes(responses, *columns), item_type)
+    return explode_items(pages, *columns, first=first)
 
 
-def record_id(item: Column) -> Column:
-    """An item's id if it is 1 to 18 digits, as a JSON integer or a string; else null."""
-    value = js.member(item, "id")
-    text = F.coalesce(js.as_integer(value).cast("string"), js.as_string(value))
-    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
+def record_id(value: Column) -> Column:
+    """An item's ``id`` if it is 1 to 18 digits, as a JSON integer or a string; else null."""
+    text = F.coalesce(js.as_string(value), js.as_integer(value).cast("string"))
+    return F.regexp_extract(text, r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
 
 
 def record_fields(item: Column) -> dict[str, Column]:
     """The fields that business records commonly have. One of the wrong kind is null."""
     return {
-        "record_id": record_id(item),
-        "company_name": js.as_string(js.member(item, "companyName")),
-        "amount": js.lenient_decimal(js.member(item, "amount")),
-        "currency": js.as_string(js.member(item, "currency")),
+        "record_id": record_id(item["id"]),
+        "company_name": js.as_string(item["companyName"]),
+        "amount": js.lenient_decimal(item["amount"]),
+        "currency": js.as_string(item["currency"]),
     }
 
 
 def response_summary(responses: DataFrame, *columns: str) -> DataFrame:
-    """Each page's number of items, the total that it claims, and whether more pages follow."""
-    pages = with_envelope(successes(responses, *columns)).where("readable")
-    return pages.select("request_id", *columns, "item_count", "total_results", "has_more")
+    """Each page's number of items, the total that it claims, and whether more pages follow.
+
+    Copies are dropped after parsing here, so that no body is shuffled.
+    """
+    pages = with_envelope(responses.where(F.col("status_code") == OK), js.object_with())
+    facts = ("item_count", "total_results", "has_more")
+    return distinct_requests(pages.where("readable"), *columns, *facts)
 
 
 def item_preview(responses: DataFrame, n: int = PREVIEW_ITEMS) -> DataFrame:
     """The common record fields of each page's first ``n`` items."""
-    return page_items(responses, first=n).withColumns(record_fields(F.col("item"))).drop("item")
+    items = page_items(responses, item_type=RECORD, first=n)
+    return items.withColumns(record_fields(F.col("item"))).drop("item")
 
 
 def response_items(

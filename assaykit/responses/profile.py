@@ -21,8 +21,8 @@ _SKETCH_BITS = 14
 
 def item_schema(responses: DataFrame) -> DataFrame:
     """The top-level fields of each source's items: their JSON kinds, frequency and time span."""
-    fields = page_items(responses, *SOURCE, "received_at").select(
-        *SOURCE, "received_at", F.explode(js.as_object(F.col("item"))).alias("field", "value")
+    fields = page_items(responses, *SOURCE, "received_at", item_type=js.OBJECT).select(
+        *SOURCE, "received_at", F.explode("item").alias("field", "value")
     )
     typed = fields.withColumn("type", js.type_code(F.col("value")))
     kinds = [
@@ -38,12 +38,12 @@ def item_schema(responses: DataFrame) -> DataFrame:
 
 def amount_totals(responses: DataFrame) -> DataFrame:
     """Sum amounts and quantities per source and currency. Unusable values count as 0."""
-    item = F.col("item")
-    values = page_items(responses, *SOURCE).select(
+    priced = js.object_with("currency", "amount", "quantity")
+    values = page_items(responses, *SOURCE, item_type=priced).select(
         *SOURCE,
-        js.as_string(js.member(item, "currency")).alias("currency"),
-        js.lenient_decimal(js.member(item, "amount")).alias("amount"),
-        js.lenient_integer(js.member(item, "quantity")).alias("quantity"),
+        js.as_string(F.col("item.currency")).alias("currency"),
+        js.lenient_decimal(F.col("item.amount")).alias("amount"),
+        js.lenient_integer(F.col("item.quantity")).alias("quantity"),
     )
     amount, quantity = _plausible(F.col("amount")), _plausible(F.col("quantity"))
     return values.groupBy(*SOURCE, "currency").agg(
@@ -72,7 +72,8 @@ def distinct_records(responses: DataFrame) -> DataFrame:
 
     The overall figure is a union of the monthly HyperLogLog sketches, so items are read once.
     """
-    items = page_items(responses, *SOURCE, "received_at").withColumn("id", record_id(F.col("item")))
+    items = page_items(responses, *SOURCE, "received_at", item_type=js.object_with("id"))
+    items = items.withColumn("id", record_id(F.col("item.id")))
     # The hash skips a null, so the flag keeps a null record type apart from every other.
     record = F.xxhash64(F.col("record_type").isNull(), "record_type", "id")
     monthly = items.groupBy("connection_name", month_text(F.col("received_at")).alias("month")).agg(

@@ -20,6 +20,11 @@ def rest_item_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.item_preview(_responses(spark, data_dir))
 
 
+def rest_typed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of each page's first 20 items, under a schema inferred from all of them."""
+    return pages.response_items(_responses(spark, data_dir))
+
+
 def rest_response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed requests, with what the endpoint had to say about them."""
     return pages.response_errors(_responses(spark, data_dir), "connection_name")

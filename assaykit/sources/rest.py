@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import json
-import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaykit.functions.text import strip_to_null
@@ -51,7 +48,7 @@ Transport = Callable[[Request], tuple[int, str | None]]
 
 
 def http_transport(request: Request) -> tuple[int, str]:
-    """Post over HTTP. Wrap this function to sign requests."""
+    """Post over HTTP. ``assaykit.sources.oauth`` wraps this function to sign requests."""
     post = urllib.request.Request(request.url, data=request.body.encode(), method="POST")
     for name, value in request.headers.items():
         # Credentials must not follow a redirect to another host.
@@ -96,10 +93,5 @@ def rest_query_scan(
                 rows = batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()
                 yield pa.RecordBatch.from_pylist(list(map(answer, rows)), _ANSWER_SCHEMA)
 
-    stripped = queries.withColumn("q", strip_to_null(F.col("q")))
+    stripped = queries.withColumn("q", strip_to_null("q"))
     return stripped.mapInArrow(send, from_arrow_schema(_ANSWER_SCHEMA))
-
-
-# This is the library's only code that runs in executors' Python workers. It travels with the
-# task, so the workers need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from assaykit.storage.files import list_names
+
 # A stream that has fallen behind catches up in batches of at most this many files per table.
 FILES_PER_BATCH_SETTING = "spark.assaykit.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
@@ -58,6 +60,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The tables that a data folder holds."""
+    entries = list_names(spark, str(data_dir))
+    return [name.removesuffix(".parquet") for name in entries if name.endswith(".parquet")]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read

@@ -1 +1 @@
-"""Where jobs keep things: shared scratch space, per-assessment files and merged tables."""
+"""Where jobs keep things: shared scratch space, named documents and merged tables."""

@@ -14,10 +14,10 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """The absolute path as a URI, with odd characters percent-encoded."""
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

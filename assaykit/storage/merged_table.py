@@ -1,8 +1,8 @@
 """A Parquet table that loads are merged into, all or nothing, and at most once.
 
 Overwriting Parquet in place loses rows if a job dies while it commits, and Spark has no ``MERGE``
-for it. So the table is split into hash buckets, a load writes new copies of the buckets that it
-touches, and then one small commit file says where every bucket now lies.
+for it. So the table is split into buckets, a load writes new copies of the buckets that it touches,
+and then one small commit file says where every bucket now lies.
 
     <path>/data/<write>/_bucket=<n>/*.parquet
     <path>/commits/<version>-<load id>.json
@@ -29,17 +29,29 @@ from assaykit.storage.scratch import unique_name
 _BUCKET = "_bucket"
 
 
+@dataclass(frozen=True)
+class UpsertRule:
+    """Of the rows with the same ``keys``, the greatest by ``precedence`` wins.
+
+    ``bucket_by`` may use only the keys; see ``MergedTable.merge``.
+    """
+
+    keys: Sequence[str]
+    precedence: Sequence[str]
+    bucket_by: str
+
+
 @dataclass(frozen=True)
 class _Commit:
     """The table after one load: its layout, and the folder of each bucket that has rows."""
 
-    bucket_by: list[str]
+    bucket_by: str
     buckets: int
     schema: dict
     folders: dict[str, str]
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).alias(_BUCKET)
+        return F.expr(f"pmod(xxhash64({self.bucket_by}), {self.buckets})").alias(_BUCKET)
 
 
 @dataclass(frozen=True)
@@ -54,10 +66,6 @@ class MergedTable:
     path: str
     buckets: int | None = None
 
-    def exists(self) -> bool:
-        """Whether any load has been committed."""
-        return bool(self._commit_names())
-
     def has_load(self, load_id: str) -> bool:
         """Whether the load with this id has been committed."""
         return any(name.split("-", 1)[1] == _file_name(load_id) for name in self._commit_names())
@@ -73,20 +81,22 @@ class MergedTable:
         self,
         load_id: str,
         touched: DataFrame,
+        bucket_by: str,
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
         """Apply a load, unless one with this id has been applied already.
 
-        ``touched`` holds the columns that the table is bucketed by, with every value that the load
-        concerns. ``combine`` gets the stored rows of those buckets and returns their new rows.
+        ``bucket_by`` is SQL on columns that the table and the load's ``touched`` rows share. Rows
+        with equal values lie together, so choose what a load has few of, such as a day or a range
+        of ids. ``combine`` gets the stored rows of the touched buckets and returns their new rows.
         """
         if self.has_load(load_id):
             return
         version = len(self._commit_names())
         buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        commit = self._latest_commit() or _Commit(touched.columns, buckets, schema.jsonValue(), {})
-        if touched.columns != commit.bucket_by:
+        commit = self._latest_commit() or _Commit(bucket_by, buckets, schema.jsonValue(), {})
+        if bucket_by != commit.bucket_by:
             raise ValueError(f"{self.path} is bucketed by {commit.bucket_by}.")
 
         numbers = touched.select(commit.bucket()).distinct().collect()
@@ -105,20 +115,17 @@ class MergedTable:
             json.dumps(asdict(replace(commit, folders=folders))),
         )
 
-    def upsert(
-        self, load_id: str, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]
-    ) -> None:
-        """Keep for each key the stored or loaded row that is greatest by ``precedence``.
+    def upsert(self, load_id: str, rows: DataFrame, rule: UpsertRule) -> None:
+        """Keep for each key the stored or loaded row that wins by the ``rule``.
 
-        The table is bucketed by the first key. The outcome is the same however rows are split into
-        loads, in whatever order these come, and however often.
+        The outcome is the same however rows are split into loads, in whatever order these come,
+        and however often.
         """
-        self.merge(
-            load_id,
-            rows.select(keys[0]),
-            rows.schema,
-            lambda stored: greatest_per_key(stored.unionByName(rows), keys, precedence),
-        )
+
+        def combine(stored: DataFrame) -> DataFrame:
+            return greatest_per_key(stored.unionByName(rows), rule.keys, rule.precedence)
+
+        self.merge(load_id, rows, rule.bucket_by, rows.schema, combine)
 
     def superseded_folders(self) -> list[str]:
         """Bucket folders that the latest commit does not use: older copies and failed writes."""

@@ -44,6 +44,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` by ``df`` and return a scan of what was written."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new Parquet table and return a scan of it. ``path`` must not exist."""
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stash(df: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as a table: its size is known, and readers can skip columns."""
+    return store(df, scratch_path(df.sparkSession, label))

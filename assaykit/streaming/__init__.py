@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Rows come weeks late and must still count, so no job sets a watermark. Keep their state in RocksDB,
-as ``assaykit.session.build_session`` does. Each job keeps its table and its checkpoint together
-under one ``output_dir``, and resumes from there when started again.
+Rows come weeks late and must still count, so no job sets a watermark. Their state goes to RocksDB
+unless the session names another store. Each job keeps its table and its checkpoint together under
+one ``output_dir``, and resumes from there when started again.
 """

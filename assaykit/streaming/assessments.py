@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from assaykit.assessment.conform import CONTROL_TABLES, union_controls, with_triage
 from assaykit.assessment.runs import RUN_PRECEDENCE
 from assaykit.functions.triage import says_not_met
+from assaykit.plans.merges import BY_ASSESSMENT_RANGE
 from assaykit.sources.tables import stream_table
+from assaykit.storage.merged_table import UpsertRule
 from assaykit.streaming.runner import start_upserts
 
 
@@ -28,12 +30,13 @@ def start_control_triage(
             F.max("scored_at").alias("last_scored_at"),
         )
     )
-    return start_upserts(counts, output_dir, keys, ["control_rows"], every)
+    highest_count = UpsertRule(keys, ["control_rows"], BY_ASSESSMENT_RANGE)
+    return start_upserts(counts, output_dir, highest_count, every)
 
 
 def start_latest_run(
     spark: SparkSession, data_dir: str, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each assessment's newest reload. The stored table is all the state there is."""
-    run_log = stream_table(spark, data_dir, "run_log")
-    return start_upserts(run_log, output_dir, ["assessment_id"], RUN_PRECEDENCE, every)
+    newest_run = UpsertRule(["assessment_id"], RUN_PRECEDENCE, BY_ASSESSMENT_RANGE)
+    return start_upserts(stream_table(spark, data_dir, "run_log"), output_dir, newest_run, every)

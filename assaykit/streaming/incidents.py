@@ -24,7 +24,8 @@ def start_failure_incidents(
         arrived = bursts(failures)
         state_table(failures.sparkSession, output_dir).merge(
             batch_id,
-            failures.select("connection_name"),
+            failures,
+            "connection_name",
             arrived.schema,
             lambda stored: merge_bursts(stored.unionByName(arrived)),
         )

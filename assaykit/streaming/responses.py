@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assaykit.functions.json_values import member
 from assaykit.responses import pages
 from assaykit.sources.tables import stream_table
+from assaykit.storage.merged_table import UpsertRule
 from assaykit.streaming.runner import first_deliveries, start, start_upserts
 
 ERROR_WINDOW, ERROR_WINDOW_SLIDE = "1 hour", "15 minutes"
@@ -28,7 +30,7 @@ def start_rest_ingest(
             "request_id",
             "position",
             *source,
-            pages.record_id(F.col("item")).alias("record_id"),
+            pages.record_id(member(F.col("item"), "id")).alias("record_id"),
             F.to_json("item").alias("item_json"),
         )
         reason = F.when(failed, "error").otherwise("unreadable").alias("reason")
@@ -72,4 +74,5 @@ def start_error_rates(
         )
     )
     keys = ["connection_name", "window_start"]
-    return start_upserts(windows, output_dir, keys, ["requests"], every)
+    highest_count = UpsertRule(keys, ["requests"], bucket_by="date(window_start)")
+    return start_upserts(windows, output_dir, highest_count, every)

@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaykit.storage.merged_table import MergedTable
+from assaykit.session import default_settings
+from assaykit.storage.files import absolute_path
+from assaykit.storage.merged_table import MergedTable, UpsertRule
+
+# Without a watermark the state only grows, so it belongs on disk, and is saved as a log of changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a mounted file system, Spark's default way to rename a checkpoint file starts four processes.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -51,19 +69,18 @@ def start(
         .foreachBatch(compute_and_write)
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    spark = stream.sparkSession
+    is_mounted = absolute_path(spark, output_dir).startswith("file:")
+    with default_settings(spark, STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if is_mounted else {})):
+        return writer.trigger(**trigger).start()
 
 
 def start_upserts(
-    stream: DataFrame,
-    output_dir: str,
-    keys: Sequence[str],
-    precedence: Sequence[str],
-    every: str | None = None,
+    stream: DataFrame, output_dir: str, rule: UpsertRule, every: str | None = None
 ) -> StreamingQuery:
-    """Keep, in the job's table, the row of each key that is greatest by ``precedence``."""
+    """Keep, in the job's table, the row of each key that wins by the ``rule``."""
 
     def upsert(batch: DataFrame, batch_id: str) -> None:
-        state_table(batch.sparkSession, output_dir).upsert(batch_id, batch, keys, precedence)
+        state_table(batch.sparkSession, output_dir).upsert(batch_id, batch, rule)
 
     return start(stream, output_dir, upsert, every)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from assaykit.operators.ordered import SMALL_GROUP_SETTING
-from assaykit.session import build_session, temporary_setting
+from assaykit.session import build_session, temporary_settings
 from tests.support.awkward_data import write_awkward_tables, write_empty_tables
 
 # Make a small input take the paths of a large one, far from UTC.
@@ -39,9 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def large_scale(spark: SparkSession) -> Iterator[None]:
-    with ExitStack() as stack:
-        for name, value in LARGE_SCALE_SETTINGS.items():
-            stack.enter_context(temporary_setting(spark, name, value))
+    with temporary_settings(spark, LARGE_SCALE_SETTINGS):
         yield
 
 

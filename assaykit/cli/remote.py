@@ -55,7 +55,7 @@ def audit_rest(args: argparse.Namespace) -> None:
 
 def extract_jdbc(args: argparse.Namespace) -> None:
     """Save the whole result of a database query as Parquet, read over several connections."""
-    slicing = Slicing(args.slice_by, args.slices) if args.slice_by else None
+    slicing = args.slice_by and Slicing(args.slice_by, args.slices, spread_by=args.spread_by)
     rows = jdbc_query_scan(build_session(), args.url, args.query, args.properties, slicing)
     rows.write.parquet(args.output_dir)
 
@@ -84,6 +84,7 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--query", required=True)
     parser.add_argument("--slice-by", help="a numeric, date or timestamp column of the result")
     parser.add_argument("--slices", type=int, default=8)
+    parser.add_argument("--spread-by", help="a second such column, to cut oversized slices by")
     parser.add_argument("--output-dir", required=True, help="new folder for the rows")
 
 

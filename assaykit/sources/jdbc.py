@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from numbers import Number
+from datetime import date, datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from assaykit.sources.connector import connector_query_scan
+from assaykit.sources.connector import option_text
+from assaykit.sources.preview import unique_names
 
 DEFAULT_PROPERTIES = {
     # A database timestamp has no zone; reading it as an instant would shift it.
@@ -16,6 +19,9 @@ DEFAULT_PROPERTIES = {
     "fetchsize": 10_000,
 }
 
+# How Spark reports a query that may be sound on its own, but repeats a column name.
+_NOT_A_TABLE = ("COLUMN_ALREADY_EXISTS", "JDBC_EXTERNAL_ENGINE_SYNTAX_ERROR")
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -23,11 +29,15 @@ class Slicing:
 
     ``bounds`` is the expected least and greatest value, and is asked of the database if left out.
     It only places the cuts: rows outside it, and nulls, are read too.
+
+    One value of the column may fill much of the result. With ``spread_by``, such as the result's
+    key, the database counts the slices first, and oversized ones are cut again by that column.
     """
 
     column: str
     slices: int
     bounds: tuple[object, object] | None = None
+    spread_by: str | None = None
 
 
 def jdbc_query_scan(
@@ -42,27 +52,98 @@ def jdbc_query_scan(
     Column names that the database folded to upper case come back in lower case. Spark opens a
     connection per task and closes it when the task ends, however it ends.
     """
-    options = {**DEFAULT_PROPERTIES, **(properties or {}), "url": url}
-    if slicing is not None:
-        column = slicing.column
-        extremes = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {_as_table(query)}"
-        lower, upper = slicing.bounds or jdbc_query_scan(spark, url, extremes, properties).first()
-        if lower is not None:
-            options |= {
-                "partitionColumn": column,
-                "numPartitions": slicing.slices,
-                "lowerBound": _bound(lower),
-                "upperBound": _bound(upper),
-            }
-    rows = connector_query_scan(spark, "jdbc", options, _as_table(query), query_key="dbtable")
+    settings = {**DEFAULT_PROPERTIES, **(properties or {})}
+    database = _Database(spark, url, {name: option_text(it) for name, it in settings.items()})
+    table = database.as_table(query)
+    rows = database.read(table, slicing and _slice_conditions(database, table, slicing))
     return rows.toDF(*[name.lower() if name.isupper() else name for name in rows.columns])
 
 
-def _as_table(query: str) -> str:
-    """The line break ends a comment with which the query may close."""
-    return f"({query}\n) remote_rows"
-
-
-def _bound(value: object) -> object:
-    """Spark takes numeric bounds only as whole numbers."""
-    return int(value) if isinstance(value, Number) else value
+@dataclass(frozen=True)
+class _Database:
+    spark: SparkSession
+    url: str
+    properties: dict[str, str]
+
+    def read(self, table: str, conditions: list[str] | None = None) -> DataFrame:
+        """Scan a table, with one task per condition."""
+        reader = self.spark.read
+        return reader.jdbc(self.url, table, predicates=conditions, properties=self.properties)
+
+    def ask(self, query: str) -> list[Row]:
+        """The result of an aggregate that has at most one row per slice."""
+        return self.read(f"({query}) answer").collect()
+
+    def as_table(self, query: str) -> str:
+        """The query as a subquery, which unlike a result needs a distinct name for every column.
+
+        The line break ends a comment with which the query may close.
+        """
+        table = f"({query}\n) remote_rows"
+        try:
+            names = self.read(table).columns
+        except Exception as error:
+            if not any(condition in str(error) for condition in _NOT_A_TABLE):
+                raise
+            names = self._result_names(query)
+        usable = unique_names(names)
+        return table if usable == names else f"{table} ({', '.join(usable)})"
+
+    def _result_names(self, query: str) -> list[str]:
+        """Prepare the bare query without running it. A faulty one raises the database's error."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.properties)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            result = connection.prepareStatement(query).getMetaData()
+            width = result.getColumnCount() if result else 0
+            return [result.getColumnLabel(place) for place in range(1, width + 1)]
+        finally:
+            connection.close()
+
+
+def _slice_conditions(database: _Database, table: str, slicing: Slicing) -> list[str]:
+    """Conditions of which every row of the table meets exactly one."""
+    column, other = slicing.column, slicing.spread_by
+    extremes = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+    conditions = _ranges(column, *(slicing.bounds or database.ask(extremes)[0]), slicing.slices)
+    if other is None:
+        return conditions
+
+    cases = " ".join(f"WHEN {condition} THEN {place}" for place, condition in enumerate(conditions))
+    sizes = database.ask(
+        f"""SELECT place, COUNT(*) AS n, MIN(spread) AS lo, MAX(spread) AS hi
+        FROM (SELECT CASE {cases} END AS place, {other} AS spread FROM {table}) sliced
+        GROUP BY place"""
+    )
+    fair_share = sum(int(rows) for _, rows, _, _ in sizes) / slicing.slices
+    pieces = [[condition] for condition in conditions]
+    for place, rows, lower, upper in sizes:
+        parts = _ranges(other, lower, upper, round(int(rows) / fair_share))
+        pieces[int(place)] = [f"{conditions[int(place)]} AND {part}" for part in parts]
+    return [piece for group in pieces for piece in group]
+
+
+def _ranges(column: str, lower: object, upper: object, count: int) -> list[str]:
+    """Up to ``count`` equally wide ranges. The outer ones are open, and the first takes nulls."""
+    if count < 2 or lower is None or not _is_span(lower, upper):
+        return ["1 = 1"]
+    cuts = sorted({lower + (upper - lower) * step // count for step in range(1, count)})
+    literals = [_literal(cut) for cut in cuts]
+    return [
+        f"({column} < {literals[0]} OR {column} IS NULL)",
+        *[f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(literals)],
+        f"{column} >= {literals[-1]}",
+    ]
+
+
+def _is_span(lower: object, upper: object) -> bool:
+    return lower < upper and (isinstance(lower, date) or math.isfinite(upper - lower))
+
+
+def _literal(value: object) -> str:
+    """A cut as SQL. Times go in JDBC's escape syntax, which every database understands."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value}'}}"
+    return f"{{d '{value}'}}" if isinstance(value, date) else str(value)

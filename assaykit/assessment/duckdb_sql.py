@@ -4,6 +4,7 @@ from assaykit.functions.duckdb_sql import (
     ascending,
     completion,
     descending,
+    is_percent,
     seconds_between,
     stripped,
 )
@@ -208,8 +209,8 @@ FROM eras GROUP BY ALL"""
 
 QUARANTINED_CONTROLS = f"""WITH {CONTROLS},
 judged AS (
-    SELECT *, coalesce(score_percentage BETWEEN 0 AND 100, false) AS score_ok,
-           coalesce(threshold_percentage BETWEEN 0 AND 100, false) AS threshold_ok,
+    SELECT *, {is_percent("score_percentage")} AS score_ok,
+           {is_percent("threshold_percentage")} AS threshold_ok,
            (met AND score_percentage < threshold_percentage)
                OR (fails AND score_percentage >= threshold_percentage) AS contradicted,
            count(control_id) OVER (PARTITION BY assessment_id, pillar_code, control_id) AS copies

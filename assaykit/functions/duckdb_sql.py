@@ -26,6 +26,11 @@ def fixed(number: str, digits: int) -> str:
     return f"if(isnan({number}), 'nan', printf('%.{digits}f', coalesce({number}, 0)))"
 
 
+def is_percent(number: str) -> str:
+    """From 0 to 100. DuckDB may settle the range from Parquet statistics, which leave NaN out."""
+    return f"coalesce({number} BETWEEN 0 AND 100 AND NOT isnan({number}), false)"
+
+
 def completion(implemented: str, total: str) -> str:
     """The percent at one decimal, or 0 for a total of 0."""
     return f"if({total} = 0, 0, printf('%.1f', {implemented}::DOUBLE * 100 / {total})::DOUBLE)"

@@ -61,7 +61,8 @@ def table_failures(history: DataFrame) -> DataFrame:
     )
     return (
         distinct_attempts(decided, "connection_name", "status", "logged_at", tables)
-        .withColumn("remote_table", F.explode("tables"))
+        # A plain explode would add a filter for empty lists, which reads every text twice.
+        .withColumn("remote_table", F.explode_outer("tables"))
         .groupBy("connection_name", "remote_table")
         .agg(
             F.count("*").alias("attempts"),
@@ -69,7 +70,7 @@ def table_failures(history: DataFrame) -> DataFrame:
             F.max(F.when(succeeded(), attempt)).alias("success"),
             F.max(F.when(failed(), attempt)).alias("failure"),
         )
-        .where(failure.isNotNull())
+        .dropna(subset=["remote_table", "failure"])
         .withColumns(
             {
                 "last_success_at": success["logged_at"],

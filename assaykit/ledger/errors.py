@@ -56,12 +56,8 @@ def error_causes(history: DataFrame, min_jaccard: Fraction = Fraction(7, 10)) ->
             F.max(F.struct(*CHRONOLOGY, "error_message")).alias("latest"),
         )
     )
-    words = (
-        sightings.select("item")
-        .distinct()
-        .select("item", F.explode(F.array_distinct(F.split("item", " "))).alias("word"))
-        .select("item", F.xxhash64("word").alias("token"))
-    )
+    word = F.explode(F.array_distinct(F.split("item", " "))).alias("token")
+    words = sightings.select("item").distinct().select("item", word)
     latest = F.max("latest")
     return (
         skew_join(sightings, similarity_groups(words, min_jaccard), "item", "left")

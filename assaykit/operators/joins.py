@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from assaykit.operators.hot_keys import key_hash
 
 _ROUTE = "_route"
 
@@ -21,7 +22,7 @@ def skew_join(
     join a partitioning that no neighbouring step can share.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    route = key_hash(facts, keys)
     joined = facts.withColumn(_ROUTE, route).join(
         other.withColumn(_ROUTE, route), [*keys, _ROUTE], how
     )

@@ -15,14 +15,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaykit.functions.text import or_default
+from assaykit.operators.hot_keys import HotKeys
 from assaykit.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# Groups up to this many rows are never worth slicing, whatever their share of the table.
-SMALL_GROUP_SETTING = "spark.assaykit.smallGroupRows"
-DEFAULT_SMALL_GROUP_ROWS = 50_000
-
 _GROUP, _SLICE, _SEQUENCE, _CARRY = "_group", "_slice", "_sequence", "_carry"
 
 
@@ -34,22 +31,23 @@ class OrderedGroups:
     order: Order
     whole: DataFrame
     sliced: DataFrame | None = None
+    hot: HotKeys | None = None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
-        """Count the groups and slice those larger than half an average shuffle partition.
+        """Count the groups and slice those larger than an average shuffle partition.
 
         ``df`` is read more than once; use ``of_derived`` if it is costly to compute. Without keys
         the whole table is one group, which is always sliced.
         """
         if not keys:
             return cls(keys, order, df.limit(0), _slice(df.withColumn(_GROUP, F.lit(0)), order))
-        oversized = _oversized_groups(df.select(*keys))
-        if not oversized:
+        hot = HotKeys.find(df, keys)
+        if hot is None:
             return cls(keys, order, df)
-        is_oversized = F.xxhash64(*keys).isin(oversized)
-        labelled = df.where(is_oversized).withColumn(_GROUP, F.struct(*keys))
-        return cls(keys, order, df.where(~is_oversized), _slice(labelled, [*keys, *order]))
+        oversized = df.where(hot.matches).withColumn(_GROUP, F.struct(*keys))
+        sliced = _slice(oversized, [*keys, *order], hot.tasks)
+        return cls(keys, order, df.where(~hot.matches), sliced, hot)
 
     @classmethod
     def of_derived(
@@ -60,9 +58,9 @@ class OrderedGroups:
         ``source_keys`` is a plain scan in which some row repeats at least as often as the largest
         group of ``df`` has rows. If none repeats too often, ``df`` need not be counted or stored.
         """
-        if _oversized_groups(source_keys):
-            return cls.of(materialize(df), keys, order)
-        return cls(keys, order, df)
+        if HotKeys.find(source_keys, source_keys.columns) is None:
+            return cls(keys, order, df)
+        return cls.of(materialize(df), keys, order)
 
     def with_position(self, name: str = "position") -> OrderedGroups:
         """Number each group's rows from 1. Equal rows take consecutive positions."""
@@ -98,6 +96,15 @@ class OrderedGroups:
         found = F.coalesce(latest.over(_up_to(_in_slice(), -1)), F.col(_CARRY))
         return replace(self, whole=whole, sliced=self._carried(name, carry, found))
 
+    def join(self, per_group: DataFrame) -> OrderedGroups:
+        """Inner-join a table with one row per group, without shuffling the rows again."""
+        whole = self.whole.join(per_group, list(self.keys))
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        # One row per hot key, of which there are fewer than shuffle partitions.
+        few = F.broadcast(per_group.where(self.hot.matches))
+        return replace(self, whole=whole, sliced=self.sliced.join(few, list(self.keys)))
+
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
         if self.sliced is None:
@@ -110,7 +117,7 @@ class OrderedGroups:
     def _carried(self, name: str, carry: Column, result: Column) -> DataFrame:
         """Give every slice what it inherits from earlier slices, and compute ``result``."""
         carries = self.sliced.groupBy(_GROUP, _SLICE).agg(carry.alias(_CARRY))
-        # One row per oversized group and per cut: at most three times the shuffle partitions.
+        # One row per oversized group and per cut: at most twice the shuffle partitions.
         joined = self.sliced.join(F.broadcast(carries), [_GROUP, _SLICE])
         return joined.withColumn(name, result).drop(_CARRY)
 
@@ -135,6 +142,20 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame
     return ranked.where(position <= k).withColumn("position", position.cast("bigint"))
 
 
+def top_n(df: DataFrame, keys: Sequence[str], order: Order, lengths: DataFrame) -> DataFrame:
+    """Like ``top_k``, where ``lengths`` gives each wanted group a ``top_n`` of its own.
+
+    Oversized groups are first cut to the longest list that one of them wants.
+    """
+    groups = OrderedGroups(keys, order, df).with_position()
+    if hot := HotKeys.find(df, keys):
+        (longest,) = lengths.where(hot.matches).agg(F.max("top_n")).first()
+        heads = top_k(df.where(hot.matches), keys, order, longest or 0)
+        ordinary = OrderedGroups(keys, order, df.where(~hot.matches)).with_position()
+        groups = replace(ordinary, sliced=heads, hot=hot)
+    return groups.join(lengths).rows().where("position <= top_n").drop("top_n")
+
+
 def greatest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by ``precedence``, then by the remaining columns.
 
@@ -146,26 +167,16 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[st
     return best.select(*keys, "_best.*").select(*df.columns)
 
 
-def _oversized_groups(keys: DataFrame) -> list[int]:
-    """The hashes of the rows that fill over half a partition: at most twice the partitions."""
-    conf = keys.sparkSession.conf
-    small = int(conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
-    halves = 2 * int(conf.get("spark.sql.shuffle.partitions"))
-    sizes = keys.rollup(F.xxhash64(*keys.columns)).count().where(F.col("count") > small)
-    largest = dict(sizes.orderBy(F.desc("count")).take(halves + 1))
-    total = largest.pop(None, 0)
-    return [key_hash for key_hash, rows in largest.items() if rows * halves > total]
-
-
-def _slice(df: DataFrame, order: Order) -> DataFrame:
+def _slice(df: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
     """Sort rows across partitions and record each row's slice and its place in it.
 
     The input partition breaks ties, so even a mass of equal rows is spread, and a retried task
     routes its rows as before. The cuts come from a sample, so the outcome is materialized.
     """
+    ranges = [slices, *order] if slices else order
     spread = (
         df.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
+        .repartitionByRange(*ranges, "_source")
         .sortWithinPartitions(*order)
         .drop("_source")
     )

@@ -19,8 +19,8 @@ def similarity_groups(
 ) -> DataFrame:
     """Group items whose token sets are alike, by chains of any length.
 
-    ``memberships`` holds distinct rows of ``item`` and bigint ``token``. Two items are linked if
-    they share at least ``min_shared`` tokens and these are at least ``min_jaccard`` of the tokens
+    ``memberships`` holds distinct rows of ``item`` and ``token``. Two items are linked if they
+    share at least ``min_shared`` tokens and these are at least ``min_jaccard`` of the tokens
     that either has. The result has a row for each linked ``item``, with its number of ``links``
     and ``group_id``, the least item of its group.
 
@@ -62,7 +62,10 @@ def similarity_groups(
 def similar_pairs(tokens: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
     """The similar pairs (``left``, ``right``) of sets given as ``node``, ``size`` and ``token``."""
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
-    tokens = materialize(skew_join(tokens, frequencies, "token"))
+    # Numbered anew, tokens lie close together, however far apart their values are.
+    numbered = materialize(frequencies.withColumn("number", F.monotonically_increasing_id()))
+    tokens = skew_join(tokens, numbered, "token").drop("token")
+    tokens = materialize(tokens.withColumnRenamed("number", "token"))
     counted = _with_shared(_candidates(tokens, min_jaccard, min_shared), tokens)
     similar = _enough(F.col("shared"), F.col("left_size"), F.col("right_size"), min_jaccard)
     return counted.where(similar & (F.col("shared") >= min_shared)).select("left", "right")
@@ -107,7 +110,7 @@ def _candidates(tokens: DataFrame, min_jaccard: Fraction, min_shared: int) -> Da
 
 
 def _with_shared(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Count the tokens that each pair shares, 64 neighbouring token values to a machine word."""
+    """Count the tokens that each pair shares, 64 neighbouring tokens to a machine word."""
     words = tokens.groupBy("node", F.shiftright("token", 6).alias("block")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(token & 63))")).alias("bits")
     )

@@ -74,11 +74,16 @@ def _closed_by(assessments: DataFrame, stored: DataFrame) -> DataFrame:
 def _listings(assessments: DataFrame, actions: DataFrame) -> DataFrame:
     """Each control that an assessment lists, as the tracker row it would be on its own."""
     worst = F.element_at(F.lit(list(SEVERITIES)), F.min(priority_rank(F.col("severity"))))
-    identified = actions.where(F.col("control_id").isNotNull())
-    return (
-        skew_join(identified, with_follow_up(assessments), "assessment_id")
-        .groupBy(*_KEY, *TIMELINE, F.col("follow_up.requested_at").alias("closed_at"))
-        .agg(worst.alias("severity"), F.lit(1).alias("times_listed"))
-        .withColumns(dict.fromkeys(["first", "last"], F.struct(*TIMELINE)))
-        .drop(*TIMELINE)
+    listed = (
+        actions.where(F.col("control_id").isNotNull())
+        .groupBy("assessment_id", "control_id")
+        .agg(worst.alias("severity"))
+    )
+    return skew_join(listed, with_follow_up(assessments), "assessment_id").select(
+        *_KEY,
+        F.struct(*TIMELINE).alias("first"),
+        F.struct(*TIMELINE).alias("last"),
+        "severity",
+        F.col("follow_up.requested_at").alias("closed_at"),
+        F.lit(1).alias("times_listed"),
     )

@@ -15,7 +15,7 @@ from assaykit.assessment.stamp import snapshot_id, snapshot_stamp
 from assaykit.operators.joins import skew_join
 from assaykit.responses.pages import RECORD, page_items, record_fields
 from assaykit.storage.merged_table import MergedTable, UpsertRule
-from assaykit.storage.scratch import materialize
+from assaykit.storage.scratch import materialize, stash
 
 # Loads are mostly about recent assessments, whose ids lie close together.
 BY_ASSESSMENT_RANGE = "assessment_id div 100"
@@ -40,6 +40,8 @@ LATEST_FETCH = UpsertRule(
 
 def merge_current_controls(table: MergedTable, load_id: str, controls: DataFrame) -> None:
     """Keep the most recently scored row of each control. Rows without an id are set aside."""
+    if table.has_load(load_id):
+        return
     has_id = F.col("control_id").isNotNull()
     _set_aside(table, load_id, controls.where(~has_id))
     rows = controls.where(has_id).drop("pillar", "principle", "best_practice")
@@ -48,6 +50,8 @@ def merge_current_controls(table: MergedTable, load_id: str, controls: DataFrame
 
 def merge_rest_records(table: MergedTable, load_id: str, responses: DataFrame) -> None:
     """Keep the most recently fetched version of each record. Items without an id are set aside."""
+    if table.has_load(load_id):
+        return
     has_id = F.col("record_id").isNotNull()
     items = materialize(
         page_items(responses, "connection_name", "record_type", "received_at")
@@ -64,15 +68,21 @@ def refresh_controls_snapshot(
 ) -> None:
     """Republish the assessments that have ``arrivals`` from all their ``controls``, old and new.
 
-    The other assessments keep their rows and their stamp. A snapshot id is applied only once.
+    The other assessments keep their rows and their stamp. A table that does not exist yet gets
+    all assessments. A snapshot id is applied only once.
     """
-    changed = arrivals.select("assessment_id").distinct()
-    fresh = snapshot_stamp(only_assessments(enrich_controls(controls), changed), taken_at)
+    fresh, is_first = snapshot_stamp(enrich_controls(controls), taken_at), not table.exists()
 
     def combine(stored: DataFrame) -> DataFrame:
-        return skew_join(stored, changed, "assessment_id", "left_anti").unionByName(fresh)
+        if is_first:
+            return fresh
+        # Stored, these ids have a known size; if they are few, neither join shuffles the controls.
+        changed = stash(arrivals.select("assessment_id").distinct(), "changed_assessments")
+        kept = skew_join(stored, changed, "assessment_id", "left_anti")
+        return kept.unionByName(only_assessments(fresh, changed))
 
-    table.merge(snapshot_id(taken_at), arrivals, BY_ASSESSMENT_RANGE, fresh.schema, combine)
+    touched = controls if is_first else arrivals
+    table.merge(snapshot_id(taken_at), touched, BY_ASSESSMENT_RANGE, fresh.schema, combine)
 
 
 def read_set_aside(table: MergedTable) -> DataFrame:
@@ -81,6 +91,5 @@ def read_set_aside(table: MergedTable) -> DataFrame:
 
 
 def _set_aside(table: MergedTable, load_id: str, rows: DataFrame) -> None:
-    if not table.has_load(load_id):
-        folder = f"{table.path}/set_aside/load_id={quote(load_id, safe='')}"
-        rows.write.mode("overwrite").parquet(folder)
+    """Each load has a folder of its own, which a restart of that load replaces."""
+    rows.write.mode("overwrite").parquet(f"{table.path}/set_aside/load_id={quote(load_id, '')}")

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One assessment or connection can dominate a join; split it even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Facts mostly join one short row per assessment, which needs no sort of the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One snapshot compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

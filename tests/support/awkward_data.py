@@ -53,11 +53,20 @@ ITEM_VALUES = {
     "odd.key '$": [[], {}, None],
 }
 ODD_BODIES = [
-    *(None, "", " ", "{}", "null", "[]", '"text"', "404 Not Found", '{"items":[{"id":1}]} and more'),
+    *(None, "", " ", "{}", "null", "[]", '"text"', "404 Not Found"),
+    '{"items":[{"id":1}]} and more',
     *('{"items":[{"id":1}', "{'items':[]}", '{"items":{"id":1}}', '{"items":"[1]"}', "{}]", "1,2"),
     *(' \n{"title": "Slow \\u00e9"} ', '{"Title":"x"}', '{"title":5}', '[{"title":"x"}]'),
 ]
 
+# A remote table: id, payer, memo and a time that New York's clocks skipped.
+INVOICES = [
+    (number, payer, memo, datetime(2023, 3, 12, 2, 30, 0, number) if number % 4 else None)
+    for number, (payer, memo) in enumerate(
+        zip([None, -9, 0, 25, 25, 50, 75, 100, 999] * 3, [None, "", " pad ", "M\u00fchle"] * 7)
+    )
+]
+
 
 def write_awkward_tables(data_dir: Path, seed: int = 7) -> None:
     """Write every input table, each as a few files."""
@@ -187,7 +196,8 @@ class _Maker(Random):
 
     def item(self) -> object:
         keys = self.sample(sorted(ITEM_VALUES), 5)
-        return self.mostly([{key: self.choice(ITEM_VALUES[key]) for key in keys}], [None, 7, [], {}])
+        record = {key: self.choice(ITEM_VALUES[key]) for key in keys}
+        return self.mostly([record], [None, 7, [], {}])
 
     def response(self, number: int) -> dict:
         page = {

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from assaykit.operators.ordered import SMALL_GROUP_SETTING
+from assaykit.operators.hot_keys import SMALL_GROUP_SETTING
 from assaykit.session import build_session, temporary_settings
-from tests.support.awkward_data import write_awkward_tables, write_empty_tables
+from tests.support.awkward_data import INVOICES, write_awkward_tables, write_empty_tables
 
 # Make a small input take the paths of a large one, far from UTC.
 LARGE_SCALE_SETTINGS = {
@@ -30,7 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("assaykit-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("assaykit-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -61,6 +63,28 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def database(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The URL of an embedded, in-memory database that holds ``INVOICES`` as ``invoice``."""
+    java, url = spark._jvm.java, f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    log_file = tmp_path_factory.mktemp("database") / "derby.log"
+    java.lang.System.setProperty("derby.stream.error.file", str(log_file))
+    connection = java.sql.DriverManager.getConnection(f"{url};create=true")
+    statement = connection.createStatement()
+    columns = "id BIGINT, payer INT, memo VARCHAR(40), due TIMESTAMP"
+    statement.execute(f"CREATE TABLE invoice ({columns})")
+    for row in INVOICES:
+        statement.execute(f"INSERT INTO invoice VALUES ({', '.join(map(_sql_literal, row))})")
+    connection.close()
+    return url
+
+
+def _sql_literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    return str(value) if isinstance(value, int) else f"'{value}'"
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each data folder in turn. The awkward one comes with the large-scale settings."""

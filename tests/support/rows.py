@@ -31,6 +31,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return small_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
 
 
+def evaluate(spark: SparkSession, expression: Column, data_type: str, values: Iterable) -> list:
+    """What an expression on the column ``x`` gives for each value."""
+    rows = frame(spark, f"place int, x {data_type}", enumerate(values))
+    return [result for _, result in sorted(rows.select("place", expression).collect())]
+
+
 def table(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
     """An input table; fields that a row leaves out are null."""
     return small_table(spark, rows, ALL_SCHEMAS[name])

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaykit.assessment import conform, fleet, history, quality, ranking, runs, scorecard
 from assaykit.assessment.inputs import read_actions, read_assessments, read_controls, read_pillars
+from assaykit.assessment.installation import OPTIONAL_TABLES, REQUIRED_TABLES
 from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_stamp
-from assaykit.sources.installation import OPTIONAL_TABLES, REQUIRED_TABLES
 from assaykit.sources.tables import read_table
 from assaykit.storage.scratch import scratch_path
 

@@ -6,13 +6,13 @@ import argparse
 from datetime import datetime
 
 from assaykit.assessment.inputs import read_actions, read_controls
+from assaykit.assessment.installation import Installation, mount_scores
 from assaykit.cli.options import Commands, add_command, add_pairs
 from assaykit.plans.action_tracker import merge_actions
 from assaykit.plans.merges import merge_current_controls, merge_rest_records
 from assaykit.plans.snapshot import run_snapshot
 from assaykit.session import build_session
 from assaykit.sources.catalog import SESSION_CATALOG, Namespace
-from assaykit.sources.installation import Installation, mount_scores
 from assaykit.sources.tables import read_table
 from assaykit.storage.files import absolute_path
 from assaykit.storage.merged_table import MergedTable

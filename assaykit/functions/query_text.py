@@ -17,8 +17,11 @@ _TABLE_NAME = r"\b(?:from|join) ([a-z_][a-z0-9_.]*+)"
 _ERROR_CLASS = r"\A([A-Za-z0-9]++): "
 _ANY_CLASS_NAME = r"(?<![\w.$])[\w.$]++(?<=Exception|Error):"
 _TRACE_LINE = r"(?m)^[ \t]++(?:at |File \"|\.\.\. \d++ more).*+$"
+_TICKET = r"(?i)\bticket\W*+(?=\S*?\d)\S++"
 _QUOTED_NAME = r"(?<!\w)'[^'\n]*+'|\"[^\"\n]*+\"|`[^`\n]*+`"
 _IDENTIFIER = r"(?U)(?<!\S)(?=\S*?(?:[\d_]|\w[./@]\w))\S++"
+_NO_LETTERS = r"\P{L}++"
+_INCIDENTALS = (_TRACE_LINE, _ANY_CLASS_NAME, _TICKET, _QUOTED_NAME, _IDENTIFIER, _NO_LETTERS)
 
 
 def query_shape(sql: Column) -> Column:
@@ -48,9 +51,9 @@ def error_text(message: Column) -> Column:
 def error_wording(message: Column) -> Column:
     """The plain, lower-case words of a message.
 
-    Exception classes, stack frames, quoted names, hosts, numbers and punctuation are left out.
+    Exception classes, stack frames, tickets, quoted names, hosts and numbers are left out.
     """
     wording = error_text(message)
-    for incidental in (_TRACE_LINE, _ANY_CLASS_NAME, _QUOTED_NAME, _IDENTIFIER, r"\P{L}++"):
+    for incidental in _INCIDENTALS:
         wording = F.regexp_replace(wording, incidental, " ")
     return F.lower(F.trim(wording))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from assaykit.assessment import ranking
 from assaykit.assessment.inputs import read_pillars
+from assaykit.assessment.installation import Installation, mount_scores
 from assaykit.assessment.queries import snapshot_action_plan
 from assaykit.assessment.snapshot import build_snapshot
 from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_id, snapshot_stamp
@@ -20,7 +21,6 @@ from assaykit.plans import snapshot
 from assaykit.report.document import read_reports, write_reports
 from assaykit.report.spreadsheet import read_action_plans, write_action_plans
 from assaykit.sources.catalog import scratch_namespace
-from assaykit.sources.installation import Installation, mount_scores
 from assaykit.storage.scratch import scratch_path
 
 
@@ -68,7 +68,7 @@ def report_document(
     """Save every assessment's HTML report, without publishing tables, and list the documents."""
     inputs = Installation().read_inputs(mount_scores(spark, data_dir))
     folder = snapshot.reports_folder(scratch_path(spark, "snapshot_files"), taken_at)
-    write_reports(build_snapshot(inputs, taken_at), folder)
+    write_reports(build_snapshot(inputs, taken_at), folder, snapshot.SNAPSHOT_TABLES)
     stamp = F.lit(snapshot_id(taken_at)).alias("snapshot_id")
     reports = read_reports(spark, folder)
-    return reports.select("assessment_id", stamp, "file_name", "sections", "html")
+    return reports.select("assessment_id", stamp, "document", "sections", "html")

@@ -21,8 +21,8 @@ def rest_item_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rest_typed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of each page's first 20 items, under a schema inferred from all of them."""
-    return pages.response_items(_responses(spark, data_dir))
+    """Every fetched item with all its fields, under a schema inferred from all of them."""
+    return pages.response_items(_responses(spark, data_dir), n=None)
 
 
 def rest_response_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,16 @@ from pyspark.sql.datasource import DataSource, DataSourceReader
 from assaykit.ledger.batches import screen_batches
 from assaykit.plans.batch_audit import audit_connector_batches, audit_jdbc_batches
 from assaykit.plans.rest_query import run_rest_queries
+from assaykit.responses.duckdb_sql import ITEMS
 from assaykit.responses.pages import response_items
 from assaykit.responses.paging import assemble_extracts
+from assaykit.responses.queries import rest_typed_items
 from assaykit.sources.catalog import InputAudit, scratch_namespace
 from assaykit.sources.jdbc import Slicing, jdbc_query_scan
 from assaykit.sources.oauth import TokenCredentials, signing_transport
 from assaykit.sources.rest import Request, http_transport
 from tests.support.awkward_data import INVOICES
-from tests.support.rows import frame, table, tuples
+from tests.support.rows import assert_same_rows, frame, sql_tuples, table, tuples
 
 ENDPOINT = "https://erp.example/query"
 
@@ -254,6 +256,12 @@ def test_item_types_are_inferred_across_pages(spark):
     assert found == [(1, 1, 1, "2"), (1, 2, None, None), (2, 1, None, "x")]
 
 
+def test_every_item_gets_a_typed_row(spark, data_dir):
+    places = rest_typed_items(spark, data_dir).toArrow().select(["request_id", "position"])
+    expected = sql_tuples(f"WITH {ITEMS} SELECT request_id, position FROM items", data_dir)
+    assert_same_rows(zip(*places.to_pydict().values()), expected)
+
+
 def test_an_extract_holds_only_the_pages_that_lead_into_each_other(spark):
     pages = [
         page(1, ["stale"], more=True),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from assaykit.assessment import conform
 from assaykit.assessment import duckdb_sql as assessment_sql
+from assaykit.assessment.installation import Installation, mount_scores
 from assaykit.assessment.queries import snapshot_action_plan
 from assaykit.assessment.snapshot import build_snapshot
 from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_id
@@ -20,9 +21,8 @@ from assaykit.plans import duckdb_sql as plans_sql
 from assaykit.plans import snapshot
 from assaykit.report import duckdb_sql as report_sql
 from assaykit.report.document import write_reports
-from assaykit.report.spreadsheet import FIELD_TYPES, write_action_plans
+from assaykit.report.spreadsheet import FIELD_TYPES, read_action_plans, write_action_plans
 from assaykit.sources.catalog import MissingTablesError, Namespace, scratch_namespace
-from assaykit.sources.installation import Installation, mount_scores
 from assaykit.sources.tables import read_table
 from assaykit.storage.scratch import unique_name
 from tests.support.awkward_data import ASSESSMENTS
@@ -161,7 +161,7 @@ def test_the_appendix_names_tables_only_for_assessments_in_them(published, repor
 def test_long_lists_go_on_in_sheets_without_losing_an_entry(spark, awkward_dir, reports, tmp_path):
     inputs = Installation().read_inputs(mount_scores(spark, awkward_dir))
     folder = str(tmp_path / "reports")
-    write_reports(build_snapshot(inputs, DEFAULT_SNAPSHOT_TIME), folder, entries_per_sheet=50)
+    write_reports(build_snapshot(inputs, DEFAULT_SNAPSHOT_TIME), folder, [], entries_per_sheet=50)
     pages = pages_in(folder)
 
     top = section(pages["assessment_1.html"], "top-recommendations")
@@ -186,6 +186,11 @@ def test_a_standard_csv_reader_gets_every_plan_back_in_order(published, awkward_
     assert_same_rows(found, map(tuple, expected))
 
 
+def test_exported_plans_read_back_exactly(spark, published, awkward_dir):
+    sql = f"FROM ({assessment_sql.ACTION_PLAN}) SEMI JOIN assessments USING (assessment_id)"
+    assert_matches_sql(read_action_plans(spark, published.csv_folder), sql, awkward_dir)
+
+
 def test_a_plan_too_long_for_a_spreadsheet_goes_on_in_further_files(spark, awkward_dir, tmp_path):
     plan = snapshot_action_plan(spark, awkward_dir).where("assessment_id = 1 AND position <= 201")
     write_action_plans(plan, str(tmp_path / "plans"), rows_per_file=100)
@@ -208,18 +213,29 @@ def test_all_missing_tables_are_named_before_anything_is_written(spark, empty_di
     assert not any(map(source.has, snapshot.SNAPSHOT_TABLES)) and not list(tmp_path.iterdir())
 
 
-def test_metadata_is_not_written_if_another_table_fails(spark, empty_dir, tmp_path, monkeypatch):
-    written = []
+def test_a_stopped_run_keeps_the_old_metadata_until_it_is_restarted(
+    spark, awkward_dir, published, tmp_path, monkeypatch
+):
+    schema, replace = mount_scores(spark, awkward_dir), Namespace.replace
+    earlier = snapshot.run_snapshot(schema, str(tmp_path), datetime(2024, 1, 31))
+    earlier_files = set(tmp_path.rglob("*"))
 
-    def replace(_, table, rows):
+    def replace_all_but_the_plan(namespace, table, rows):
         if table == snapshot.PLAN_TABLE:
             raise OSError("quota exceeded")
-        written.append(table)
-
-    monkeypatch.setattr(Namespace, "replace", replace)
-    with pytest.raises(OSError, match="quota"):
-        snapshot.run_snapshot(mount_scores(spark, empty_dir), str(tmp_path))
-    assert written and snapshot.METADATA_TABLE not in written and not list(tmp_path.iterdir())
+        replace(namespace, table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="quota"):
+        patch.setattr(Namespace, "replace", replace_all_but_the_plan)
+        snapshot.run_snapshot(schema, str(tmp_path), DEFAULT_SNAPSHOT_TIME)
+    stale = snapshot.table_states(schema).where(F.col("snapshot_id") == earlier.snapshot_id)
+    assert tuples(stale, "table_name") == [(snapshot.PLAN_TABLE,), (snapshot.METADATA_TABLE,)]
+    assert set(tmp_path.rglob("*")) == earlier_files
+
+    restarted = snapshot.run_snapshot(schema, str(tmp_path), DEFAULT_SNAPSHOT_TIME)
+    assert tuples(snapshot.table_states(schema)) == tuples(snapshot.table_states(published.tables))
+    assert pages_in(restarted.reports_folder).keys() == pages_in(published.reports_folder).keys()
+    assert earlier_files < set(tmp_path.rglob("*"))
 
 
 def test_an_older_installation_with_one_assessment_and_its_own_names(spark, awkward_dir):

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaykit.functions.query_text import error_wording
 from assaykit.functions.text import or_default
 from assaykit.ledger.attempts import CHRONOLOGY, distinct_attempts, failed
+from assaykit.operators.graph import connected_components
 from assaykit.operators.joins import skew_join
-from assaykit.operators.similarity import similarity_groups
 from assaykit.storage.scratch import materialize
 
 NO_WORDING = "(no message)"
 
+# An unquoted name is taken to be at most this many words, and at most this share of a wording.
+NAME_WORDS = 3
+NAME_SHARE = 0.25
+
 
 def frequent_errors(history: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The first lines of messages that make up at least ``min_share`` of the failures.
@@ -39,30 +42,32 @@ def frequent_errors(history: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def error_causes(history: DataFrame, min_jaccard: Fraction = Fraction(7, 10)) -> DataFrame:
+def error_causes(history: DataFrame) -> DataFrame:
     """Group failures by cause, and count the connections that each cause affects.
 
-    Messages are reduced to their wording. Wordings that share ``min_jaccard`` of their words, or
-    are chained by such, are one cause, which is named after the least of them.
+    Messages are reduced to their wording. Wordings that differ only by what could be a name, or
+    are chained by such, are one cause, which is called after the shortest of them.
     """
     attempts = distinct_attempts(
         history.where(failed()), "connection_name", "logged_at", "error_message"
     )
     wording = or_default(F.nullif(error_wording(F.col("error_message")), F.lit("")), NO_WORDING)
     sightings = materialize(
-        attempts.groupBy(wording.alias("item"), "connection_name").agg(
+        attempts.groupBy(wording.alias("wording"), "connection_name")
+        .agg(
             F.count("*").alias("failures"),
             F.min("logged_at").alias("first_seen_at"),
             F.max(F.struct(*CHRONOLOGY, "error_message")).alias("latest"),
         )
+        .withColumn("node", F.xxhash64("wording"))
     )
-    word = F.explode(F.array_distinct(F.split("item", " "))).alias("token")
-    words = sightings.select("item").distinct().select("item", word)
+    groups = connected_components(_near_copies(sightings.select("node", "wording").distinct()))
     latest = F.max("latest")
     return (
-        skew_join(sightings, similarity_groups(words, min_jaccard), "item", "left")
-        .groupBy(F.coalesce("group_id", "item").alias("cause"))
+        skew_join(sightings, groups, "node", "left")
+        .groupBy(F.coalesce("component", "node").alias("cause_id"))
         .agg(
+            F.min(F.struct(F.length("wording"), "wording"))["wording"].alias("cause"),
             F.sum("failures").alias("failures"),
             F.count_distinct("connection_name").alias("connections"),
             F.min("first_seen_at").alias("first_seen_at"),
@@ -70,3 +75,29 @@ def error_causes(history: DataFrame, min_jaccard: Fraction = Fraction(7, 10)) ->
             latest["error_message"].alias("latest_message"),
         )
     )
+
+
+def _near_copies(wordings: DataFrame) -> DataFrame:
+    """Edges between wordings that have the same words once each leaves out a short run of them.
+
+    What remains is a core, identified by the XOR of its words' hashes. A wording is linked only to
+    the least one with the same core, so a million variants make a million edges, not all pairs.
+    """
+
+    def xor(hashes: Column, start: Column) -> Column:
+        return F.aggregate(hashes, start, lambda total, word: total.bitwiseXOR(word))
+
+    def cores_without(count: int) -> Column:
+        cores = F.transform(words, lambda _, at: xor(F.slice(words, at + 1, count), F.col("whole")))
+        return F.when(F.size(words) * NAME_SHARE >= count, cores).otherwise(F.array())
+
+    words = F.col("words")
+    hashes = F.transform(F.array_distinct(F.split("wording", " ")), lambda word: F.xxhash64(word))
+    all_cores = F.concat(F.array("whole"), *map(cores_without, range(1, NAME_WORDS + 1)))
+    cores = (
+        wordings.select("node", hashes.alias("words"))
+        .withColumn("whole", xor(words, F.lit(0).cast("bigint")))
+        .select(F.col("node").alias("left"), F.explode(all_cores).alias("core"))
+    )
+    least = cores.groupBy("core").agg(F.min("left").alias("right"))
+    return skew_join(cores, least, "core").select("left", "right")

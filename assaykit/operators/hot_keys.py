@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaykit.session import shuffle_partitions
+
 # A key with up to this many rows is never hot, whatever its share of the table.
 SMALL_GROUP_SETTING = "spark.assaykit.smallGroupRows"
 DEFAULT_SMALL_GROUP_ROWS = 20_000
@@ -28,9 +30,8 @@ class HotKeys:
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         """Count the keys in one pass over their columns; ``None`` if none is hot."""
-        conf = df.sparkSession.conf
-        small = int(conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        small = int(df.sparkSession.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
+        partitions = shuffle_partitions(df.sparkSession)
         key = key_hash(df, keys)
         sizes = df.select(key.alias("key")).rollup("key").count().where(f"count > {small}")
         largest = dict(sizes.orderBy(F.desc("count")).take(partitions))

@@ -18,11 +18,11 @@ def skew_join(
 
     Spark broadcasts ``other`` if it measures small, and otherwise spreads an oversized partition
     over several tasks. But it does the latter only if the join owns both of its shuffles, so not
-    next to an aggregate or a window on the same key. Joining on the key's hash as well gives the
-    join a partitioning that no neighbouring step can share.
+    next to an aggregate or a window on the same key. Joining on the sign of the key's hash as well
+    gives the join a partitioning that no neighbouring step can share.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = key_hash(facts, keys)
+    route = key_hash(facts, keys) > 0
     joined = facts.withColumn(_ROUTE, route).join(
         other.withColumn(_ROUTE, route), [*keys, _ROUTE], how
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaykit.operators.ordered import greatest_per_key
+from assaykit.session import shuffle_partitions
 from assaykit.storage import files
 from assaykit.storage.scratch import unique_name
 
@@ -98,7 +99,7 @@ class MergedTable:
         if self.has_load(load_id):
             return
         version = len(self._commit_names())
-        buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self.buckets or shuffle_partitions(self.spark)
         commit = self._latest_commit() or _Commit(bucket_by, buckets, schema.jsonValue(), {})
         if bucket_by != commit.bucket_by:
             raise ValueError(f"{self.path} is bucketed by {commit.bucket_by}.")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaykit.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir() or ""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="assaykit-")
     if urlsplit(folder).path.rstrip("/") not in in_use:

@@ -108,3 +108,18 @@ def test_causes_ignore_classes_names_tickets_and_traces(spark):
         ("no answer from", 2, 1),
         ("this role may not read", 3, 2),
     ]
+
+
+def test_a_flood_of_unquoted_names_is_one_cause(spark):
+    name = "translate(string(id), '0123456789', 'abcdefghij')"
+    message = f"""CASE id WHEN 0 THEN 'disk full' WHEN 1 THEN 'queue full'
+        ELSE 'no open record of X' || {name} || if(id % 2 = 0, ' Ltd', '') || ' was found' END"""
+    history = spark.range(50_000).selectExpr(
+        "id AS attempt_id",
+        "string(id % 7) AS connection_name",
+        "'FAILED' AS status",
+        "timestamp_ntz '2024-01-01' AS logged_at",
+        f"{message} AS error_message",
+    )
+    causes = errors.error_causes(history)
+    assert tuples(causes, "failures", "connections") == [(1, 1), (1, 1), (49_998, 7)]

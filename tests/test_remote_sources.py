@@ -29,6 +29,9 @@ from tests.support.rows import assert_same_rows, frame, sql_tuples, table, tuple
 
 ENDPOINT = "https://erp.example/query"
 
+# These credentials are made up for the tests.
+CREDENTIALS = TokenCredentials("app", "hush-1", "user", "hush-2", realm="42_SB1")
+
 
 def batch(batch_id, queries, **settings):
     return {"batch_id": batch_id, "queries_json": json.dumps(queries), **settings}
@@ -46,6 +49,8 @@ def echo_connector(spark):
 
     class Echo(DataSource, DataSourceReader):
         def schema(self):
+            if not self.options["sql"]:
+                raise ValueError("empty query")
             return "name string, value string"
 
         def reader(self, schema):
@@ -158,15 +163,17 @@ def test_a_connector_gets_options_as_text_and_a_slow_query_times_out(
     options = json.dumps({"size": 5000, "zip": True, "SQL": "never run"})
     batches = [
         batch(1, [" q\n"], run_mode="spark", connector_options_json=options),
-        batch(2, ["q"], run_mode="spark", sample_rows="1"),
+        batch(2, ["q", ""], run_mode="spark", sample_rows="1"),
         batch(3, ["hang"], run_mode="spark", query_timeout_seconds="3"),
     ]
     audit = audit_connector_batches(
         table(spark, "query_batches", batches), echo_connector, str(tmp_path), "sql", {"site": 7}
     )
 
-    assert tuples(audit.ledger, "batch_id", "status", "row_count", "error_message") == [
+    first_line = F.substring_index("error_message", "\n", 1)
+    assert tuples(audit.ledger.select("batch_id", "status", "row_count", first_line)) == [
         (1, "SUCCESS", 4, None),
+        (2, "FAILED", None, "ValueError: empty query"),
         (2, "SUCCESS", 2, None),
         (3, "FAILED", None, "TimeoutError: no result after 3 seconds"),
     ]
@@ -186,11 +193,13 @@ def test_each_rest_query_has_its_own_outcome(spark, tmp_path):
     def endpoint(request):
         assert (request.url, request.timeout) == (ENDPOINT, 7)
         assert request.headers["prefer"] == "transient"
+        assert request.headers["authorization"].startswith("OAuth ")
         return answers[json.loads(request.body)["q"]]
 
     texts = [" many\n", "none", "cut", "bad", "lost", "\u2003", None]
     queries = frame(spark, "request_id bigint, q string", enumerate(texts))
-    results = run_rest_queries(ENDPOINT, queries, str(tmp_path), 7, endpoint, sample_rows=2)
+    transport = signing_transport(CREDENTIALS, endpoint)
+    results = run_rest_queries(ENDPOINT, queries, str(tmp_path), 7, transport, sample_rows=2)
     outcomes = tuples(results.outcomes)
 
     assert outcomes[:2] == [(0, "ok", 200, 5, 5, True, 2), (1, "empty", 200, 0, 0, False, 0)]
@@ -230,15 +239,13 @@ def test_the_signature_is_that_of_the_standard():
 
 
 def test_every_request_is_signed_afresh_and_shows_no_secret():
-    # These credentials are made up for the test.
-    credentials = TokenCredentials("app", "hush-1", "user", "hush-2", realm="42_SB1")
-    send = signing_transport(credentials, lambda request: request.headers["authorization"])
+    send = signing_transport(CREDENTIALS, lambda request: request.headers["authorization"])
     first, second = (send(Request(ENDPOINT, {}, "{}", 9, {})) for _ in range(2))
     fields = {name: unquote(value) for name, value in re.findall(r'(\w+)="(.*?)"', first)}
 
-    assert first != second and "hush" not in first + repr(credentials)
+    assert first != second and "hush" not in first + repr(CREDENTIALS)
     assert fields.pop("realm") == "42_SB1"
-    assert fields.pop("oauth_signature") == credentials.signature("POST", ENDPOINT, fields)
+    assert fields.pop("oauth_signature") == CREDENTIALS.signature("POST", ENDPOINT, fields)
 
 
 def test_item_types_are_inferred_across_pages(spark):

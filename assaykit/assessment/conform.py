@@ -85,9 +85,14 @@ def pillar_scores_from_totals(totals: DataFrame) -> DataFrame:
     return conform_pillar_scores(known.withColumn("pillar", lookup(code, PILLARS)))
 
 
+def lacking_score_columns(summary: DataFrame) -> list[str]:
+    """The score columns that the summary of an older installation does not have."""
+    return [name for name in PILLAR_SCORE_TYPES if name not in summary.columns]
+
+
 def resolve_pillar_scores(summary: DataFrame, totals: DataFrame | None) -> DataFrame:
     """Use the summary if it has every score column, and the per-pillar totals otherwise."""
-    lacking = [name for name in PILLAR_SCORE_TYPES if name not in summary.columns]
+    lacking = lacking_score_columns(summary)
     if not lacking:
         return conform_pillar_scores(summary)
     if totals is None:

@@ -12,7 +12,7 @@ from assaykit.functions.numbers import is_finite
 from assaykit.functions.text import lookup, or_default
 from assaykit.functions.times import SECONDS_PER_DAY, time_literal, whole_seconds_between
 from assaykit.functions.triage import MET, NOT_MET, UNKNOWN, by_status
-from assaykit.operators.joins import skew_join
+from assaykit.operators.joins import salted_join
 from assaykit.operators.ordered import OrderedGroups, greatest_per_key
 
 # The order of a workspace's assessments.
@@ -96,7 +96,7 @@ def remediation_episodes(assessments: DataFrame, controls: DataFrame, as_of: dat
         .where(F.col("weight") > _STATE_WEIGHTS[UNKNOWN])
     )
     visits = in_workspaces(assessments)
-    observations = skew_join(known_states, visits, "assessment_id")
+    observations = salted_join(known_states, visits, "assessment_id", source=controls)
     met, visit = F.col("weight") == _STATE_WEIGHTS[MET], F.struct(*TIMELINE)
     episodes = (
         OrderedGroups.of_derived(observations, keys, _newest_first(), visits.select("workspace_id"))
@@ -148,7 +148,7 @@ def _before_and_after(
     values = results.select(F.col("assessment_id").alias("member"), subject, value.alias("value"))
     is_later = F.col("member") == F.col("assessment_id")
     return (
-        skew_join(values, pairs, "member")
+        salted_join(values, pairs, "member")
         .groupBy("assessment_id", subject, "workspace_id", "previous_assessment_id")
         .agg(
             F.max(F.when(~is_later, F.col("value"))).alias("before"),

@@ -40,7 +40,6 @@ def snapshot(args: argparse.Namespace) -> None:
 
     published = run_snapshot(source, args.output_dir, args.taken_at, target, installation)
     print(f"Snapshot: {published.snapshot_id}")
-    print(f"Tables:   {published.tables}")
     print(f"Reports:  {published.reports_folder}")
     print(f"Plans:    {published.csv_folder}")
 

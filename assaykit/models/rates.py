@@ -19,7 +19,7 @@ from assaykit.functions.numbers import sum_or_zero
 from assaykit.functions.text import or_default
 from assaykit.operators.joins import skew_join
 from assaykit.storage import files
-from assaykit.storage.scratch import materialize
+from assaykit.storage.scratch import materialize, stash
 
 Term = Sequence[str]
 
@@ -55,7 +55,7 @@ class RateModel:
             surprise = F.sum(F.col("_hits") - F.col("_cases") * F.col("_rate"))
             effect = (surprise / (F.sum("_cases") + prior_cases)).alias("effect")
             table = model.predict(cells, "_rate").groupBy(*term).agg(effect)
-            model = cls(model.base_rate, (*model.effects, materialize(table)))
+            model = cls(model.base_rate, (*model.effects, stash(table, "effects")))
         return model
 
     def predict(self, cases: DataFrame, name: str) -> DataFrame:

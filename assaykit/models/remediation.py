@@ -13,7 +13,7 @@ from assaykit.functions.text import or_default
 from assaykit.functions.times import time_literal
 from assaykit.functions.triage import base_control, gap_to_threshold
 from assaykit.models.rates import RateModel
-from assaykit.operators.joins import skew_join
+from assaykit.operators.joins import salted_join
 from assaykit.storage.scratch import materialize
 
 # Near misses get fixed more often than wide ones, and some controls are hard wherever they fail.
@@ -32,28 +32,35 @@ def remediation_cases(assessments: DataFrame, recommendations: DataFrame) -> Dat
     """
     score, threshold = F.col("score_percentage"), F.col("threshold_percentage")
     is_scored = is_percentage(score) & is_percentage(threshold)
-    widest_gap = F.max(F.when(is_scored, gap_to_threshold(score, threshold)))
-    listed = (
-        recommendations.where(F.col("control_id").isNotNull())
-        .groupBy("assessment_id", "control_id")
-        .agg(or_default(F.ceil(widest_gap / _BAND_POINTS), _UNSCORED_BAND).alias("gap_band"))
+    listings = recommendations.where(F.col("control_id").isNotNull()).select(
+        F.col("assessment_id").alias("listed_by"),
+        "control_id",
+        F.when(is_scored, gap_to_threshold(score, threshold)).alias("gap"),
     )
-    follow_ups = with_follow_up(assessments).select(
+    # A listing opens a case of its own assessment, and decides one of the assessment before.
+    concerned = with_follow_up(assessments).select(
         "assessment_id",
-        F.col("follow_up.assessment_id").alias("follow_up_id"),
         F.col("follow_up.requested_at").alias("followed_up_at"),
+        F.explode(F.array("assessment_id", "follow_up.assessment_id")).alias("listed_by"),
     )
-    relisted = listed.select(
-        F.col("assessment_id").alias("follow_up_id"), "control_id", F.lit(True).alias("relisted")
-    )
-    cases = skew_join(listed, follow_ups, "assessment_id")
-    return skew_join(cases, relisted, ["follow_up_id", "control_id"], "left").select(
-        "assessment_id",
-        "control_id",
-        "gap_band",
-        base_control(F.col("control_id")).alias("base_control"),
-        "followed_up_at",
-        F.when(F.col("follow_up_id").isNotNull(), F.col("relisted").isNull()).alias("resolved"),
+    is_own = F.col("listed_by") == F.col("assessment_id")
+    return (
+        salted_join(listings, concerned, "listed_by")
+        .groupBy("assessment_id", "control_id", "followed_up_at")
+        .agg(
+            F.bool_or(is_own).alias("listed"),
+            F.bool_and(is_own).alias("not_again"),
+            F.max(F.when(is_own, F.col("gap"))).alias("gap"),
+        )
+        .where("listed")
+        .select(
+            "assessment_id",
+            "control_id",
+            or_default(F.ceil(F.col("gap") / _BAND_POINTS), _UNSCORED_BAND).alias("gap_band"),
+            base_control(F.col("control_id")).alias("base_control"),
+            "followed_up_at",
+            F.when(F.col("followed_up_at").isNotNull(), F.col("not_again")).alias("resolved"),
+        )
     )
 
 

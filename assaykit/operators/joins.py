@@ -1,12 +1,13 @@
-"""A join for facts in which one key may have very many rows."""
+"""Joins for facts in which one key may have very many rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from assaykit.operators.hot_keys import key_hash
+from assaykit.operators.hot_keys import HotKeys, key_hash
 
 _ROUTE = "_route"
 
@@ -21,9 +22,40 @@ def skew_join(
     next to an aggregate or a window on the same key. Joining on the sign of the key's hash as well
     gives the join a partitioning that no neighbouring step can share.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = [on] if isinstance(on, str) else on
     route = key_hash(facts, keys) > 0
-    joined = facts.withColumn(_ROUTE, route).join(
-        other.withColumn(_ROUTE, route), [*keys, _ROUTE], how
-    )
-    return joined.drop(_ROUTE)
+    return _routed(facts, route, other, route, keys, how)
+
+
+def salted_join(
+    facts: DataFrame, other: DataFrame, on: str, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join that salts its hot keys, unless ``other`` is small enough to broadcast.
+
+    Adaptive execution goes by bytes, so it overlooks a mass of similar rows that compresses well.
+    This join counts the rows instead. If ``facts`` are costly to compute, give the ``source`` that
+    they come from to count in.
+    """
+    counted = facts if source is None else source
+    hot = None if _fits_a_broadcast(other) else HotKeys.find(counted, [on])
+    if hot is None:
+        return skew_join(facts, other, on, how)
+    # Neither a row's content nor its partition changes when a task is retried.
+    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(hot.tasks))
+    salts = F.sequence(F.lit(0), F.when(hot.matches, hot.tasks - 1).otherwise(0))
+    route = F.when(hot.matches, salt).otherwise(0)
+    return _routed(facts, route, other, F.explode(salts), [on], how)
+
+
+def _routed(
+    facts: DataFrame, route: Column, other: DataFrame, routes: Column, keys: Sequence[str], how: str
+) -> DataFrame:
+    left, right = facts.withColumn(_ROUTE, route), other.withColumn(_ROUTE, routes)
+    return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)
+
+
+def _fits_a_broadcast(df: DataFrame) -> bool:
+    """The test by which Spark plans a broadcast of its own accord."""
+    query = df._jdf.queryExecution()
+    limit = query.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(query.optimizedPlan().stats().sizeInBytes())) <= limit

@@ -11,7 +11,7 @@ from assaykit.functions.text import or_default
 from assaykit.operators.graph import connected_components
 from assaykit.operators.joins import skew_join
 from assaykit.operators.ordered import with_position
-from assaykit.storage.scratch import materialize
+from assaykit.storage.scratch import materialize, stash
 
 
 def similarity_groups(
@@ -29,11 +29,10 @@ def similarity_groups(
     """
     memberships = materialize(memberships)
     items = materialize(_fingerprints(memberships).where(F.col("size") >= min_shared))
-    sets = materialize(
-        items.groupBy("fingerprint", "size").agg(
-            F.min("item").alias("node"), F.count("*").alias("twins")
-        )
+    sets = items.groupBy("fingerprint", "size").agg(
+        F.min("item").alias("node"), F.count("*").alias("twins")
     )
+    sets = stash(sets, "distinct_sets")
     by_node = memberships.withColumnRenamed("item", "node")
     tokens = skew_join(by_node, sets.select("node", "size"), "node")
     pairs = materialize(similar_pairs(tokens, min_jaccard, min_shared))

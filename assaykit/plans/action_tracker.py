@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 
 from assaykit.assessment.history import TIMELINE, in_workspaces, with_follow_up
 from assaykit.functions.triage import SEVERITIES, priority_rank
-from assaykit.operators.joins import skew_join
+from assaykit.operators.joins import salted_join, skew_join
 from assaykit.storage.merged_table import MergedTable
-from assaykit.storage.scratch import materialize
+from assaykit.storage.scratch import stash
 
 _KEY = ["workspace_id", "control_id"]
 _VISIT = "struct<requested_at: timestamp_ntz, assessment_id: bigint>"
@@ -28,7 +28,7 @@ def merge_actions(
     """
 
     def combine(stored: DataFrame) -> DataFrame:
-        unseen = materialize(_unseen(assessments, stored))
+        unseen = stash(_unseen(assessments, stored), "unseen_assessments")
         rows = _closed_by(unseen, stored).unionByName(_listings(unseen, actions))
         latest = F.max(F.struct("last", "severity", "closed_at")).alias("latest")
         merged = rows.groupBy(*_KEY).agg(
@@ -67,7 +67,7 @@ def _unseen(assessments: DataFrame, stored: DataFrame) -> DataFrame:
 def _closed_by(assessments: DataFrame, stored: DataFrame) -> DataFrame:
     """Close open rows at the workspace's next assessment. A newer listing overrides that."""
     nexts = assessments.groupBy("workspace_id").agg(F.min("requested_at").alias("next_at"))
-    closed = skew_join(stored, nexts, "workspace_id", "left")
+    closed = salted_join(stored, nexts, "workspace_id", "left")
     return closed.withColumn("closed_at", F.coalesce("closed_at", "next_at")).drop("next_at")
 
 
@@ -79,7 +79,7 @@ def _listings(assessments: DataFrame, actions: DataFrame) -> DataFrame:
         .groupBy("assessment_id", "control_id")
         .agg(worst.alias("severity"))
     )
-    return skew_join(listed, with_follow_up(assessments), "assessment_id").select(
+    return salted_join(listed, with_follow_up(assessments), "assessment_id", source=actions).select(
         *_KEY,
         F.struct(*TIMELINE).alias("first"),
         F.struct(*TIMELINE).alias("last"),

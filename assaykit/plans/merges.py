@@ -12,7 +12,7 @@ from assaykit.assessment.conform import enrich_controls
 from assaykit.assessment.quality import CONTROL_KEY
 from assaykit.assessment.snapshot import only_assessments
 from assaykit.assessment.stamp import snapshot_id, snapshot_stamp
-from assaykit.operators.joins import skew_join
+from assaykit.operators.joins import salted_join
 from assaykit.responses.pages import RECORD, page_items, record_fields
 from assaykit.storage.merged_table import MergedTable, UpsertRule
 from assaykit.storage.scratch import materialize, stash
@@ -78,7 +78,7 @@ def refresh_controls_snapshot(
             return fresh
         # Stored, these ids have a known size; if they are few, neither join shuffles the controls.
         changed = stash(arrivals.select("assessment_id").distinct(), "changed_assessments")
-        kept = skew_join(stored, changed, "assessment_id", "left_anti")
+        kept = salted_join(stored, changed, "assessment_id", "left_anti")
         return kept.unionByName(only_assessments(fresh, changed))
 
     touched = controls if is_first else arrivals

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaykit.assessment import ranking
-from assaykit.assessment.inputs import read_pillars
+from assaykit.assessment.inputs import read_actions, read_pillars
 from assaykit.assessment.installation import Installation, mount_scores
 from assaykit.assessment.queries import snapshot_action_plan
 from assaykit.assessment.snapshot import build_snapshot
@@ -53,8 +53,8 @@ def action_plan_csv(
     spark: SparkSession, data_dir: str, taken_at: datetime = DEFAULT_SNAPSHOT_TIME
 ) -> DataFrame:
     """Export the plans as CSV, and list the records as a spreadsheet shows them: unpadded."""
-    folder = snapshot.csv_folder(scratch_path(spark, "snapshot_files"), taken_at)
-    write_action_plans(snapshot_action_plan(spark, data_dir, taken_at), folder)
+    plan = ranking.action_plan(read_actions(spark, data_dir))
+    folder = write_action_plans(plan, scratch_path(spark, "snapshot_files"), taken_at)
     records = read_action_plans(spark, folder).select(
         "assessment_id", F.col("position").alias("record_number"), *ranking.PLAN_COLUMNS
     )
@@ -66,9 +66,8 @@ def report_document(
     spark: SparkSession, data_dir: str, taken_at: datetime = DEFAULT_SNAPSHOT_TIME
 ) -> DataFrame:
     """Save every assessment's HTML report, without publishing tables, and list the documents."""
-    inputs = Installation().read_inputs(mount_scores(spark, data_dir))
-    folder = snapshot.reports_folder(scratch_path(spark, "snapshot_files"), taken_at)
-    write_reports(build_snapshot(inputs, taken_at), folder, snapshot.SNAPSHOT_TABLES)
+    built = build_snapshot(Installation().read_inputs(mount_scores(spark, data_dir)), taken_at)
+    folder = write_reports(built, scratch_path(spark, "snapshot_files"), snapshot.SNAPSHOT_TABLES)
     stamp = F.lit(snapshot_id(taken_at)).alias("snapshot_id")
     reports = read_reports(spark, folder)
     return reports.select("assessment_id", stamp, "document", "sections", "html")

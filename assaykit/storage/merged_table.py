@@ -29,6 +29,9 @@ from assaykit.storage.scratch import unique_name
 
 _BUCKET = "_bucket"
 
+# A task writes a file into every bucket that it has rows for. Beyond this many, rows are regrouped.
+_FILES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class UpsertRule:
@@ -107,9 +110,11 @@ class MergedTable:
         numbers = touched.select(commit.bucket()).distinct().collect()
         rewritten = {f"{_BUCKET}={number}" for (number,) in numbers}
         merged = combine(self._scan(commit, rewritten)).select(*schema.names, commit.bucket())
-        # Rebalancing gives each bucket few files, yet spreads a large bucket over many tasks.
+        if len(rewritten) > _FILES_PER_TASK:
+            # Rebalancing gives each bucket few files, yet spreads a large bucket over many tasks.
+            merged = merged.hint("rebalance", _BUCKET)
         write = f"data/{unique_name(f'{version:08d}')}"
-        merged.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.path}/{write}")
+        merged.write.partitionBy(_BUCKET).parquet(f"{self.path}/{write}")
 
         folders = {name: folder for name, folder in commit.folders.items() if name not in rewritten}
         written = rewritten.intersection(files.list_names(self.spark, f"{self.path}/{write}"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaykit.operators.graph import connected_components, reachable
-from assaykit.operators.joins import skew_join
+from assaykit.operators.joins import salted_join, skew_join
 from assaykit.operators.ordered import OrderedGroups, greatest_per_key, top_k, top_n, with_position
 from assaykit.operators.similarity import similarity_groups
 from assaykit.session import temporary_settings
@@ -115,6 +115,18 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
     assert max(hot_rows.values()) < 10_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, large_scale, how):
+    key = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id END"
+    facts = spark.range(3000).selectExpr(f"{key} AS key", "id")
+    other = spark.range(1000).selectExpr("int(id) AS key", "-id AS value")
+    joined = salted_join(facts, other, "key", how)
+    placed = joined.select(F.spark_partition_id(), "key").collect()
+
+    assert tuples(joined) == tuples(facts.join(other, "key", how))
+    assert max(Counter(placed).values()) < 600
+
+
 def test_components_of_a_chain_a_hub_and_random_edges(spark):
     random = Random(2)
     chain = list(pairwise(random.sample(range(1000, 1040), 40)))

@@ -160,9 +160,8 @@ def test_the_appendix_names_tables_only_for_assessments_in_them(published, repor
 
 def test_long_lists_go_on_in_sheets_without_losing_an_entry(spark, awkward_dir, reports, tmp_path):
     inputs = Installation().read_inputs(mount_scores(spark, awkward_dir))
-    folder = str(tmp_path / "reports")
-    write_reports(build_snapshot(inputs, DEFAULT_SNAPSHOT_TIME), folder, [], entries_per_sheet=50)
-    pages = pages_in(folder)
+    built = build_snapshot(inputs, DEFAULT_SNAPSHOT_TIME)
+    pages = pages_in(write_reports(built, str(tmp_path), [], entries_per_sheet=50))
 
     top = section(pages["assessment_1.html"], "top-recommendations")
     sheets = [pages[f"assessment_1_recommendations_{number}.html"] for number in (2, 3)]
@@ -193,7 +192,7 @@ def test_exported_plans_read_back_exactly(spark, published, awkward_dir):
 
 def test_a_plan_too_long_for_a_spreadsheet_goes_on_in_further_files(spark, awkward_dir, tmp_path):
     plan = snapshot_action_plan(spark, awkward_dir).where("assessment_id = 1 AND position <= 201")
-    write_action_plans(plan, str(tmp_path / "plans"), rows_per_file=100)
+    write_action_plans(plan, str(tmp_path), DEFAULT_SNAPSHOT_TIME, rows_per_file=100)
     positions = {
         path.name: [int(record["position"]) for record in records_in(path)]
         for path in tmp_path.rglob("*.csv")
@@ -238,7 +237,10 @@ def test_a_stopped_run_keeps_the_old_metadata_until_it_is_restarted(
     assert earlier_files < set(tmp_path.rglob("*"))
 
 
-def test_an_older_installation_with_one_assessment_and_its_own_names(spark, awkward_dir):
+@pytest.fixture(scope="module")
+def older_schema(spark, awkward_dir):
+    """One assessment, under other names, with a short summary and no recommendations."""
+
     def own(name, condition="true"):
         rows = read_table(spark, awkward_dir, name).where("assessment_id = 1").where(condition)
         return rows.drop("assessment_id", "scored_at").withColumnRenamed("control_id", "check_id")
@@ -249,18 +251,31 @@ def test_an_older_installation_with_one_assessment_and_its_own_names(spark, awkw
     source.replace("pillar_totals_c", own("pillar_totals", "pillar_code = 'c'").drop("pillar_code"))
     for name in conform.CONTROL_TABLES.values():
         source.replace(name, own(name))
-    layout = Installation(
-        tables={"run_log": "reloads"},
-        columns={"control_id": "check_id"},
-        single_assessment={"customer_name": "A "},
-    )
-    built = build_snapshot(layout.read_inputs(source), DEFAULT_SNAPSHOT_TIME)
+    return source
+
+
+def older_layout(**settings):
+    return Installation({"run_log": "reloads"}, {"control_id": "check_id"}, settings)
+
+
+def test_a_single_assessment_can_be_reported_read_only(older_schema, tmp_path):
+    layout = older_layout(write_snapshot_tables="false")
+    result = snapshot.run_snapshot(older_schema, str(tmp_path), installation=layout)
+    (page,) = pages_in(result.reports_folder).values()
+
+    assert not any(map(older_schema.has, snapshot.SNAPSHOT_TABLES))
+    assert "<code>pillar_totals_c</code>" in page and "left out of the snapshot tables" in page
+
+
+def test_an_older_installation_falls_back_to_totals_and_controls(older_schema, awkward_dir):
+    inputs = older_layout(customer_name="A ").read_inputs(older_schema)
+    built = build_snapshot(inputs, DEFAULT_SNAPSHOT_TIME)
 
     derived = f"FROM ({assessment_sql.DERIVED_RECOMMENDATIONS}) WHERE assessment_id = 1"
     assert_matches_sql(built.actions.drop("top_n", "write_tables"), derived, awkward_dir)
     assert set(tuples(built.pillars, "pillar")) == {("Cost Optimization",)}
     assert tuples(built.metadata, "customer_name", "source_schema", "top_n") == [
-        ("A", source.schema, 15)
+        ("A", older_schema.schema, 15)
     ]
 
 

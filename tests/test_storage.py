@@ -54,10 +54,10 @@ def test_storing_never_replaces_a_folder(spark, tmp_path):
 
 
 def test_documents_span_batches_and_a_rerun_leaves_no_stale_ones(spark, tmp_path):
-    folder = tmp_path / "odd name #1 100%"
+    output_dir = tmp_path / "odd name #1 100%"
     lines = spark.range(30).selectExpr("'a/' || id % 3 || '.txt' document", "-id n", "id line")
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
-        documents.write_documents(lines, ["n"], str(folder), header="top\n")
+        folder = Path(documents.write_documents(lines, ["n"], str(output_dir), "notes", "top\n"))
     expected = {
         f"{first}.txt": "top\n" + "".join(f"{line}\n" for line in range(first, 30, 3)[::-1])
         for first in range(3)
@@ -69,8 +69,11 @@ def test_documents_span_batches_and_a_rerun_leaves_no_stale_ones(spark, tmp_path
         f"a/{name}": len(text) for name, text in expected.items()
     }
 
-    documents.write_documents(lines.where("line = 4"), ["n"], str(folder))
-    assert texts_in(folder) == {"1.txt": "4\n"}
+    (output_dir / "kept.txt").write_text("kept")
+    documents.write_documents(lines.where("line = 4"), ["n"], str(output_dir), "notes")
+    assert texts_in(output_dir) == {"1.txt": "4\n", "kept.txt": "kept"}
+    with pytest.raises(ValueError, match="plain folder name"):
+        documents.write_documents(lines, ["n"], str(output_dir), "..")
 
 
 def test_a_task_that_dies_halfway_through_a_document_leaves_it_whole(spark, tmp_path, monkeypatch):
@@ -85,7 +88,7 @@ def test_a_task_that_dies_halfway_through_a_document_leaves_it_whole(spark, tmp_
     monkeypatch.setattr(documents, "_runs", dying_runs)
     lines = spark.range(10).selectExpr("'one.txt' document", "id", "id line")
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
-        documents.write_documents(lines, ["id"], str(tmp_path / "out"))
+        documents.write_documents(lines, ["id"], str(tmp_path), "notes")
 
     assert list(tmp_path.rglob("*.draft"))
     assert texts_in(tmp_path) == {"one.txt": "".join(f"{line}\n" for line in range(10))}

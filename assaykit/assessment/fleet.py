@@ -27,7 +27,11 @@ WORKLOAD_COLUMNS = {
 
 
 def failing_controls(controls: DataFrame) -> DataFrame:
-    """Rank each pillar's base controls by the number of assessments in which they fail."""
+    """Rank each pillar's base controls by the number of assessments in which they fail.
+
+    An assessment counts once, however many resources it scores, so a large estate does not outvote
+    the others. ``mean_gap`` does average over all failing rows that have finite numbers.
+    """
     score, threshold = F.col("score_percentage"), F.col("threshold_percentage")
     fails = triage.says_not_met(F.col("threshold_met"))
     measurable = fails & is_finite(score) & is_finite(threshold)
@@ -49,7 +53,11 @@ def failing_controls(controls: DataFrame) -> DataFrame:
 
 
 def completion_rollup(assessments: DataFrame, pillars: DataFrame) -> DataFrame:
-    """Completion in each workspace's latest assessment, by customer, pillar, both and neither."""
+    """Completion in each workspace's latest assessment, by customer, pillar, both and neither.
+
+    Completion is a ratio of sums at every level. ``rollup_level`` tells a subtotal from a pillar
+    that has no name.
+    """
     total, implemented = sum_or_zero("total_controls"), sum_or_zero("implemented_controls")
     sums = [total.alias("total_controls"), implemented.alias("implemented_controls")]
     tallies = pillars.groupBy("assessment_id", "pillar").agg(*sums)
@@ -85,6 +93,7 @@ def owner_workload(assessments: DataFrame, actions: DataFrame) -> DataFrame:
 def pillar_peer_rank(pillars: DataFrame) -> DataFrame:
     """Rank each assessment's completion among all assessments of the same pillar.
 
+    Ties share a ``peer_rank``, and ``share_below`` is the share of the others that score less.
     There are few pillars and many ties, so ranks are worked out on the histogram of distinct
     values and joined back.
     """

@@ -45,7 +45,11 @@ def usable_completions(pillars: DataFrame) -> DataFrame:
 
 
 def pillar_score_movement(assessments: DataFrame, pillars: DataFrame) -> DataFrame:
-    """Each pillar's completion in an assessment and in its predecessor, and the difference."""
+    """Each pillar's completion in an assessment and in its predecessor, and the difference.
+
+    The predecessor is the workspace's previous assessment, even one without scores. Of several rows
+    for one pillar, the greatest finite percent counts.
+    """
     scores = usable_completions(pillars)
     return _before_and_after(assessments, scores, "pillar", F.col("completion_percent")).select(
         "assessment_id",
@@ -59,7 +63,12 @@ def pillar_score_movement(assessments: DataFrame, pillars: DataFrame) -> DataFra
 
 
 def control_status_changes(assessments: DataFrame, controls: DataFrame) -> DataFrame:
-    """The controls whose state differs between an assessment and its predecessor."""
+    """The controls whose state differs between an assessment and its predecessor.
+
+    A control is not met if any of its rows says so, else met if any says so, else unknown. The
+    ``change_kind`` is ``fixed``, ``regressed``, ``added``, ``dropped``, or ``unclear`` where one of
+    the two states is unknown.
+    """
     identified = controls.where(F.col("control_id").isNotNull())
     compared = _before_and_after(assessments, identified, "control_id", _state_weight())
     states = {weight: state for state, weight in _STATE_WEIGHTS.items()}

@@ -27,7 +27,11 @@ class ValidatedControls:
 
 
 def with_fault_reasons(controls: DataFrame) -> DataFrame:
-    """Add ``reasons``: the comma-separated faults of each control row, empty if it has none."""
+    """Add ``reasons``: the comma-separated faults of each control row, empty if it has none.
+
+    A status conflicts if it contradicts a valid score and threshold. Where a key is repeated, all
+    its rows are faulty, since nothing says which of them is right.
+    """
     repeated_keys = (
         controls.where(F.col("control_id").isNotNull())
         .groupBy(*CONTROL_KEY)
@@ -87,7 +91,12 @@ def input_coverage(assessments: DataFrame, tables: Mapping[str, DataFrame]) -> D
 
 
 def reconcile_pillars(pillars: DataFrame, controls: DataFrame) -> DataFrame:
-    """Compare each pillar's tallies with a count of its distinct controls."""
+    """Compare each pillar's tallies with a count of its distinct controls.
+
+    The scorecard trusts the tallies, so it is wrong wherever the ``verdict`` is ``differs``. A
+    control counts as met if any of its rows says so. ``no_summary`` and ``no_controls`` mark
+    pillars that only one side knows.
+    """
     keys = ["assessment_id", "pillar"]
     has_id = F.col("control_id").isNotNull()
     counted = (
@@ -122,7 +131,12 @@ def reconcile_pillars(pillars: DataFrame, controls: DataFrame) -> DataFrame:
 
 
 def reconcile_recommendations(controls: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """Find failing controls without advice, and advice without a failing control."""
+    """Find failing controls without advice, and advice without a failing control.
+
+    The ``issue`` is ``no_recommendation`` for the former. For the latter it is ``not_failing``, or
+    ``unknown_control`` if the control was never scored. Pillars are ignored, because the
+    recommendations spell them freely.
+    """
     keys = ["assessment_id", "control_id"]
     scored = controls.select(*keys, says_not_met(F.col("threshold_met")).alias("fails"))
     advised = recommendations.select(*keys, F.lit(1).alias("advised"))

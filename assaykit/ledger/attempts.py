@@ -39,7 +39,11 @@ def distinct_attempts(history: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def conform_ledger(history: DataFrame) -> DataFrame:
-    """Every attempt once, in columns that mean the same for both run modes."""
+    """Every attempt once, in columns that mean the same for both run modes.
+
+    Times are in seconds. A ``row_count`` is kept only for a success, and ``count_is_full`` tells
+    whether it is the whole result or was capped. Errors are split into class and text.
+    """
     return distinct_attempts(
         history,
         "batch_run_id",

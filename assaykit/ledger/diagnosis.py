@@ -25,7 +25,11 @@ from assaykit.storage.scratch import materialize
 
 
 def problem_queries(history: DataFrame) -> DataFrame:
-    """Rank each connection's query shapes by their failures, with the latest error of each."""
+    """Rank each connection's query shapes by their failures, with the latest error of each.
+
+    Texts that differ only in literals, case or spacing have one shape. Shapes that never failed are
+    left out.
+    """
     attempts = distinct_attempts(
         _with_text(history),
         "connection_name",
@@ -105,7 +109,11 @@ def mode_disagreements(history: DataFrame) -> DataFrame:
 
 
 def failure_recovery(history: DataFrame) -> DataFrame:
-    """For each failure, the next success of the same query and the failures until then."""
+    """For each failure, the next success of the same query and the failures until then.
+
+    The same query is the same text on the same connection, in either run mode. A failure that was
+    never followed by a success has no ``recovered_attempt_id``.
+    """
     newest_first = [F.desc(name) for name in CHRONOLOGY]
     success = F.when(succeeded(), F.struct(*CHRONOLOGY, "position"))
     failures = (
@@ -146,6 +154,9 @@ def row_count_drops(history: DataFrame) -> DataFrame:
 def rest_crosscheck(history: DataFrame, responses: DataFrame, minutes: int = 30) -> DataFrame:
     """Count the REST calls and errors on a failure's connection within ``minutes`` of it.
 
+    The ``verdict`` is ``remote_down`` if most of those calls failed too, ``untested`` if there were
+    none, and otherwise ``remote_up``, which puts the fault with the query or its access path.
+
     Failures and calls are never paired. They share one timeline per connection with running
     counts of the calls, and a failure takes the difference between the two ends of its window.
     """

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from assaykit.assessment import ranking
 from assaykit.assessment.inputs import read_actions, read_pillars
 from assaykit.assessment.installation import Installation, mount_scores
-from assaykit.assessment.queries import snapshot_action_plan
 from assaykit.assessment.snapshot import build_snapshot
 from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_id, snapshot_stamp
 from assaykit.functions.text import strip_to_null
@@ -42,10 +41,16 @@ def snapshot_pillar_scores(
     return tables.read(snapshot.PILLARS_TABLE)
 
 
-def dashboard_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dashboard's plan table, and read it as one queue across all assessments."""
+def dashboard_action_plan(
+    spark: SparkSession, data_dir: str, taken_at: datetime = DEFAULT_SNAPSHOT_TIME
+) -> DataFrame:
+    """Store the actions of all plans, and read them as one queue across all assessments.
+
+    The queue has its own order, so the actions are stored without their place in their own plan.
+    """
     tables = scratch_namespace(spark, "dashboard")
-    tables.replace(snapshot.PLAN_TABLE, snapshot_action_plan(spark, data_dir))
+    actions = read_actions(spark, data_dir).select("assessment_id", *ranking.PLAN_COLUMNS)
+    tables.replace(snapshot.PLAN_TABLE, snapshot_stamp(actions, taken_at))
     return ranking.work_queue(tables.read(snapshot.PLAN_TABLE))
 
 

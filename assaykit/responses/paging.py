@@ -33,7 +33,11 @@ class Extracts:
 
 
 def assemble_extracts(responses: DataFrame) -> Extracts:
-    """Walk every extract's pages. Of a page that was fetched again, the latest copy is used."""
+    """Walk every extract's pages. Of a page that was fetched again, the latest copy is used.
+
+    A walk ends ``complete`` at a page that promises no more, ``stalled`` at an empty one that does,
+    and with ``missing_page`` where no page was recorded. ``resume_offset`` is where to go on.
+    """
     fetched = response_summary(responses, *_PAGE, "received_at").drop("total_results")
     pages = greatest_per_key(fetched, _PAGE, ["received_at", "request_id"]).drop("received_at")
     read = _pages_read(_with_stretches(materialize(pages)))

@@ -37,7 +37,11 @@ def item_schema(responses: DataFrame) -> DataFrame:
 
 
 def amount_totals(responses: DataFrame) -> DataFrame:
-    """Sum amounts and quantities per source and currency. Unusable values count as 0."""
+    """Sum amounts and quantities per source and currency. Unusable values count as 0.
+
+    A record that was fetched again counts again. ``amounts_defaulted`` tells how many items had no
+    usable amount, and so how far a total can be trusted.
+    """
     priced = js.object_with("currency", "amount", "quantity")
     values = page_items(responses, *SOURCE, item_type=priced).select(
         *SOURCE,

@@ -21,6 +21,7 @@ LARGE_SCALE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/New_York",
 }
+FOLDER_SETTINGS = {"sample": {}, "awkward": LARGE_SCALE_SETTINGS, "empty": {}}
 
 
 @pytest.fixture(scope="session")
@@ -85,9 +86,8 @@ def _sql_literal(value: object) -> str:
     return str(value) if isinstance(value, int) else f"'{value}'"
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each data folder in turn. The awkward one comes with the large-scale settings."""
-    if request.param == "awkward":
-        request.getfixturevalue("large_scale")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=FOLDER_SETTINGS)
+def data_dir(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[str]:
+    """Each data folder in turn, with its settings in force."""
+    with temporary_settings(spark, FOLDER_SETTINGS[request.param]):
+        yield request.getfixturevalue(f"{request.param}_dir")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -43,12 +44,13 @@ def table(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
 
 
 def add_file(data_dir: Path, name: str, rows: Sequence[Mapping]) -> None:
-    """Add one Parquet file to an input table of a data folder."""
+    """Add one Parquet file to an input table of a data folder. It appears whole."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(ALL_SCHEMAS[name]))
     number = len(list(folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{number}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"part-{number}.parquet")
 
 
 def tuples(df: DataFrame, *columns: str) -> list[tuple]:
@@ -92,6 +94,18 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(_arrow_tuples(df.toArrow()), _arrow_tuples(expected))
 
 
+def compare_all(
+    spark: SparkSession, statements: Mapping[Callable, str], data_dir: str
+) -> dict[Callable, Future]:
+    """Run ``assert_matches_sql`` for many queries side by side, as each leaves most cores idle."""
+
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(spark, data_dir), statements[query], data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in statements}
+
+
 def _arrow_tuples(rows: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in rows.columns]))
 

@@ -1,10 +1,11 @@
 """The commands, run as a user types them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from assaykit.cli import main, remote
+from assaykit.cli import analytics, main, remote
 from assaykit.storage.merged_table import MergedTable
 from tests.support.awkward_data import ASSESSMENTS, INVOICES
 from tests.support.rows import tuples
@@ -20,6 +21,11 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert listing["top_recommendations"].startswith("What to fix first")
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in analytics.QUERIES if f"`{name}`" not in readme] == []
+
+
 def test_a_query_is_shown_or_saved(spark, awkward_dir, tmp_path, capsys):
     run("query", "latest_run", "--data-dir", awkward_dir, "--rows", 2)
     assert "only showing top 2 rows" in capsys.readouterr().out

@@ -67,6 +67,19 @@ def test_a_final_row_replaces_a_running_one_but_an_older_run_does_not(spark, del
     assert tuples(state_table(spark, output_dir).read(), "run_id", "status") == [(10, "failed")]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
+    add_file(tmp_path, "run_log", [])
+    job = assessments.start_latest_run(spark, str(tmp_path), output_dir, every="100 milliseconds")
+    try:
+        job.processAllAvailable()
+        add_file(tmp_path, "run_log", [{"assessment_id": 1, "run_id": 3}])
+        job.processAllAvailable()
+        assert job.isActive
+    finally:
+        job.stop()
+    assert tuples(state_table(spark, output_dir).read(), "run_id") == [(3,)]
+
+
 def test_redelivered_responses_land_once(spark, deliver, output_dir):
     page = {"request_id": 1, "status_code": 200, "body": json.dumps({"items": [{"id": "7"}, 8]})}
     cut_off = {"request_id": 2, "status_code": 200, "body": '{"items": ['}

@@ -8,7 +8,7 @@ import sys
 from collections.abc import Sequence
 
 import assaykit
-from assaykit.cli import analytics, publishing, remote
+from assaykit.cli import analytics, loading, publishing, remote
 from assaykit.sources.catalog import MissingTablesError
 
 
@@ -16,7 +16,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose result has ``run``, the function that carries the command out."""
     parser = argparse.ArgumentParser(prog="assaykit", description=assaykit.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for area in (publishing, remote, analytics):
+    for area in (publishing, loading, remote, analytics):
         area.add_commands(commands)
     return parser
 

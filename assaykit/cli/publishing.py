@@ -1,30 +1,24 @@
-"""Commands that publish a snapshot or keep a stored table current."""
+"""Commands that check the scoring tool's tables and publish a snapshot of them."""
 
 from __future__ import annotations
 
 import argparse
 from datetime import datetime
 
-from assaykit.assessment.inputs import read_actions, read_controls
-from assaykit.assessment.installation import Installation, mount_scores
+from assaykit.assessment.conform import DEFAULT_SCHEMA
+from assaykit.assessment.inputs import read_controls
+from assaykit.assessment.installation import (
+    OPTIONAL_TABLES,
+    REQUIRED_TABLES,
+    Installation,
+    mount_scores,
+)
+from assaykit.assessment.quality import validate_controls
 from assaykit.cli.options import Commands, add_command, add_pairs
-from assaykit.plans.action_tracker import merge_actions
-from assaykit.plans.merges import merge_current_controls, merge_rest_records
-from assaykit.plans.snapshot import run_snapshot
+from assaykit.plans.snapshot import SNAPSHOT_TABLES, run_snapshot, table_states
 from assaykit.session import build_session
-from assaykit.sources.catalog import SESSION_CATALOG, Namespace
-from assaykit.sources.tables import read_table
+from assaykit.sources.catalog import SESSION_CATALOG, InputAudit, Namespace
 from assaykit.storage.files import absolute_path
-from assaykit.storage.merged_table import MergedTable
-from assaykit.streaming import assessments, incidents, responses
-
-STREAMS = {
-    "control-triage": assessments.start_control_triage,
-    "latest-run": assessments.start_latest_run,
-    "rest-ingest": responses.start_rest_ingest,
-    "rest-error-rates": responses.start_error_rates,
-    "failure-incidents": incidents.start_failure_incidents,
-}
 
 
 def snapshot(args: argparse.Namespace) -> None:
@@ -44,31 +38,27 @@ def snapshot(args: argparse.Namespace) -> None:
     print(f"Plans:    {published.csv_folder}")
 
 
-def merge(args: argparse.Namespace) -> None:
-    """Merge the tables of a data folder into a stored table, once per load id."""
-    spark, load = build_session(), args.data_dir
-    table = MergedTable(spark, args.table_dir)
-    if args.job == "current-controls":
-        merge_current_controls(table, args.load_id, read_controls(spark, load))
-    elif args.job == "rest-records":
-        merge_rest_records(table, args.load_id, read_table(spark, load, "rest_responses"))
-    else:
-        listed = read_table(spark, load, "assessments")
-        merge_actions(table, args.load_id, listed, read_actions(spark, load))
+def check(args: argparse.Namespace) -> None:
+    """Tell whether a schema is ready for a snapshot, and whether its last one is complete."""
+    schema = Namespace(build_session(), args.catalog, args.schema)
+    audit = InputAudit.of(schema, REQUIRED_TABLES, OPTIONAL_TABLES)
+    audit.report().select("table_name", "required", "table_exists", "row_count").show()
+    if all(map(schema.has, SNAPSHOT_TABLES)):
+        table_states(schema).drop("columns").show(truncate=False)
+    audit.enforce()
 
 
-def stream(args: argparse.Namespace) -> None:
-    """Follow the files that arrive in a data folder, resuming where the last run stopped."""
-    start = STREAMS[args.job]
-    start(build_session(), args.data_dir, args.output_dir, args.every).awaitTermination()
+def validate(args: argparse.Namespace) -> None:
+    """Sort the control rows of a data folder into a clean table and a quarantine."""
+    validated = validate_controls(read_controls(build_session(), args.data_dir), args.output_dir)
+    validated.quarantine.groupBy("reasons").count().orderBy("reasons").show(100, truncate=False)
 
 
 def add_commands(commands: Commands) -> None:
-    """Declare ``snapshot``, ``merge`` and ``stream``."""
+    """Declare ``snapshot``, ``check`` and ``validate``."""
     parser = add_command(commands, snapshot)
     parser.add_argument("--output-dir", required=True, help="where reports and CSV files go")
-    parser.add_argument("--catalog", default=SESSION_CATALOG)
-    parser.add_argument("--schema", default="score_cache", help="holds the scoring tool's tables")
+    _add_schema(parser)
     parser.add_argument("--data-dir", help="read the scores from this folder, not from the schema")
     parser.add_argument("--target-schema", help="where the tables go; beside the inputs by default")
     parser.add_argument(
@@ -83,14 +73,13 @@ def add_commands(commands: Commands) -> None:
     )
     add_pairs(parser, "--setting", "NAME=VALUE", "a setting of that single assessment")
 
-    parser = add_command(commands, merge)
-    parser.add_argument("job", choices=["current-controls", "rest-records", "action-tracker"])
-    parser.add_argument("--data-dir", required=True, help="folder that holds this load's tables")
-    parser.add_argument("--table-dir", required=True, help="folder of the stored table")
-    parser.add_argument("--load-id", required=True)
-
-    parser = add_command(commands, stream)
-    parser.add_argument("job", choices=STREAMS)
-    parser.add_argument("--data-dir", required=True, help="has a folder of files per table")
-    parser.add_argument("--output-dir", required=True, help="keeps the table and the checkpoint")
-    parser.add_argument("--every", help='like "5 minutes"; without it, end when caught up')
+    _add_schema(add_command(commands, check))
+
+    parser = add_command(commands, validate)
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--output-dir", required=True, help="new folder for the two tables")
+
+
+def _add_schema(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--catalog", default=SESSION_CATALOG)
+    parser.add_argument("--schema", default=DEFAULT_SCHEMA, help="holds the scoring tool's tables")

@@ -12,11 +12,13 @@ from assaykit.ledger.attempts import CONNECTOR_MODE, JDBC_MODE
 from assaykit.ledger.batches import DEFAULT_SAMPLE_ROWS, DEFAULT_TIMEOUT_SECONDS
 from assaykit.plans.batch_audit import BatchAudit, audit_connector_batches, audit_jdbc_batches
 from assaykit.plans.rest_query import run_rest_queries
+from assaykit.responses.paging import assemble_extracts
 from assaykit.session import build_session
+from assaykit.sources.connector import connector_query_scan
 from assaykit.sources.jdbc import Slicing, jdbc_query_scan
 from assaykit.sources.oauth import TokenCredentials, signing_transport
 from assaykit.sources.rest import DEFAULT_TIMEOUT, http_transport
-from assaykit.sources.tables import SCHEMAS, small_table
+from assaykit.sources.tables import SCHEMAS, read_table, small_table
 
 
 def audit_jdbc(args: argparse.Namespace) -> None:
@@ -60,16 +62,28 @@ def extract_jdbc(args: argparse.Namespace) -> None:
     rows.write.parquet(args.output_dir)
 
 
+def extract_connector(args: argparse.Namespace) -> None:
+    """Save the whole result of a query as Parquet, read through a Spark connector."""
+    spark = build_session()
+    rows = connector_query_scan(spark, args.format, args.options, args.query, args.query_key)
+    rows.write.parquet(args.output_dir)
+
+
+def extract_pages(args: argparse.Namespace) -> None:
+    """Assemble recorded REST pages into each extract's items, and save where each one stands."""
+    extracts = assemble_extracts(read_table(build_session(), args.data_dir, "rest_responses"))
+    extracts.items.write.parquet(f"{args.output_dir}/items")
+    extracts.states.write.parquet(f"{args.output_dir}/states")
+
+
 def add_commands(commands: Commands) -> None:
-    """Declare the three audits and ``extract-jdbc``."""
+    """Declare the three audits and the three extracts."""
     parser = add_command(commands, audit_jdbc)
     _add_database(parser)
     _add_audit(parser, "query batches", DEFAULT_TIMEOUT_SECONDS)
 
     parser = add_command(commands, audit_connector)
-    parser.add_argument("--format", required=True, help="the connector's data source name")
-    parser.add_argument("--query-key", default="query", help="the option that takes the query")
-    parser.add_argument("--options", type=json_object, help="JSON file of connector options")
+    _add_connector(parser)
     _add_audit(parser, "query batches", DEFAULT_TIMEOUT_SECONDS)
 
     parser = add_command(commands, audit_rest)
@@ -87,6 +101,21 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--spread-by", help="a second such column, to cut oversized slices by")
     parser.add_argument("--output-dir", required=True, help="new folder for the rows")
 
+    parser = add_command(commands, extract_connector)
+    _add_connector(parser)
+    parser.add_argument("--query", required=True)
+    parser.add_argument("--output-dir", required=True, help="new folder for the rows")
+
+    parser = add_command(commands, extract_pages)
+    parser.add_argument("--data-dir", required=True, help="holds the table rest_responses")
+    parser.add_argument("--output-dir", required=True, help="new folder for items and states")
+
+
+def _add_connector(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--format", required=True, help="the connector's data source name")
+    parser.add_argument("--query-key", default="query", help="the option that takes the query")
+    parser.add_argument("--options", type=json_object, default={}, help="JSON file of its options")
+
 
 def _add_database(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--url", required=True, help="the database's JDBC URL")

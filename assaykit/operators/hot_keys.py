@@ -14,6 +14,7 @@ from assaykit.session import shuffle_partitions
 # A key with up to this many rows is never hot, whatever its share of the table.
 SMALL_GROUP_SETTING = "spark.assaykit.smallGroupRows"
 DEFAULT_SMALL_GROUP_ROWS = 20_000
+_TASKS_PER_SMALL_GROUP = 4
 
 
 @dataclass(frozen=True)
@@ -30,18 +31,26 @@ class HotKeys:
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         """Count the keys in one pass over their columns; ``None`` if none is hot."""
-        small = int(df.sparkSession.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
-        partitions = shuffle_partitions(df.sparkSession)
-        key = key_hash(df, keys)
-        sizes = df.select(key.alias("key")).rollup("key").count().where(f"count > {small}")
-        largest = dict(sizes.orderBy(F.desc("count")).take(partitions))
+        spark, key = df.sparkSession, key_hash(df, keys)
+        partitions = shuffle_partitions(spark)
+        sizes = df.select(key.alias("key")).rollup("key").count()
+        large = sizes.where(f"count > {_small_group_rows(spark)}")
+        largest = dict(large.orderBy(F.desc("count")).take(partitions))
         total = largest.pop(None, 0)
         hot = {hashed: rows for hashed, rows in largest.items() if rows * partitions > total}
-        if not hot:
-            return None
-        return cls(key.isin(*hot), min(partitions, math.ceil(4 * sum(hot.values()) / small)))
+        return cls(key.isin(*hot), tasks_for(spark, sum(hot.values()))) if hot else None
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Over how many tasks so many rows are worth spreading."""
+    wanted = math.ceil(_TASKS_PER_SMALL_GROUP * rows / _small_group_rows(spark))
+    return min(max(wanted, 2), shuffle_partitions(spark))
 
 
 def key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys, as of the types they have in ``df``, so that it agrees across tables."""
     return F.xxhash64(*[F.col(key).try_cast(df.schema[key].dataType) for key in keys])
+
+
+def _small_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))

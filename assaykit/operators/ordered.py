@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaykit.functions.text import or_default
-from assaykit.operators.hot_keys import HotKeys
+from assaykit.operators.hot_keys import HotKeys, tasks_for
 from assaykit.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -41,7 +41,8 @@ class OrderedGroups:
         the whole table is one group, which is always sliced.
         """
         if not keys:
-            return cls(keys, order, df.limit(0), _slice(df.withColumn(_GROUP, F.lit(0)), order))
+            group, slices = df.withColumn(_GROUP, F.lit(0)), tasks_for(df.sparkSession, df.count())
+            return cls(keys, order, df.limit(0), _slice(group, order, slices))
         hot = HotKeys.find(df, keys)
         if hot is None:
             return cls(keys, order, df)
@@ -167,16 +168,15 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[st
     return best.select(*keys, "_best.*").select(*df.columns)
 
 
-def _slice(df: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
+def _slice(df: DataFrame, order: Order, slices: int) -> DataFrame:
     """Sort rows across partitions and record each row's slice and its place in it.
 
     The input partition breaks ties, so even a mass of equal rows is spread, and a retried task
     routes its rows as before. The cuts come from a sample, so the outcome is materialized.
     """
-    ranges = [slices, *order] if slices else order
     spread = (
         df.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*ranges, "_source")
+        .repartitionByRange(slices, *order, "_source")
         .sortWithinPartitions(*order)
         .drop("_source")
     )

@@ -6,10 +6,13 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from assaykit.sources.catalog import quoted
 from assaykit.sources.connector import option_text
 from assaykit.sources.preview import unique_names
 
@@ -66,9 +69,19 @@ class _Database:
     properties: dict[str, str]
 
     def read(self, table: str, conditions: list[str] | None = None) -> DataFrame:
-        """Scan a table, with one task per condition."""
-        reader = self.spark.read
-        return reader.jdbc(self.url, table, predicates=conditions, properties=self.properties)
+        """Scan a table, with one task per condition.
+
+        Zone-less times are fetched as text, since Spark shifts them by the zone of the JVM.
+        """
+        scan = partial(self.spark.read.jdbc, self.url, table, predicates=conditions)
+        rows = scan(properties=self.properties)
+        times = [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
+        if not times:
+            return rows
+        types = dict(rows.dtypes) | dict.fromkeys(times, "string")
+        schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+        rows = scan(properties={**self.properties, "customSchema": schema})
+        return rows.withColumns({it: F.col(quoted(it)).cast("timestamp_ntz") for it in times})
 
     def ask(self, query: str) -> list[Row]:
         """The result of an aggregate that has at most one row per slice."""
@@ -81,7 +94,7 @@ class _Database:
         """
         table = f"({query}\n) remote_rows"
         try:
-            names = self.read(table).columns
+            names = self.spark.read.jdbc(self.url, table, properties=self.properties).columns
         except Exception as error:
             if not any(condition in str(error) for condition in _NOT_A_TABLE):
                 raise

@@ -28,6 +28,7 @@ from assaykit.storage import files
 from assaykit.storage.scratch import unique_name
 
 _BUCKET = "_bucket"
+_VERSION_DIGITS = 8
 
 # A task writes a file into every bucket that it has rows for. Beyond this many, rows are regrouped.
 _FILES_PER_TASK = 8
@@ -49,6 +50,7 @@ class UpsertRule:
 class _Commit:
     """The table after one load: its layout, and the folder of each bucket that has rows."""
 
+    version: int
     bucket_by: str
     buckets: int
     schema: dict
@@ -72,11 +74,11 @@ class MergedTable:
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
-        return bool(self._commit_names())
+        return self._commit_name() is not None
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load with this id has been committed."""
-        return any(name.split("-", 1)[1] == _file_name(load_id) for name in self._commit_names())
+        return self._commit_name(_file_name(load_id)) is not None
 
     def read(self) -> DataFrame:
         """The table as of its latest commit. Later loads do not change the returned rows."""
@@ -101,29 +103,17 @@ class MergedTable:
         """
         if self.has_load(load_id):
             return
-        version = len(self._commit_names())
         buckets = self.buckets or shuffle_partitions(self.spark)
-        commit = self._latest_commit() or _Commit(bucket_by, buckets, schema.jsonValue(), {})
-        if bucket_by != commit.bucket_by:
-            raise ValueError(f"{self.path} is bucketed by {commit.bucket_by}.")
+        base = self._latest_commit() or _Commit(0, bucket_by, buckets, schema.jsonValue(), {})
+        if bucket_by != base.bucket_by:
+            raise ValueError(f"{self.path} is bucketed by {base.bucket_by}.")
 
-        numbers = touched.select(commit.bucket()).distinct().collect()
+        numbers = touched.select(base.bucket()).distinct().collect()
         rewritten = {f"{_BUCKET}={number}" for (number,) in numbers}
-        merged = combine(self._scan(commit, rewritten)).select(*schema.names, commit.bucket())
-        if len(rewritten) > _FILES_PER_TASK:
-            # Rebalancing gives each bucket few files, yet spreads a large bucket over many tasks.
-            merged = merged.hint("rebalance", _BUCKET)
-        write = f"data/{unique_name(f'{version:08d}')}"
-        merged.write.partitionBy(_BUCKET).parquet(f"{self.path}/{write}")
-
-        folders = {name: folder for name, folder in commit.folders.items() if name not in rewritten}
-        written = rewritten.intersection(files.list_names(self.spark, f"{self.path}/{write}"))
-        folders |= {name: f"{write}/{name}" for name in written}
-        files.create_text(
-            self.spark,
-            f"{self.path}/commits/{version:08d}-{_file_name(load_id)}",
-            json.dumps(asdict(replace(commit, folders=folders))),
-        )
+        merged = combine(self._scan(base, rewritten)).select(*schema.names, base.bucket())
+        kept = {name: folder for name, folder in base.folders.items() if name not in rewritten}
+        folders = kept | self._write(merged, rewritten)
+        self._commit(load_id, replace(base, version=base.version + 1, folders=folders))
 
     def upsert(self, load_id: str, rows: DataFrame, rule: UpsertRule) -> None:
         """Keep for each key the stored or loaded row that wins by the ``rule``.
@@ -148,16 +138,30 @@ class MergedTable:
             if name.startswith(_BUCKET) and f"data/{write}/{name}" not in in_use
         ]
 
-    def _commit_names(self) -> list[str]:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return [name for name in names if name.endswith(".json")]
+    def _write(self, rows: DataFrame, buckets: set[str]) -> dict[str, str]:
+        """Write new copies of some buckets, and return the folder of each that has rows."""
+        if len(buckets) > _FILES_PER_TASK:
+            # Rebalancing gives each bucket few files, yet spreads a large bucket over many tasks.
+            rows = rows.hint("rebalance", _BUCKET)
+        folder = f"data/{unique_name('write')}"
+        rows.write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+        written = buckets.intersection(files.list_names(self.spark, f"{self.path}/{folder}"))
+        return {name: f"{folder}/{name}" for name in written}
+
+    def _commit(self, load_id: str, commit: _Commit) -> None:
+        start = f"{self.path}/commits/{commit.version:0{_VERSION_DIGITS}d}-"
+        if files.last_match(self.spark, f"{start}*.json"):
+            raise RuntimeError(f"Another load has reached {self.path} first. Run {load_id} again.")
+        files.create_text(self.spark, start + _file_name(load_id), json.dumps(asdict(commit)))
+
+    def _commit_name(self, ending: str = "*.json") -> str | None:
+        return files.last_match(self.spark, f"{self.path}/commits/{'?' * _VERSION_DIGITS}-{ending}")
 
     def _latest_commit(self) -> _Commit | None:
-        names = self._commit_names()
-        if not names:
+        name = self._commit_name()
+        if name is None:
             return None
-        text = files.read_text(self.spark, f"{self.path}/commits/{names[-1]}")
-        return _Commit(**json.loads(text))
+        return _Commit(**json.loads(files.read_text(self.spark, f"{self.path}/commits/{name}")))
 
     def _scan(self, commit: _Commit, buckets: Iterable[str]) -> DataFrame:
         folders = [commit.folders[name] for name in buckets if name in commit.folders]

@@ -5,16 +5,26 @@ from pathlib import Path
 
 import pytest
 
+from assaykit.assessment.inputs import read_controls
+from assaykit.assessment.installation import mount_scores
 from assaykit.cli import analytics, main, remote
 from assaykit.storage.merged_table import MergedTable
 from tests.support.awkward_data import ASSESSMENTS, INVOICES
-from tests.support.rows import tuples
+from tests.support.rows import assert_same_rows, tuples
 
 
 def run(*words):
     return main([str(word) for word in words])
 
 
+@pytest.fixture
+def connector(database, tmp_path):
+    """The options that reach the database through Spark's own connector."""
+    options = tmp_path / "options.json"
+    options.write_text(json.dumps({"url": database}))
+    return "--format", "jdbc", "--options", options
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert run("list-queries") == 0
     listing = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
@@ -51,18 +61,41 @@ def test_missing_tables_are_reported_without_a_trace(spark, tmp_path, capsys):
     assert "nowhere lacks required tables: assessments, run_log" in capsys.readouterr().err
 
 
+def test_a_schema_is_checked_table_by_table(spark, awkward_dir, capsys):
+    assert run("check", "--schema", mount_scores(spark, awkward_dir).schema) == 0
+    assert run("check", "--schema", "nowhere") == 1
+    assert capsys.readouterr().out.count("pillar_summary") == 2
+
+
+def test_validation_and_refresh_keep_every_control(spark, awkward_dir, tmp_path):
+    run("validate", "--data-dir", awkward_dir, "--output-dir", tmp_path / "judged")
+    folders = ("--data-dir", awkward_dir, "--arrivals-dir", awkward_dir)
+    run("refresh", *folders, "--table-dir", tmp_path / "table")
+
+    controls = read_controls(spark, awkward_dir)
+    judged = spark.read.parquet(str(tmp_path / "judged"))
+    assert_same_rows(tuples(judged, *controls.columns), tuples(controls))
+    assert judged.where("(verdict = 'clean') <> (reasons = '')").isEmpty()
+    assert MergedTable(spark, str(tmp_path / "table")).read().count() == controls.count()
+
+
+def test_assembled_items_add_up_to_their_extracts(spark, sample_dir, tmp_path):
+    run("extract-pages", "--data-dir", sample_dir, "--output-dir", tmp_path)
+    items, states = (spark.read.parquet(str(tmp_path / name)) for name in ("items", "states"))
+    read = tuples(states.where("items_read > 0"), "extract_id", "items_read")
+    assert tuples(items.groupBy("extract_id").count()) == read
+    assert tuples(items.groupBy("extract_id").max("position")) == read
+
+
 def test_a_folder_is_merged_as_one_load(spark, awkward_dir, tmp_path):
     load = ("--data-dir", awkward_dir, "--load-id", "monday")
     run("merge", "current-controls", *load, "--table-dir", tmp_path)
     assert MergedTable(spark, str(tmp_path)).has_load("monday")
 
 
-def test_typed_queries_are_tried_on_both_access_paths(spark, database, tmp_path):
-    options = tmp_path / "options.json"
-    options.write_text(json.dumps({"url": database}))
+def test_typed_queries_are_tried_on_both_access_paths(spark, database, connector, tmp_path):
     queries = ("--query", "SELECT * FROM invoice", "--query", "SELEKT", "--sample-rows", 3)
     run("audit-jdbc", "--url", database, *queries, "--output-dir", tmp_path / "capped")
-    connector = ("--format", "jdbc", "--options", options)
     run("audit-connector", *connector, *queries, "--output-dir", tmp_path / "full")
 
     capped, full = (spark.read.parquet(str(tmp_path / it / "ledger")) for it in ("capped", "full"))
@@ -70,10 +103,13 @@ def test_typed_queries_are_tried_on_both_access_paths(spark, database, tmp_path)
     assert tuples(full, "status", "row_count") == [("FAILED", None), ("SUCCESS", len(INVOICES))]
 
 
-def test_a_database_result_is_extracted(spark, database, tmp_path):
-    source = ("--url", database, "--query", "SELECT * FROM invoice", "--slice-by", "id")
-    run("extract-jdbc", *source, "--output-dir", tmp_path / "rows")
-    assert tuples(spark.read.parquet(str(tmp_path / "rows"))) == INVOICES
+def test_a_result_is_extracted_on_both_access_paths(spark, database, connector, tmp_path):
+    query = ("--query", "SELECT id, payer, memo FROM invoice")
+    sliced = ("--url", database, "--slice-by", "payer", "--spread-by", "id")
+    run("extract-jdbc", *sliced, *query, "--output-dir", tmp_path / "jdbc")
+    run("extract-connector", *connector, *query, "--output-dir", tmp_path / "connector")
+    for folder in ("jdbc", "connector"):
+        assert tuples(spark.read.parquet(str(tmp_path / folder))) == [it[:3] for it in INVOICES]
 
 
 def test_typed_queries_are_sent_to_an_endpoint(spark, tmp_path, monkeypatch):

@@ -30,7 +30,7 @@ from tests.support.rows import assert_same_rows, frame, sql_tuples, table, tuple
 ENDPOINT = "https://erp.example/query"
 
 # These credentials are made up for the tests.
-CREDENTIALS = TokenCredentials("app", "hush-1", "user", "hush-2", realm="42_SB1")
+CREDENTIALS = TokenCredentials("app", "hush-1", "user", "hush-2", realm="books")
 
 
 def batch(batch_id, queries, **settings):
@@ -95,6 +95,17 @@ def test_slices_deliver_every_row_once_and_unchanged(spark, large_scale, databas
     assert tuples(rows) == INVOICES
 
 
+def test_times_do_not_depend_on_the_zone_of_the_machine(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    try:
+        rows = jdbc_query_scan(spark, database, "SELECT * FROM invoice", slicing=Slicing("due", 3))
+        assert tuples(rows) == INVOICES
+    finally:
+        zones.setDefault(before)
+
+
 def test_a_slice_with_a_hot_value_is_cut_again(spark, database):
     query = "SELECT id, CASE WHEN id < 21 THEN 0 ELSE id END AS payer FROM invoice"
     rows = jdbc_query_scan(spark, database, query, slicing=Slicing("payer", 4, spread_by="id"))
@@ -244,7 +255,7 @@ def test_every_request_is_signed_afresh_and_shows_no_secret():
     fields = {name: unquote(value) for name, value in re.findall(r'(\w+)="(.*?)"', first)}
 
     assert first != second and "hush" not in first + repr(CREDENTIALS)
-    assert fields.pop("realm") == "42_SB1"
+    assert fields.pop("realm") == "books"
     assert fields.pop("oauth_signature") == CREDENTIALS.signature("POST", ENDPOINT, fields)
 
 

@@ -120,6 +120,19 @@ def test_a_failed_load_changes_nothing_and_can_be_restarted(spark, tmp_path):
     assert tuples(table.read()) == tuples(rows)
 
 
+def test_a_load_that_was_overtaken_does_not_undo_the_other(spark, tmp_path):
+    table, slow = MergedTable(spark, str(tmp_path)), load(spark, (1, 1, "slow"))
+
+    def let_another_load_pass(stored):
+        table.upsert("not-slow", load(spark, (2, 1, "fast")), NEWEST)
+        return stored.union(slow)
+
+    with pytest.raises(RuntimeError, match="Another load"):
+        table.merge("slow", slow, "key", slow.schema, let_another_load_pass)
+    table.upsert("slow", slow, NEWEST)
+    assert tuples(table.read(), "value") == [("fast",), ("slow",)]
+
+
 def test_a_table_keeps_its_bucketing(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

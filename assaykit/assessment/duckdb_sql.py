@@ -308,6 +308,33 @@ SELECT *, greatest(0,
     ) AS days_open
 FROM eras WHERE failing_assessments > 0"""
 
+OVERDUE_ACTIONS = f"""WITH {VISITS}, {PLAN},
+listings AS (
+    SELECT workspace_id, control_id, visit, requested_at, next_at, min(urgency) AS urgency,
+           visit - row_number() OVER (PARTITION BY workspace_id, control_id ORDER BY visit) AS spell
+    FROM visits JOIN plan USING (assessment_id) WHERE control_id IS NOT NULL
+    GROUP BY 1, 2, 3, 4, 5),
+still_open AS (
+    SELECT workspace_id, control_id,
+           ['Critical', 'High', 'Medium', 'Low'][arg_max(urgency, visit)] AS severity,
+           count(*) AS times_listed, min(requested_at) AS open_since,
+           min(requested_at + to_days([30, 30, 60, 90][urgency])) AS due_at
+    FROM listings GROUP BY workspace_id, control_id, spell HAVING bool_or(next_at IS NULL))
+SELECT *, {seconds_between("due_at", "TIMESTAMP '2024-02-01'")} // 86400 AS days_overdue
+FROM still_open WHERE due_at < TIMESTAMP '2024-02-01'"""
+
+COMPLETION_FORECAST = f"""WITH {CONTROLS},
+waits AS (
+    SELECT assessment_id,
+           coalesce(min([30, 30, 60, 90][urgency]) FILTER (fails), min(0) FILTER (met)) AS days
+    FROM controls WHERE control_id IS NOT NULL GROUP BY assessment_id, control_id)
+SELECT assessment_id, count(*) AS controls,
+       {completion("(count(*) FILTER (days = 0))", "count(*)")} AS completion_now,
+       {completion("(count(*) FILTER (days <= 30))", "count(*)")} AS completion_in_30_days,
+       {completion("(count(*) FILTER (days <= 60))", "count(*)")} AS completion_in_60_days,
+       {completion("count(days)", "count(*)")} AS completion_in_90_days
+FROM waits GROUP BY assessment_id"""
+
 FAILING_CONTROLS = f"""WITH {CONTROLS},
 totals AS (
     SELECT pillar_code, split_part(control_id, '/', 1) AS base_control,

@@ -11,7 +11,7 @@ from assaykit.assessment.stamp import as_utc
 from assaykit.functions.numbers import is_finite
 from assaykit.functions.text import lookup, or_default
 from assaykit.functions.times import SECONDS_PER_DAY, time_literal, whole_seconds_between
-from assaykit.functions.triage import MET, NOT_MET, UNKNOWN, by_status
+from assaykit.functions.triage import MET, NOT_MET, UNKNOWN, by_status, worst_severity
 from assaykit.operators.joins import salted_join
 from assaykit.operators.ordered import OrderedGroups, greatest_per_key
 
@@ -39,6 +39,22 @@ def with_follow_up(assessments: DataFrame) -> DataFrame:
     return timelines.with_previous("follow_up", F.struct(*TIMELINE)).rows()
 
 
+def with_recency(assessments: DataFrame) -> DataFrame:
+    """Each assessment of a workspace with its ``recency``: 1 for the latest, 2 before that."""
+    timelines = OrderedGroups.of(in_workspaces(assessments), ["workspace_id"], _newest_first())
+    return timelines.with_position("recency").rows()
+
+
+def listed_controls(visits: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each control that one of the ``visits`` recommends, once, with its worst severity."""
+    listed = (
+        actions.where(F.col("control_id").isNotNull())
+        .groupBy("assessment_id", "control_id")
+        .agg(worst_severity(F.col("severity")).alias("severity"))
+    )
+    return salted_join(listed, visits, "assessment_id", source=actions)
+
+
 def usable_completions(pillars: DataFrame) -> DataFrame:
     """Pillar scores that name a pillar and have a finite percent."""
     return pillars.where(F.col("pillar").isNotNull() & is_finite(F.col("completion_percent")))

@@ -6,7 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaykit.assessment import conform, fleet, history, quality, ranking, runs, scorecard
+from assaykit.assessment import (
+    conform,
+    deadlines,
+    fleet,
+    history,
+    quality,
+    ranking,
+    runs,
+    scorecard,
+)
 from assaykit.assessment.inputs import read_actions, read_assessments, read_controls, read_pillars
 from assaykit.assessment.installation import OPTIONAL_TABLES, REQUIRED_TABLES
 from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_stamp
@@ -150,6 +159,19 @@ def remediation_episodes(
     return history.remediation_episodes(assessments, read_controls(spark, data_dir), taken_at)
 
 
+def overdue_actions(
+    spark: SparkSession, data_dir: str, taken_at: datetime = DEFAULT_SNAPSHOT_TIME
+) -> DataFrame:
+    """The open actions that have outlived their suggested timeframe, and by how many days."""
+    assessments = read_table(spark, data_dir, "assessments")
+    return deadlines.overdue_actions(assessments, read_actions(spark, data_dir), taken_at)
+
+
+def completion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completion that each assessment would reach in 30, 60 and 90 days by fixing on time."""
+    return deadlines.completion_forecast(conform.with_triage(read_controls(spark, data_dir)))
+
+
 def fleet_failing_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The controls with which most assessments struggle, per pillar."""
     return fleet.failing_controls(read_controls(spark, data_dir))

@@ -30,6 +30,7 @@ SEVERITY_TIMEFRAMES = {
     MEDIUM: DUE_60_DAYS,
     LOW: DUE_90_DAYS,
 }
+TIMEFRAME_DAYS = {DUE_30_DAYS: 30, DUE_60_DAYS: 60, DUE_90_DAYS: 90}
 
 # Who owns a pillar, by a word in its name. The first match wins.
 PILLAR_OWNERS = {
@@ -109,3 +110,8 @@ def base_control(control_id: Column) -> Column:
 def priority_rank(label: Column, order: Sequence[str] = SEVERITIES) -> Column:
     """A label's place in ``order``, from 1. Unknown labels share the last place."""
     return lookup(label, {name: rank for rank, name in enumerate(order[:-1], 1)}, len(order))
+
+
+def worst_severity(label: Column) -> Column:
+    """An aggregate: the worst of a group's severities."""
+    return F.element_at(F.lit(list(SEVERITIES)), F.min(priority_rank(label)))

@@ -91,9 +91,9 @@ def _candidates(tokens: DataFrame, min_jaccard: Fraction, min_shared: int) -> Da
         .where((remaining >= min_shared) & (F.col("frequency") > 1))
         .select("token", "node", "size", "remaining")
     )
-    # At best, the other set is as small as this one, or consists of the remaining tokens.
-    smaller = ranked.where(_enough(remaining, size, size, min_jaccard))
-    larger = ranked.where(_enough(remaining, size, remaining, min_jaccard))
+    # At best, the other set consists of the remaining tokens, or is as small as this one.
+    larger = materialize(ranked.where(_enough(remaining, size, remaining, min_jaccard)))
+    smaller = larger.where(_enough(remaining, size, size, min_jaccard))
     meetings = skew_join(
         smaller.toDF("token", "left", "left_size", "left_remaining"),
         larger.toDF("token", "right", "right_size", "right_remaining"),

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assaykit.assessment.history import TIMELINE, in_workspaces, with_follow_up
-from assaykit.functions.triage import SEVERITIES, priority_rank
+from assaykit.assessment.history import TIMELINE, in_workspaces, listed_controls, with_follow_up
 from assaykit.operators.joins import salted_join, skew_join
 from assaykit.storage.merged_table import MergedTable
 from assaykit.storage.scratch import stash
@@ -73,13 +72,7 @@ def _closed_by(assessments: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _listings(assessments: DataFrame, actions: DataFrame) -> DataFrame:
     """Each control that an assessment lists, as the tracker row it would be on its own."""
-    worst = F.element_at(F.lit(list(SEVERITIES)), F.min(priority_rank(F.col("severity"))))
-    listed = (
-        actions.where(F.col("control_id").isNotNull())
-        .groupBy("assessment_id", "control_id")
-        .agg(worst.alias("severity"))
-    )
-    return salted_join(listed, with_follow_up(assessments), "assessment_id", source=actions).select(
+    return listed_controls(with_follow_up(assessments), actions).select(
         *_KEY,
         F.struct(*TIMELINE).alias("first"),
         F.struct(*TIMELINE).alias("last"),

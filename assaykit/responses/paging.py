@@ -42,7 +42,8 @@ def assemble_extracts(responses: DataFrame) -> Extracts:
     pages = greatest_per_key(fetched, _PAGE, ["received_at", "request_id"]).drop("received_at")
     read = _pages_read(_with_stretches(materialize(pages)))
 
-    bodies = successes(responses).join(read.select("request_id", *_PAGE), "request_id")
+    # Dropping copies leaves the bodies spread and sorted by request; a merge join keeps them so.
+    bodies = successes(responses).hint("merge").join(read, "request_id")
     items = explode_items(with_envelope(bodies), *_PAGE).select(
         "extract_id",
         (F.col("page_offset") + F.col("position")).alias("position"),

@@ -107,6 +107,8 @@ class MergedTable:
         base = self._latest_commit() or _Commit(0, bucket_by, buckets, schema.jsonValue(), {})
         if bucket_by != base.bucket_by:
             raise ValueError(f"{self.path} is bucketed by {base.bucket_by}.")
+        if (columns := StructType.fromJson(base.schema).simpleString()) != schema.simpleString():
+            raise ValueError(f"{self.path} has the columns {columns}.")
 
         numbers = touched.select(base.bucket()).distinct().collect()
         rewritten = {f"{_BUCKET}={number}" for (number,) in numbers}
@@ -134,8 +136,8 @@ class MergedTable:
         return [
             f"{self.path}/data/{write}/{name}"
             for write in files.list_names(self.spark, f"{self.path}/data")
-            for name in files.list_names(self.spark, f"{self.path}/data/{write}")
-            if name.startswith(_BUCKET) and f"data/{write}/{name}" not in in_use
+            for name in self._buckets_in(f"data/{write}")
+            if f"data/{write}/{name}" not in in_use
         ]
 
     def _write(self, rows: DataFrame, buckets: set[str]) -> dict[str, str]:
@@ -145,9 +147,15 @@ class MergedTable:
             rows = rows.hint("rebalance", _BUCKET)
         folder = f"data/{unique_name('write')}"
         rows.write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
-        written = buckets.intersection(files.list_names(self.spark, f"{self.path}/{folder}"))
+        written = self._buckets_in(folder)
+        if not buckets.issuperset(written):
+            raise ValueError(f"A load of {self.path} made rows for buckets that it did not touch.")
         return {name: f"{folder}/{name}" for name in written}
 
+    def _buckets_in(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return [name for name in names if name.startswith(_BUCKET)]
+
     def _commit(self, load_id: str, commit: _Commit) -> None:
         start = f"{self.path}/commits/{commit.version:0{_VERSION_DIGITS}d}-"
         if files.last_match(self.spark, f"{start}*.json"):

@@ -133,7 +133,7 @@ def test_a_load_that_was_overtaken_does_not_undo_the_other(spark, tmp_path):
     assert tuples(table.read(), "value") == [("fast",), ("slow",)]
 
 
-def test_a_table_keeps_its_bucketing(spark, tmp_path):
+def test_a_load_that_does_not_fit_the_table_is_refused(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -141,3 +141,9 @@ def test_a_table_keeps_its_bucketing(spark, tmp_path):
     assert tuples(table.read()) == []
     with pytest.raises(ValueError, match="bucketed by key"):
         table.upsert("other", load(spark), UpsertRule(["key"], ["version"], "key div 2"))
+    with pytest.raises(ValueError, match="has the columns"):
+        table.upsert("other", load(spark).withColumn("key", F.lit(2**40)), NEWEST)
+    stray = load(spark, (1, 1, "never announced"))
+    with pytest.raises(ValueError, match="did not touch"):
+        table.merge("other", load(spark), "key", stray.schema, lambda _: stray)
+    assert not table.has_load("other")

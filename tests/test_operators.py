@@ -46,6 +46,12 @@ def least_connected(edges):
     return least
 
 
+def lose_shuffle_output(spark):
+    """What Spark does when it hears that a machine is gone."""
+    services = spark._jsc.sc().env()
+    services.mapOutputTracker().removeOutputsOnHost(services.blockManager().blockManagerId().host())
+
+
 def largest_partition(df):
     return max(count for _, count in df.groupBy(F.spark_partition_id()).count().collect())
 
@@ -127,6 +133,15 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, large_scale, how):
     assert max(Counter(placed).values()) < 600
 
 
+def test_results_stay_the_same_when_all_shuffle_output_is_lost(spark, large_scale, skewed_rows):
+    rows = frame(spark, SCHEMA, skewed_rows * 2)
+    sizes = frame(spark, "key string, size int", Counter(key for key, *_ in skewed_rows).items())
+    for result in (with_position(rows, ["key"], ["step"]), salted_join(rows, sizes, "key")):
+        before = tuples(result)
+        lose_shuffle_output(spark)
+        assert tuples(result) == before
+
+
 def test_components_of_a_chain_a_hub_and_random_edges(spark):
     random = Random(2)
     chain = list(pairwise(random.sample(range(1000, 1040), 40)))

@@ -11,8 +11,12 @@ from assaykit.functions.text import or_default
 from assaykit.operators.graph import connected_components
 from assaykit.operators.joins import skew_join
 from assaykit.operators.ordered import with_position
+from assaykit.session import shuffle_partitions
 from assaykit.storage.scratch import materialize, stash
 
+# The sets that have a crowded token meet their partners in lots of about this many.
+_SETS_PER_LOT = 1000
+
 
 def similarity_groups(
     memberships: DataFrame, min_jaccard: Fraction, min_shared: int = 1
@@ -29,13 +33,13 @@ def similarity_groups(
     """
     memberships = materialize(memberships)
     items = materialize(_fingerprints(memberships).where(F.col("size") >= min_shared))
-    sets = items.groupBy("fingerprint", "size").agg(
+    sets = items.groupBy("fingerprint", "size", "bitmap").agg(
         F.min("item").alias("node"), F.count("*").alias("twins")
     )
     sets = stash(sets, "distinct_sets")
     by_node = memberships.withColumnRenamed("item", "node")
-    tokens = skew_join(by_node, sets.select("node", "size"), "node")
-    pairs = materialize(similar_pairs(tokens, min_jaccard, min_shared))
+    tokens = skew_join(by_node, sets.select("node", "size", "bitmap"), "node")
+    pairs = materialize(_similar_pairs(tokens, min_jaccard, min_shared))
 
     both_ways = pairs.union(pairs.select("right", "left")).toDF("node", "partner")
     partners = (
@@ -58,8 +62,8 @@ def similarity_groups(
     return linked_items.select("item", "links", "group_id")
 
 
-def similar_pairs(tokens: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
-    """The similar pairs (``left``, ``right``) of sets given as ``node``, ``size`` and ``token``."""
+def _similar_pairs(tokens: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
+    """The similar pairs (``left``, ``right``) of sets that come as one row per ``token``."""
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
     # Numbered anew, tokens lie close together, however far apart their values are.
     numbered = materialize(frequencies.withColumn("number", F.monotonically_increasing_id()))
@@ -71,10 +75,16 @@ def similar_pairs(tokens: DataFrame, min_jaccard: Fraction, min_shared: int = 1)
 
 
 def _fingerprints(memberships: DataFrame) -> DataFrame:
-    """Each item's number of tokens and an order-free 192-bit hash of them."""
+    """Each item's number of tokens, an order-free 192-bit hash of them, and their ``bitmap``.
+
+    Every token flips one bit of the bitmap. So two sets differ in at least as many tokens as their
+    bitmaps differ in bits (Sandes et al., "Bitmap Filter", 2020).
+    """
     words = [F.bit_xor(F.xxhash64(F.lit(seed), "token")) for seed in range(3)]
     return memberships.groupBy("item").agg(
-        F.count("*").alias("size"), F.array(*words).alias("fingerprint")
+        F.count("*").alias("size"),
+        F.array(*words).alias("fingerprint"),
+        F.expr("bit_xor(shiftleft(1L, hash(token) & 63))").alias("bitmap"),
     )
 
 
@@ -83,23 +93,25 @@ def _candidates(tokens: DataFrame, min_jaccard: Fraction, min_shared: int) -> Da
 
     List every set's tokens rarest first. Two sets share at most the tokens from their first common
     one on, so that token has to come early in both. Common tokens come late and pair nothing.
+    Where even the rarest tokens are crowded, the bitmaps reject most pairs within the join.
     """
     size, remaining = F.col("size"), F.col("remaining")
     ranked = (
         with_position(tokens, ["node"], ["frequency", "token"])
         .withColumn("remaining", size - F.col("position") + 1)
         .where((remaining >= min_shared) & (F.col("frequency") > 1))
-        .select("token", "node", "size", "remaining")
+        .select("token", "frequency", "node", "size", "remaining", "bitmap")
     )
     # At best, the other set consists of the remaining tokens, or is as small as this one.
     larger = materialize(ranked.where(_enough(remaining, size, remaining, min_jaccard)))
     smaller = larger.where(_enough(remaining, size, size, min_jaccard))
-    meetings = skew_join(
-        smaller.toDF("token", "left", "left_size", "left_remaining"),
-        larger.toDF("token", "right", "right_size", "right_remaining"),
-        "token",
+    lots = F.ceil(F.col("frequency") / _SETS_PER_LOT)
+    meetings = _as_side(smaller, "left", F.pmod(F.xxhash64("node"), lots)).join(
+        _as_side(larger, "right", F.explode(F.sequence(F.lit(0), lots - 1))), ["token", "lot"]
     )
-    most_shared = F.least("left_remaining", "right_remaining")
+    unlike_bits = "bit_count(left_bitmap ^ right_bitmap)"
+    by_bitmaps = F.expr(f"(left_size + right_size - {unlike_bits}) div 2")
+    most_shared = F.least("left_remaining", "right_remaining", by_bitmaps)
     return (
         meetings.where(F.struct("left_size", "left") < F.struct("right_size", "right"))
         .where(_enough(most_shared, F.col("left_size"), F.col("right_size"), min_jaccard))
@@ -108,6 +120,13 @@ def _candidates(tokens: DataFrame, min_jaccard: Fraction, min_shared: int) -> Da
     )
 
 
+def _as_side(prefixes: DataFrame, side: str, lot: Column) -> DataFrame:
+    """One side of the self-join, in fixed partitions, as its size says little about its work."""
+    facts = [F.col(name).alias(f"{side}_{name}") for name in ("size", "remaining", "bitmap")]
+    rows = prefixes.select("token", lot.alias("lot"), F.col("node").alias(side), *facts)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "token", "lot")
+
+
 def _with_shared(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
     """Count the tokens that each pair shares, 64 neighbouring tokens to a machine word."""
     words = tokens.groupBy("node", F.shiftright("token", 6).alias("block")).agg(

@@ -159,7 +159,8 @@ def test_paths_are_followed_only_from_their_starts(spark):
 
 
 @pytest.mark.parametrize(("min_jaccard", "min_shared"), [(Fraction(3, 5), 5), (Fraction(1, 3), 1)])
-def test_similarity_groups_match_comparing_all_pairs(spark, min_jaccard, min_shared):
+def test_similarity_groups_match_comparing_all_pairs(spark, monkeypatch, min_jaccard, min_shared):
+    monkeypatch.setattr("assaykit.operators.similarity._SETS_PER_LOT", 3)
     random = Random(3)
     themes = [random.sample(range(-70, 200), random.randint(3, 24)) for _ in range(12)]
     sets = [

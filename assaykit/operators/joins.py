@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 
 from assaykit.operators.hot_keys import HotKeys, key_hash
 
+# A table of short rows is broadcast if it has no more of them than this.
+BROADCAST_ROWS_SETTING = "spark.assaykit.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
+
 _ROUTE = "_route"
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count a stored table of short rows, and mark it for broadcast only if they are few."""
+    limit = stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    return F.broadcast(stored) if stored.count() <= int(limit) else stored
+
+
 def skew_join(
     facts: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaykit.session import is_local
+from assaykit.session import default_settings, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,3 +57,11 @@ def store(df: DataFrame, path: str) -> DataFrame:
 def stash(df: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but as a table: its size is known, and readers can skip columns."""
     return store(df, scratch_path(df.sparkSession, label))
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within a ``with`` block, have Spark free each action's shuffle files as soon as it ends.
+
+    For steps that store their results, after which no task needs those files again.
+    """
+    return default_settings(spark, {_SHUFFLE_CLEANUP_SETTING: True})

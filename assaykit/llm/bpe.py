@@ -15,7 +15,6 @@ import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -92,12 +91,13 @@ class BytePairCodec:
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """What ``encode`` does to one batch."""
-        by_text = [self._words(text) for text in texts.to_pylist()]
-        words = pa.array(list(chain.from_iterable(by_text)), pa.string()).dictionary_encode()
+        words, first_words = self._cut(texts, WORD_PATTERN)
+        if recent := _recent_letters(words.dictionary):
+            pattern = regex.sub(r"\\p\{[LN]\}", lambda it: f"[{it[0]}--[{recent}]]", WORD_PATTERN)
+            words, first_words = self._cut(texts, f"(?V1){pattern}")
         ids, offsets = self._encode_words(words.dictionary)
         codes = words.indices.to_numpy()
         sizes = np.diff(offsets)[codes]
-        first_words = offsets_of(np.fromiter(map(len, by_text), np.int64))
         return list_array(ids[ranges(offsets[codes], sizes)], offsets_of(sizes)[first_words])
 
     def decode_ids(self, lists: pa.ListArray) -> pa.Array:
@@ -108,12 +108,14 @@ class BytePairCodec:
         joined = pc.binary_join(pieces, b"").to_pylist()
         return pa.array([content.decode(errors="replace") for content in joined], pa.string())
 
-    def _words(self, text: str) -> list[str]:
-        between, *rest = self._added_pattern.split(text)
-        words = self._word_pattern.findall(between)
-        for token, between in zip(rest[::2], rest[1::2]):
-            words += [token, *self._word_pattern.findall(between)]
-        return words
+    def _cut(self, texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, an added token being one, and where each text's words start."""
+        find_words, words, offsets = regex.compile(pattern).findall, [], [0]
+        for text in texts.to_pylist():
+            for place, piece in enumerate(self._added_pattern.split(text)):
+                words += [piece] if place % 2 else find_words(piece)
+            offsets.append(len(words))
+        return pa.array(words, pa.string()).dictionary_encode(), np.array(offsets)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words, end to end, and where each word's ids start."""
@@ -190,16 +192,22 @@ class BytePairCodec:
     def _piece_array(self) -> pa.Array:
         return pa.array([*self.pieces, b""])
 
-    @cached_property
-    def _word_pattern(self) -> regex.Pattern:
-        return regex.compile(WORD_PATTERN)
-
     @cached_property
     def _added_pattern(self) -> regex.Pattern:
         longest_first = sorted(self.added, key=len, reverse=True)
         return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
 
+def _recent_letters(words: pa.Array) -> str:
+    """The words' letters and digits that ``regex`` knows, but Arrow's older Unicode does not.
+
+    The ``tokenizers`` library does not know them either, and cuts around them as around symbols.
+    """
+    suspects = "".join(words.filter(pc.invert(pc.utf8_is_printable(words))).to_pylist())
+    letters = set(regex.findall(r"[\p{L}\p{N}]", suspects))
+    return "".join(it for it in letters if not pc.utf8_is_alnum(it).as_py())
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """One number per pair of ids. The odd factor spreads them over a hash table."""
     return left.astype(np.int64) * 0x9E3779B1 + right

@@ -11,10 +11,8 @@ import numpy as np
 
 GRAPH_DEGREE = 24
 
-_SPLIT_ITERATIONS, _REFINEMENTS = 6, 6
+_SPLIT_ITERATIONS, _REFINEMENTS = 6, 8
 _RANDOM_EDGES = 3
-# How strongly a centroid's distances grow with its excess of points during refinement.
-_BALANCE = 0.05
 _CELLS_AT_ONCE = 1 << 22
 # Single precision cannot tell smaller distances apart.
 _LEAST_DISTANCE = 1e-6
@@ -27,22 +25,23 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def balanced_centroids(points: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
-    """Centroids that about equally many points are nearest to. Close ones get close numbers.
+    """About ``count`` centroids that are nearest to about equally many points each.
 
-    Hierarchical two-means with even cuts gives the start. Then k-means refines it, with a penalty
-    on centroids that attract more than their share.
+    Hierarchical two-means with even cuts gives the start. Then, as in k-means, points go to their
+    nearest centroid; but a cluster of several times the fair size is cut again, and one of under
+    half of it is dissolved. Close centroids get close numbers.
     """
-    count = min(count, len(points))
-    centroids = unit_rows(np.array(_bisected(points, count, np.random.default_rng(seed))))
-    penalties, step = np.zeros(count, np.float32), max(_CELLS_AT_ONCE // count, 1)
+    count, random = min(count, len(points)), np.random.default_rng(seed)
+    centroids = unit_rows(np.array(_bisected(points, count, random)))
+    step = max(_CELLS_AT_ONCE // count, 1)
     for _ in range(_REFINEMENTS):
         parts = (points[at : at + step] @ centroids.T for at in range(0, len(points), step))
-        nearest = np.concatenate([(cosines - penalties).argmax(axis=1) for cosines in parts])
-        sizes = np.bincount(nearest, minlength=count)
-        sums = np.column_stack([np.bincount(nearest, column, count) for column in points.T])
-        centroids = np.where(sizes[:, None] > 0, unit_rows(sums), centroids)
-        spread = 1 - np.linalg.norm(sums, axis=1) / np.maximum(sizes, 1)
-        penalties += _BALANCE * spread * np.log2((sizes + 1) / (sizes.mean() + 1)) * (sizes > 0)
+        nearest = np.concatenate([cosines.argmax(axis=1) for cosines in parts])
+        sizes = np.bincount(nearest)
+        clusters = np.split(points[np.argsort(nearest, kind="stable")], np.cumsum(sizes)[:-1])
+        shares = np.rint(sizes * count / len(points)).astype(np.int64)
+        cut = (_bisected(it, share, random) for it, share in zip(clusters, shares) if share)
+        centroids = unit_rows(np.concatenate(list(cut)))
     return centroids
 
 

@@ -3,7 +3,7 @@
 In the spirit of Ratner et al., "Data Programming" (2016). Given the label, each voter's chance to
 vote may depend on one other voter, so that voters which say the same thing do not count twice.
 These dependencies form a Chow-Liu forest, which is learned together with the chances by
-expectation maximisation.
+expectation maximisation. They are admitted one at a time, lest they explain what the label should.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 
 from assaykit.llm.logistic import sigmoid
 
-_ITERATIONS = 25
+_MAX_ITERATIONS, _TOLERANCE = 2000, 1e-6
 _SMOOTHING = 0.1
 
 
@@ -40,12 +40,16 @@ class LabelModel:
         majority of the votes cast.
         """
         balance = voted @ np.where(polarity, 1.0, -1.0)
-        belief = np.where(balance > 0, 0.99, 0.01)
-        for _ in range(_ITERATIONS):
-            belief = np.where(np.isnan(known), belief, known)
-            joint = np.stack([_pair_weights(voted, counts * it) for it in (1 - belief, belief)])
-            model = cls(polarity, joint, _dependency_forest(joint))
-            belief = model.posterior(voted)
+        belief, allowed = np.where(balance > 0, 0.99, 0.01), 1
+        for _ in range(_MAX_ITERATIONS):
+            labels = np.where(np.isnan(known), belief, known)
+            joint = np.stack([_pair_weights(voted, counts * it) for it in (1 - labels, labels)])
+            model = cls(polarity, joint, _dependency_forest(joint, allowed))
+            earlier, belief = belief, model.posterior(voted)
+            if counts @ abs(belief - earlier) <= _TOLERANCE * counts.sum():
+                if np.count_nonzero(model.parents != np.arange(len(polarity))) < allowed:
+                    break
+                allowed += 1
         return model
 
     def posterior(self, voted: np.ndarray) -> np.ndarray:
@@ -87,8 +91,8 @@ def _pair_weights(voted: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return ((states.T * weights) @ states).reshape(voters, 2, voters, 2)
 
 
-def _dependency_forest(joint: np.ndarray) -> np.ndarray:
-    """Prim's maximum spanning forest of the dependencies that pay for their two parameters."""
+def _dependency_forest(joint: np.ndarray, allowed: int) -> np.ndarray:
+    """The strongest edges in Prim's forest of dependencies that pay for their two parameters."""
     tiny = np.finfo(float).tiny
     alone = joint[:, :, :, 0].sum(axis=-1)
     classes = alone[:, 0].sum(axis=-1)
@@ -103,4 +107,6 @@ def _dependency_forest(joint: np.ndarray) -> np.ndarray:
         waiting[voter] = False
         closer = waiting & (worth[voter] > best)
         parents[closer], best[closer] = voter, worth[voter, closer]
+    weakest = np.argsort(-best, kind="stable")[allowed:]
+    parents[weakest] = weakest
     return parents

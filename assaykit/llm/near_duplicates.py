@@ -56,13 +56,15 @@ class NearDuplicates:
         with releasing_shuffles(docs.sparkSession):
             sketched = docs.select("doc_id", self.minhash.sketch(F.col("text")).alias("sketch"))
             sketches = stash(sketched.select("doc_id", "sketch.*"), "sketches")
-            distinct_sets = sketches.where(can_link).groupBy("fingerprint").agg(
+            linkable = sketches.where(can_link)
+            distinct_sets = linkable.groupBy("fingerprint").agg(
                 F.min("doc_id").alias("doc_id"),
                 F.first("n_shingles").alias("n_shingles"),
                 F.first("buckets").alias("buckets"),
             )
             originals = stash(distinct_sets, "originals")
             components = self._components(docs, _bucket_members(originals))
+            components = _with_links(components, _version_links(linkable, originals))
 
         class_of_set = _with_component(originals, components).select("fingerprint", "component")
         # A row that cannot be linked gets a key of its own, or such rows would make a hot key.
@@ -107,10 +109,7 @@ class NearDuplicates:
         last_tiles = stash(self._unsettled(members.join(placed, "doc_id")), "tiles")
         if last_tiles.isEmpty():
             return components
-        links = self._links(last_tiles, texts)
-        if links.isEmpty():
-            return components
-        return connected_components(links.union(components))
+        return _with_links(components, self._links(last_tiles, texts))
 
     def _seats(self, members: DataFrame) -> DataFrame:
         """Each candidate's ``anchor`` and ``tile``."""
@@ -128,13 +127,9 @@ class NearDuplicates:
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The tiles in which the members of unsettled buckets still have to meet."""
-
-        def varies(name: str) -> Column:
-            return F.min(name) != F.max(name)
-
         members = stash(members, "placed")
         buckets = members.groupBy("bucket").agg(
-            (varies("tile") & varies("component")).alias("unsettled"),
+            (_varies("tile") & _varies("component")).alias("unsettled"),
             F.max_by("component", _standing()).alias("main_class"),
         )
         members = skew_join(members, buckets.where("unsettled"), "bucket")
@@ -179,6 +174,23 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     return stash(members.select("bucket", "doc_id", "weight", pull.alias("pull")), "members")
 
 
+def _version_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Link each id that has several different texts to the originals of all of them."""
+    differs = _varies(F.xxhash64("fingerprint")).alias("differs")
+    versioned = sketches.groupBy("doc_id").agg(differs).where("differs")
+    versions = sketches.join(versioned, "doc_id", "left_semi").select("fingerprint", "doc_id")
+    linked = skew_join(versions.toDF("fingerprint", "left"), originals, "fingerprint")
+    return stash(linked.select("left", F.col("doc_id").alias("right")), "links")
+
+
+def _with_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    return components if links.isEmpty() else connected_components(links.union(components))
+
+
+def _varies(value: Column | str) -> Column:
+    return F.min(value) != F.max(value)
+
+
 def _standing() -> Column:
     return F.struct("pull", "doc_id")
 

@@ -40,14 +40,13 @@ def skew_join(
 def salted_join(
     facts: DataFrame, other: DataFrame, on: str, how: str = "inner", source: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join that salts its hot keys, unless ``other`` is small enough to broadcast.
+    """An inner or left join that salts its hot keys.
 
     Adaptive execution goes by bytes, so it overlooks a mass of similar rows that compresses well.
     This join counts the rows instead. If ``facts`` are costly to compute, give the ``source`` that
     they come from to count in.
     """
-    counted = facts if source is None else source
-    hot = None if _fits_a_broadcast(other) else HotKeys.find(counted, [on])
+    hot = HotKeys.find(facts if source is None else source, [on])
     if hot is None:
         return skew_join(facts, other, on, how)
     # Neither a row's content nor its partition changes when a task is retried.
@@ -62,10 +61,3 @@ def _routed(
 ) -> DataFrame:
     left, right = facts.withColumn(_ROUTE, route), other.withColumn(_ROUTE, routes)
     return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)
-
-
-def _fits_a_broadcast(df: DataFrame) -> bool:
-    """The test by which Spark plans a broadcast of its own accord."""
-    query = df._jdf.queryExecution()
-    limit = query.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(query.optimizedPlan().stats().sizeInBytes())) <= limit

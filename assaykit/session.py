@@ -15,7 +15,12 @@ T = TypeVar("T")
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# JSON lets an object repeat a key, and then the last one counts. Without this setting, Spark finds
+# such a text unreadable. It is read when a query runs, so it cannot be set for one expression.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 RECOMMENDED_SETTINGS = {
+    REPEATED_KEYS_SETTING: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # One assessment or connection can dominate a join; split it even at the price of a shuffle.
@@ -47,6 +52,17 @@ def build_session(
     return spark
 
 
+def json_session(spark: SparkSession) -> SparkSession:
+    """The session if it reads repeated JSON keys; else, leaving it as it is, a copy that does."""
+    if spark.conf.get(REPEATED_KEYS_SETTING) == "true":
+        return spark
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    copy.conf.set(REPEATED_KEYS_SETTING, "true")
+    return copy
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

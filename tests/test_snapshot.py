@@ -19,6 +19,7 @@ from assaykit.assessment.snapshot import build_snapshot
 from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_id
 from assaykit.plans import duckdb_sql as plans_sql
 from assaykit.plans import snapshot
+from assaykit.plans.queries import report_document
 from assaykit.report import duckdb_sql as report_sql
 from assaykit.report.document import write_reports
 from assaykit.report.spreadsheet import FIELD_TYPES, read_action_plans, write_action_plans
@@ -83,12 +84,12 @@ def pages_in(folder):
     return {path.name: path.read_bytes().decode() for path in Path(folder).rglob("*.html")}
 
 
-def section(page, name):
-    return re.search(rf'<section id="{name}">(.*?)</section>', page, re.DOTALL)[1]
+def files_in(folder):
+    return {path.name: path.read_bytes() for path in Path(folder).rglob("assessment_*")}
 
 
-def table_rows(markup):
-    return re.findall(r"<tr><td>.*?</tr>", markup, re.DOTALL)
+def section(page, name):
+    return re.search(rf'<section id="{name}">(.*?)</section>', page, re.DOTALL)[1]
 
 
 def records_in(path):
@@ -158,25 +159,45 @@ def test_the_appendix_names_tables_only_for_assessments_in_them(published, repor
     assert [(key,) for key in sorted(reports) if table in reports[key]] == included
 
 
-def test_long_lists_go_on_in_sheets_without_losing_an_entry(spark, awkward_dir, reports, tmp_path):
+@pytest.mark.parametrize("lines_per_task", [1, 7, 60])
+def test_files_rendered_by_many_tasks_equal_those_rendered_by_one(
+    spark, large_scale, awkward_dir, published, tmp_path, lines_per_task
+):
     inputs = Installation().read_inputs(mount_scores(spark, awkward_dir))
-    built = build_snapshot(inputs, DEFAULT_SNAPSHOT_TIME)
-    pages = pages_in(write_reports(built, str(tmp_path), [], entries_per_sheet=50))
-
-    top = section(pages["assessment_1.html"], "top-recommendations")
-    sheets = [pages[f"assessment_1_recommendations_{number}.html"] for number in (2, 3)]
-    assert 'has 3 sheets. It goes on in <a href="assessment_1_recommendations_2.html">' in top
-    assert table_rows(top + "".join(sheets)) == table_rows(section(reports[1], SECTIONS[2]))
-    assert "".join(pages.values()).count("<figure") == "".join(reports.values()).count("<figure")
-    for page in pages.values():
-        TagChecker(page)
+    built, taken_at = build_snapshot(inputs, DEFAULT_SNAPSHOT_TIME), DEFAULT_SNAPSHOT_TIME
+    tables = [f"{published.tables}.{table}" for table in snapshot.SNAPSHOT_TABLES]
+    folders = {
+        published.reports_folder: write_reports(built, str(tmp_path), tables, lines_per_task),
+        published.csv_folder: write_action_plans(
+            built.plan, str(tmp_path), taken_at, built.assessments, lines_per_task
+        ),
+    }
+    for by_one, by_many in folders.items():
+        assert files_in(by_many) == files_in(by_one) and Path(by_many, "_SUCCESS").exists()
+        task_outputs = [path.read_text() for path in Path(by_many).glob("part-*")]
+        assert sum(bool(re.search(r'assessment_1\..*"piece"', it)) for it in task_outputs) > 1
+
+
+def test_reports_saved_alone_name_no_written_tables(spark, awkward_dir):
+    saved = report_document(spark, awkward_dir).collect()
+    assert sorted(row.assessment_id for row in saved) == list(range(1, ASSESSMENTS + 1))
+    for row in saved:
+        page = Path(row.path.removeprefix("file:")).read_bytes()
+        assert (row.bytes, row.sections) == (len(page), len(SECTIONS))
+        assert row.snapshot_id in row.path and snapshot.PLAN_TABLE not in page.decode()
+
+
+def test_an_empty_plan_gets_a_file_with_just_the_header(published):
+    files = files_in(published.csv_folder)
+    assert set(files) == {f"assessment_{key}.csv" for key in range(1, ASSESSMENTS + 1)}
+    assert f"{','.join(FIELD_TYPES)}\n".encode() in files.values()
 
 
 def test_a_standard_csv_reader_gets_every_plan_back_in_order(published, awkward_dir):
     found = []
     for path in Path(published.csv_folder).rglob("*.csv"):
         records = [typed(record) for record in records_in(path)]
-        assert {f"assessment_{record[0]}.csv" for record in records} == {path.name}
+        assert all(f"assessment_{record[0]}.csv" == path.name for record in records)
         assert [record[1] for record in records] == list(range(1, len(records) + 1))
         found += records
     sql = f"FROM ({assessment_sql.ACTION_PLAN}) SEMI JOIN assessments USING (assessment_id)"
@@ -190,18 +211,12 @@ def test_exported_plans_read_back_exactly(spark, published, awkward_dir):
     assert_matches_sql(read_action_plans(spark, published.csv_folder), sql, awkward_dir)
 
 
-def test_a_plan_too_long_for_a_spreadsheet_goes_on_in_further_files(spark, awkward_dir, tmp_path):
+def test_plans_exported_alone_have_files_only_where_there_are_actions(spark, awkward_dir, tmp_path):
     plan = snapshot_action_plan(spark, awkward_dir).where("assessment_id = 1 AND position <= 201")
-    write_action_plans(plan, str(tmp_path), DEFAULT_SNAPSHOT_TIME, rows_per_file=100)
-    positions = {
-        path.name: [int(record["position"]) for record in records_in(path)]
-        for path in tmp_path.rglob("*.csv")
-    }
-    assert positions == {
-        "assessment_1.csv": list(range(1, 101)),
-        "assessment_1_2.csv": list(range(101, 201)),
-        "assessment_1_3.csv": [201],
-    }
+    folder = write_action_plans(plan, str(tmp_path), DEFAULT_SNAPSHOT_TIME, lines_per_task=100)
+    (path,) = tmp_path.rglob("*.csv")
+    assert [int(record["position"]) for record in records_in(path)] == list(range(1, 202))
+    assert read_action_plans(spark, folder).count() == 201
 
 
 def test_all_missing_tables_are_named_before_anything_is_written(spark, empty_dir, tmp_path):
@@ -248,7 +263,9 @@ def older_schema(spark, awkward_dir):
     source = scratch_namespace(spark, "older")
     source.replace("reloads", own("run_log"))
     source.replace("pillar_summary", own("pillar_summary").drop("total_controls"))
-    source.replace("pillar_totals_c", own("pillar_totals", "pillar_code = 'c'").drop("pillar_code"))
+    for code in "cr":
+        totals = own("pillar_totals", f"pillar_code = '{code}'").drop("pillar_code")
+        source.replace(f"pillar_totals_{code}", totals)
     for name in conform.CONTROL_TABLES.values():
         source.replace(name, own(name))
     return source
@@ -267,13 +284,19 @@ def test_a_single_assessment_can_be_reported_read_only(older_schema, tmp_path):
     assert "<code>pillar_totals_c</code>" in page and "left out of the snapshot tables" in page
 
 
+def test_a_single_assessment_without_actions_still_gets_its_csv(spark, empty_dir, tmp_path):
+    layout = Installation(single_assessment={"write_snapshot_tables": "false"})
+    snapshot.run_snapshot(mount_scores(spark, empty_dir), str(tmp_path), installation=layout)
+    assert [records_in(path) for path in tmp_path.rglob("*.csv")] == [[]]
+
+
 def test_an_older_installation_falls_back_to_totals_and_controls(older_schema, awkward_dir):
     inputs = older_layout(customer_name="A ").read_inputs(older_schema)
     built = build_snapshot(inputs, DEFAULT_SNAPSHOT_TIME)
 
     derived = f"FROM ({assessment_sql.DERIVED_RECOMMENDATIONS}) WHERE assessment_id = 1"
     assert_matches_sql(built.actions.drop("top_n", "write_tables"), derived, awkward_dir)
-    assert set(tuples(built.pillars, "pillar")) == {("Cost Optimization",)}
+    assert set(tuples(built.pillars, "pillar")) == {("Cost Optimization",), ("Reliability",)}
     assert tuples(built.metadata, "customer_name", "source_schema", "top_n") == [
         ("A", older_schema.schema, 15)
     ]

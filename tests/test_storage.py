@@ -76,19 +76,22 @@ def test_documents_span_batches_and_a_rerun_leaves_no_stale_ones(spark, tmp_path
         documents.write_documents(lines, ["n"], str(output_dir), "..")
 
 
-def test_a_task_that_dies_halfway_through_a_document_leaves_it_whole(spark, tmp_path, monkeypatch):
-    runs = documents._runs
-
-    def dying_runs(batches):
-        for name, text in runs(batches):
-            yield name, text
-            if TaskContext.get().attemptNumber() == 0:
+@pytest.mark.parametrize("lines_per_task", [100, 3])
+def test_a_task_that_dies_halfway_through_a_document_leaves_it_whole(
+    spark, tmp_path, monkeypatch, lines_per_task
+):
+    put_file = documents.put_file
+
+    def dying(content):
+        for text in content:
+            yield text
+            if text and TaskContext.get().attemptNumber() == 0:
                 raise OSError("executor lost")
 
-    monkeypatch.setattr(documents, "_runs", dying_runs)
+    monkeypatch.setattr(documents, "put_file", lambda *it: put_file(*it[:2], dying(it[2])))
     lines = spark.range(10).selectExpr("'one.txt' document", "id", "id line")
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
-        documents.write_documents(lines, ["id"], str(tmp_path), "notes")
+        documents.write_documents(lines, ["id"], str(tmp_path), "notes", "", lines_per_task)
 
     assert list(tmp_path.rglob("*.draft"))
     assert texts_in(tmp_path) == {"one.txt": "".join(f"{line}\n" for line in range(10))}

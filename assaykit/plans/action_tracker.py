@@ -1,4 +1,7 @@
-"""Follow each workspace's actions from one assessment to the next, in a stored tracker."""
+"""Follow each workspace's actions from one assessment to the next, in a stored tracker.
+
+Beside its actions, the table has a row without a control for every assessment that was applied.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaykit.assessment.history import TIMELINE, in_workspaces, listed_controls, with_follow_up
-from assaykit.operators.joins import salted_join, skew_join
+from assaykit.operators.joins import skew_join
 from assaykit.storage.merged_table import MergedTable
 from assaykit.storage.scratch import stash
 
@@ -22,26 +25,32 @@ def merge_actions(
 ) -> None:
     """Apply ``assessments``, with their triaged ``actions``, to the tracker.
 
-    Each workspace's assessments have to arrive in order, any number per load. Those that are not
-    newer than what the tracker has seen of the workspace are taken for repeats and skipped.
+    Assessments may arrive in any order and any number of times. A late one takes its place in its
+    workspace's history. Only buckets with an assessment that is new to the tracker are rewritten.
     """
+    arrived = in_workspaces(assessments)
+
+    def unseen(stored: DataFrame) -> DataFrame:
+        return arrived.distinct().join(_applied(stored), "assessment_id", "left_anti")
 
     def combine(stored: DataFrame) -> DataFrame:
-        unseen = stash(_unseen(assessments, stored), "unseen_assessments")
-        rows = _closed_by(unseen, stored).unionByName(_listings(unseen, actions))
-        latest = F.max(F.struct("last", "severity", "closed_at")).alias("latest")
-        merged = rows.groupBy(*_KEY).agg(
-            F.min("first").alias("first"), latest, F.sum("times_listed").alias("times_listed")
-        )
-        return merged.select("*", "latest.*")
+        marked = unseen(stored).withColumn("is_new", F.lit(True))
+        visits = stash(marked.unionByName(_applied(stored), allowMissingColumns=True), "visits")
+        new = visits.where("is_new")
+        listings = listed_controls(new, actions).unionByName(new, allowMissingColumns=True)
+        merged = _summed_up(stored.drop("closed_at").unionByName(_as_tracker_rows(listings)))
+        closed_at = F.col("follow_up.requested_at").alias("closed_at")
+        closings = with_follow_up(visits).select("assessment_id", closed_at)
+        return skew_join(merged, closings, "assessment_id")
 
     schema = StructType.fromDDL(_STORED_SCHEMA)
-    table.merge(load_id, in_workspaces(assessments), "workspace_id", schema, combine)
+    table.merge(load_id, arrived, "workspace_id", schema, combine, unseen)
 
 
 def read_tracker(table: MergedTable) -> DataFrame:
     """One row per action ever listed. It is open while the latest assessment lists it."""
-    return table.read().select(
+    actions = table.read().where(F.col("control_id").isNotNull())
+    return actions.select(
         *_KEY,
         F.when(F.col("closed_at").isNull(), "open").otherwise("closed").alias("state"),
         "severity",
@@ -52,31 +61,24 @@ def read_tracker(table: MergedTable) -> DataFrame:
     )
 
 
-def _unseen(assessments: DataFrame, stored: DataFrame) -> DataFrame:
-    """The assessments that are newer than their workspace's last listing.
-
-    That lets through the repeat of one that listed nothing, which finds nothing left to close.
-    """
-    seen = stored.groupBy("workspace_id").agg(F.max("last").alias("seen"))
-    is_newer = F.col("seen").isNull() | (F.struct(*TIMELINE) > F.col("seen"))
-    compared = skew_join(in_workspaces(assessments), seen, "workspace_id", "left")
-    return compared.where(is_newer).drop("seen")
+def _applied(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("control_id").isNull()).select("workspace_id", "last.*")
 
 
-def _closed_by(assessments: DataFrame, stored: DataFrame) -> DataFrame:
-    """Close open rows at the workspace's next assessment. A newer listing overrides that."""
-    nexts = assessments.groupBy("workspace_id").agg(F.min("requested_at").alias("next_at"))
-    closed = salted_join(stored, nexts, "workspace_id", "left")
-    return closed.withColumn("closed_at", F.coalesce("closed_at", "next_at")).drop("next_at")
+def _as_tracker_rows(listings: DataFrame) -> DataFrame:
+    """Each listing as the tracker row that it would be on its own."""
+    visit, once = F.struct(*TIMELINE), F.lit(1).alias("times_listed")
+    return listings.select(*_KEY, visit.alias("first"), visit.alias("last"), "severity", once)
 
 
-def _listings(assessments: DataFrame, actions: DataFrame) -> DataFrame:
-    """Each control that an assessment lists, as the tracker row it would be on its own."""
-    return listed_controls(with_follow_up(assessments), actions).select(
-        *_KEY,
-        F.struct(*TIMELINE).alias("first"),
-        F.struct(*TIMELINE).alias("last"),
-        "severity",
-        F.col("follow_up.requested_at").alias("closed_at"),
-        F.lit(1).alias("times_listed"),
+def _summed_up(rows: DataFrame) -> DataFrame:
+    """One row per action and per applied assessment, with the last ``assessment_id`` to list it."""
+    own_row = F.when(F.col("control_id").isNull(), F.col("last.assessment_id"))
+    latest = F.max(F.struct("last", "severity"))
+    return rows.groupBy(*_KEY, own_row.alias("own_row")).agg(
+        F.min("first").alias("first"),
+        latest["last"].alias("last"),
+        latest["last"]["assessment_id"].alias("assessment_id"),
+        latest["severity"].alias("severity"),
+        F.sum("times_listed").alias("times_listed"),
     )

@@ -19,6 +19,8 @@ from assaykit.storage.scratch import materialize, stash
 
 # Loads are mostly about recent assessments, whose ids lie close together.
 BY_ASSESSMENT_RANGE = "assessment_id div 100"
+# An assessment of a whole estate names a resource in each control id, and is spread by that.
+BY_RANGE_AND_RESOURCE = f"{BY_ASSESSMENT_RANGE}, split_part(control_id, '/', 2)"
 
 LATEST_SCORE = UpsertRule(
     keys=CONTROL_KEY,
@@ -29,7 +31,7 @@ LATEST_SCORE = UpsertRule(
         "threshold_met",
         "implemented",
     ),
-    bucket_by=BY_ASSESSMENT_RANGE,
+    bucket_by=BY_RANGE_AND_RESOURCE,
 )
 LATEST_FETCH = UpsertRule(
     keys=("connection_name", "record_type", "record_id"),

@@ -59,6 +59,10 @@ class _Commit:
     def bucket(self) -> Column:
         return F.expr(f"pmod(xxhash64({self.bucket_by}), {self.buckets})").alias(_BUCKET)
 
+    def buckets_of(self, rows: DataFrame) -> set[str]:
+        numbers = rows.select(self.bucket()).distinct().collect()
+        return {f"{_BUCKET}={number}" for (number,) in numbers}
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -94,12 +98,16 @@ class MergedTable:
         bucket_by: str,
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
+        news: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Apply a load, unless one with this id has been applied already.
 
         ``bucket_by`` is SQL on columns that the table and the load's ``touched`` rows share. Rows
         with equal values lie together, so choose what a load has few of, such as a day or a range
         of ids. ``combine`` gets the stored rows of the touched buckets and returns their new rows.
+
+        ``news`` gets those stored rows first, and returns the touched rows that really change
+        something. Then only their buckets are combined and rewritten.
         """
         if self.has_load(load_id):
             return
@@ -110,24 +118,40 @@ class MergedTable:
         if (columns := StructType.fromJson(base.schema).simpleString()) != schema.simpleString():
             raise ValueError(f"{self.path} has the columns {columns}.")
 
-        numbers = touched.select(base.bucket()).distinct().collect()
-        rewritten = {f"{_BUCKET}={number}" for (number,) in numbers}
-        merged = combine(self._scan(base, rewritten)).select(*schema.names, base.bucket())
-        kept = {name: folder for name, folder in base.folders.items() if name not in rewritten}
-        folders = kept | self._write(merged, rewritten)
+        rewritten = base.buckets_of(touched)
+        if news and not rewritten.isdisjoint(base.folders):
+            rewritten = base.buckets_of(news(self._scan(base, rewritten)))
+        folders = {name: folder for name, folder in base.folders.items() if name not in rewritten}
+        if rewritten or not news:
+            merged = combine(self._scan(base, rewritten)).select(*schema.names, base.bucket())
+            if news:
+                numbers = [int(name.partition("=")[2]) for name in rewritten]
+                merged = merged.where(F.col(_BUCKET).isin(numbers))
+            folders |= self._write(merged, rewritten)
         self._commit(load_id, replace(base, version=base.version + 1, folders=folders))
 
-    def upsert(self, load_id: str, rows: DataFrame, rule: UpsertRule) -> None:
+    def upsert(
+        self, load_id: str, rows: DataFrame, rule: UpsertRule, all_new: bool = False
+    ) -> None:
         """Keep for each key the stored or loaded row that wins by the ``rule``.
 
         The outcome is the same however rows are split into loads, in whatever order these come,
-        and however often.
+        and however often. A bucket is rewritten only if some loaded row wins there. Saying that the
+        rows are ``all_new`` saves looking.
         """
 
         def combine(stored: DataFrame) -> DataFrame:
             return greatest_per_key(stored.unionByName(rows), rule.keys, rule.precedence)
 
-        self.merge(load_id, rows, rule.bucket_by, rows.schema, combine)
+        def winners(stored: DataFrame) -> DataFrame:
+            rest = [name for name in rows.columns if name not in (*rule.keys, *rule.precedence)]
+            ranked = [*rule.precedence, *rest]
+            new, old = (F.struct(*[side[name] for name in ranked]) for side in (rows, stored))
+            same_key = [rows[name].eqNullSafe(stored[name]) for name in rule.keys]
+            return rows.join(stored, [*same_key, old >= new], "left_anti")
+
+        news = None if all_new else winners
+        self.merge(load_id, rows, rule.bucket_by, rows.schema, combine, news)
 
     def superseded_folders(self) -> list[str]:
         """Bucket folders that the latest commit does not use: older copies and failed writes."""

@@ -2,6 +2,9 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
+
+import pytest
 
 from assaykit.assessment import conform
 from assaykit.plans import merges
@@ -35,6 +38,21 @@ def test_a_late_score_never_replaces_a_newer_one(spark, tmp_path):
     assert tuples(merges.read_set_aside(stored), "load_id", "score_percentage") == [("one", 30.0)]
 
 
+def test_only_buckets_in_which_a_row_wins_are_rewritten(spark, tmp_path):
+    stored = MergedTable(spark, str(tmp_path), buckets=8)
+    estate = [(1, f"A/r{number}", 10.0, day(2)) for number in range(400)]
+
+    def buckets_after(load_id, *rows):
+        merges.merge_current_controls(stored, load_id, controls(spark, *rows))
+        return {Path(path).parent for path in stored.read().inputFiles()}
+
+    first = buckets_after("first", *estate)
+    assert len(first) == 8
+    assert buckets_after("repeated", *estate, (1, "A/r7", 99.0, day(1))) == first
+    assert len(buckets_after("one wins", *estate, (1, "A/r7", 99.0, day(3))) - first) == 1
+    assert tuples(stored.read().groupBy("score_percentage").count()) == [(10.0, 399), (99.0, 1)]
+
+
 def test_the_last_fetched_version_of_a_record_wins_whole(spark, tmp_path):
     stored = MergedTable(spark, str(tmp_path))
     fetches = {
@@ -88,3 +106,26 @@ def test_actions_open_close_and_reopen(spark, tmp_path):
     assert after("nothing listed", 3) == [*closed, untouched]
     reopened = (10, "A", "open", "Low", 1, 4, 2, None)
     assert after("old ones again and one new", 1, 2, 3, 4) == [reopened, closed[1], untouched]
+
+
+@pytest.mark.parametrize("loads", [[[4], [3], [2], [1]], [[1, 4], [3, 1], [2, 4]]])
+def test_late_assessments_take_their_place_in_the_history(spark, tmp_path, loads):
+    tracker = MergedTable(spark, str(tmp_path))
+    visits = [(number, 10, day(number)) for number in (1, 2, 3, 4)]
+    listed = named(spark, "assessments", ("assessment_id", "workspace_id", "requested_at"), visits)
+    advice = [(1, "A", 0.0), (1, "B", 0.0), (3, "A", 90.0), (3, "C", 0.0), (4, "C", 90.0)]
+    columns = ("assessment_id", "control_id", "score_percentage")
+    recommendations = named(spark, "recommendations", columns, advice)
+    actions = conform.with_triage(conform.conform_recommendations(recommendations))
+    for number, keys in enumerate(loads):
+        load = listed.where(listed["assessment_id"].isin(keys))
+        merge_actions(tracker, f"load-{number}", load, actions)
+
+    assert tuples(read_tracker(tracker)) == [
+        (10, "A", "closed", "Low", 1, 3, 2, day(4)),
+        (10, "B", "closed", "Critical", 1, 1, 1, day(2)),
+        (10, "C", "open", "Low", 3, 4, 2, None),
+    ]
+    files = tracker.read().inputFiles()
+    merge_actions(tracker, "all of them again", listed, actions)
+    assert tracker.read().inputFiles() == files

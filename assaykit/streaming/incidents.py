@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaykit.functions.text import or_default
+from assaykit.functions.times import time_literal
 from assaykit.ledger.attempts import JDBC_MODE, failed
 from assaykit.sources.tables import stream_table
+from assaykit.storage.scratch import materialize
 from assaykit.streaming.runner import first_deliveries, start, state_table
 
 # A connection that goes longer than this without a failure has ended its incident.
 QUIET_MINUTES = 30
 
+_KEY = ["connection_name", "first_failed_at"]
+
 
 def start_failure_incidents(
     spark: SparkSession, data_dir: str, output_dir: str, every: str | None = None
@@ -21,13 +27,15 @@ def start_failure_incidents(
     """Keep one row per incident. A late failure may extend an incident or join two into one."""
 
     def absorb(failures: DataFrame, batch_id: str) -> None:
-        arrived = bursts(failures)
-        state_table(failures.sparkSession, output_dir).merge(
+        table, arrived = state_table(failures.sparkSession, output_dir), bursts(failures)
+        near = _within_reach(table.read(), failures) if table.exists() else arrived.limit(0)
+        merged = materialize(merge_bursts(near.unionByName(arrived)))
+        table.merge(
             batch_id,
-            failures,
-            "connection_name",
+            near.unionByName(merged),
+            "date(first_failed_at)",
             arrived.schema,
-            lambda stored: merge_bursts(stored.unionByName(arrived)),
+            lambda stored: stored.join(near, _KEY, "left_anti").unionByName(merged),
         )
 
     failures = (
@@ -70,3 +78,16 @@ def merge_bursts(spans: DataFrame) -> DataFrame:
             F.sum("jdbc_failures").alias("jdbc_failures"),
         )
     )
+
+
+def _within_reach(incidents: DataFrame, failures: DataFrame) -> DataFrame:
+    """The stored incidents that the failures could extend. The scan skips those of other times."""
+    earliest, latest = failures.agg(F.min("logged_at"), F.max("logged_at")).first()
+    if earliest is None:
+        return incidents.limit(0)
+    quiet = F.lit(timedelta(minutes=QUIET_MINUTES))
+    return (
+        incidents.where(F.col("last_failed_at") >= time_literal(earliest) - quiet)
+        .where(F.col("first_failed_at") <= time_literal(latest) + quiet)
+        .join(failures.select("connection_name").distinct(), "connection_name", "left_semi")
+    )

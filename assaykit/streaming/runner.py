@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaykit.session import default_settings
@@ -32,10 +33,14 @@ MOUNTED_FOLDER_SETTINGS = {
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Pass on each key's first row only, however much later its copies come.
 
-    Copies are first dropped per input partition, so that a flood of them is spread over tasks.
+    Copies that are read together are thinned without state, so a flood never reaches one task.
     """
-    by_source = stream.withColumn("_source", F.spark_partition_id())
-    return by_source.dropDuplicates([key, "_source"]).drop("_source").dropDuplicates([key])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 def state_table(spark: SparkSession, output_dir: str) -> MergedTable:
@@ -81,6 +86,6 @@ def start_upserts(
     """Keep, in the job's table, the row of each key that wins by the ``rule``."""
 
     def upsert(batch: DataFrame, batch_id: str) -> None:
-        state_table(batch.sparkSession, output_dir).upsert(batch_id, batch, rule)
+        state_table(batch.sparkSession, output_dir).upsert(batch_id, batch, rule, all_new=True)
 
     return start(stream, output_dir, upsert, every)

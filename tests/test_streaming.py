@@ -29,7 +29,10 @@ def deliver(spark, tmp_path, output_dir):
 
     def run(job, name, rows):
         add_file(tmp_path, name, rows)
-        job(spark, str(tmp_path), output_dir).awaitTermination()
+        query = job(spark, str(tmp_path), output_dir)
+        query.awaitTermination()
+        states = [state.operatorName for state in query.lastProgress.stateOperators]
+        assert states.count("dedupe") <= 1
 
     settings = {"spark.sql.shuffle.partitions": 2, "spark.sql.session.timeZone": "America/New_York"}
     with temporary_settings(spark, settings):
@@ -44,8 +47,8 @@ def test_triage_counts_survive_a_stop_between_table_and_checkpoint(
         add_file(tmp_path, name, [])
     upsert = MergedTable.upsert
 
-    def upsert_and_stop(*arguments):
-        upsert(*arguments)
+    def upsert_and_stop(*arguments, **options):
+        upsert(*arguments, **options)
         raise OSError("application lost")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -123,3 +126,16 @@ def test_a_late_failure_joins_two_incidents(spark, deliver, output_dir):
 
     assert incidents_after(0, 60, 91) == [(minute(at), minute(at), 1) for at in (0, 60, 91)]
     assert incidents_after(30, 60) == [(minute(0), minute(60), 3), (minute(91), minute(91), 1)]
+
+
+def test_a_batch_rewrites_only_the_incidents_of_its_own_days(spark, deliver, output_dir):
+    def files_after(*minutes):
+        shared = {"connection_name": "erp", "status": "FAILED", "run_mode": "jdbc"}
+        rows = [{"attempt_id": at, "logged_at": minute(at), **shared} for at in minutes]
+        deliver(incidents.start_failure_incidents, "query_history", rows)
+        return set(state_table(spark, output_dir).read().inputFiles())
+
+    three_days_long, daily = range(0, 4321, 30), range(14_400, 43_200, 1440)
+    assert files_after(*three_days_long, *daily) & files_after(4330)
+    stored = tuples(state_table(spark, output_dir).read(), "first_failed_at", "last_failed_at")
+    assert stored == [(minute(0), minute(4330)), *[(minute(at), minute(at)) for at in daily]]

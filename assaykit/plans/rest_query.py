@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from assaykit.functions.json_values import object_with
 from assaykit.responses import pages
+from assaykit.responses.typed import typed_values
 from assaykit.session import run_together
 from assaykit.sources.rest import DEFAULT_TIMEOUT, Transport, http_transport, rest_query_scan
 from assaykit.storage.scratch import store
@@ -18,11 +19,17 @@ from assaykit.storage.scratch import store
 
 @dataclass(frozen=True)
 class RestQueryResults:
-    """Three stored tables: every request's outcome, the previewed items, and the errors."""
+    """The stored tables: every request's outcome, the previewed items, and the errors.
+
+    If asked for, there are also the typed ``values`` of all items, and the items ``set_aside`` for
+    not being objects.
+    """
 
     outcomes: DataFrame
     items: DataFrame
     errors: DataFrame
+    values: DataFrame | None = None
+    set_aside: DataFrame | None = None
 
 
 def run_rest_queries(
@@ -33,21 +40,26 @@ def run_rest_queries(
     transport: Transport = http_transport,
     headers: Mapping[str, str] | None = None,
     sample_rows: int = pages.PREVIEW_ITEMS,
+    typed: bool = False,
 ) -> RestQueryResults:
     """Send each query (``request_id``, ``q``), without retrying it or asking for further pages.
 
     The raw answers are stored first, as ``answers``, so that decoding them sends nothing again.
+    With ``typed``, every answer's items are also delivered in full, as typed values.
     """
     answers = rest_query_scan(endpoint, queries, transport, timeout, headers)
     answers = store(answers, f"{output_dir}/answers")
 
-    is_ok = F.col("status_code") == pages.OK
-    shown = pages.explode_items(pages.with_envelope(answers.where(is_ok)), first=sample_rows)
+    decoded = pages.with_envelope(answers.where(F.col("status_code") == pages.OK))
     tables = {
         "outcomes": request_outcomes(answers, sample_rows),
-        "items": shown.select("request_id", "position", F.to_json("item").alias("item_json")),
+        "items": _as_json(pages.explode_items(decoded, first=sample_rows)),
         "errors": pages.response_errors(answers.where("sent"), "failure"),
     }
+    if typed:
+        items = pages.explode_items(decoded)
+        tables["values"] = typed_values(items)
+        tables["set_aside"] = _as_json(items.where(F.col("item").try_cast(object_with()).isNull()))
     writes = [partial(store, rows, f"{output_dir}/{name}") for name, rows in tables.items()]
     return RestQueryResults(*run_together(queries.sparkSession, writes))
 
@@ -76,3 +88,7 @@ def request_outcomes(answers: DataFrame, sample_rows: int = pages.PREVIEW_ITEMS)
         "status_code",
         *[F.when(is_page, fact).alias(name) for name, fact in page_facts.items()],
     )
+
+
+def _as_json(items: DataFrame) -> DataFrame:
+    return items.select("request_id", "position", F.to_json("item").alias("item_json"))

@@ -6,8 +6,6 @@ A page is a response with status 200 whose body is a JSON object, like
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,25 +103,10 @@ def response_summary(responses: DataFrame, *columns: str) -> DataFrame:
 
 
 def item_preview(responses: DataFrame, n: int = PREVIEW_ITEMS) -> DataFrame:
-    """The common record fields of each page's first ``n`` items."""
-    items = page_items(responses, item_type=RECORD, first=n)
-    return items.withColumns(record_fields(F.col("item"))).drop("item")
-
-
-def response_items(
-    responses: DataFrame, schema: str | None = None, n: int | None = PREVIEW_ITEMS
-) -> DataFrame:
-    """Each page's first ``n`` items, or all for ``None``, as the typed struct ``item``.
-
-    ``schema`` is like ``struct<id: bigint>`` and is inferred from the items if left out; a field
-    that comes in several kinds is then read as text. Missing keys are null.
-    """
-    items = page_items(responses, first=n)
-    if schema is None:
-        objects = F.when(js.is_kind(F.col("item"), "object"), F.col("item"))
-        (inferred,) = items.agg(F.schema_of_variant_agg(objects)).first()
-        schema = _as_sql_type(inferred)
-    return items.withColumn("item", F.col("item").try_cast(schema))
+    """The common record fields of each page's first ``n`` items. No body is shuffled."""
+    pages = with_envelope(responses.where(F.col("status_code") == OK), RECORD)
+    items = explode_items(pages, first=n)
+    return items.withColumns(record_fields(F.col("item"))).drop("item").distinct()
 
 
 def response_errors(responses: DataFrame, *columns: str) -> DataFrame:
@@ -143,10 +126,3 @@ def response_errors(responses: DataFrame, *columns: str) -> DataFrame:
         js.as_string(js.member(F.col("json"), "title")).alias("title"),
         "body",
     )
-
-
-def _as_sql_type(variant_schema: str) -> str:
-    """Reword an inferred variant schema as a type to cast to, leaving field names alone."""
-    words = {"OBJECT<": "STRUCT<", "VOID": "STRING", "VARIANT": "STRING"}
-    pattern = r"`[^`]*`|\bOBJECT<|\b(?:VOID|VARIANT)\b(?!:)"
-    return re.sub(pattern, lambda found: words.get(found[0], found[0]), variant_schema)

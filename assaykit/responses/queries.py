@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaykit.responses import pages, paging, profile
+from assaykit.responses import pages, paging, profile, typed
+from assaykit.session import json_session
 from assaykit.sources.tables import read_table
 from assaykit.storage.scratch import scratch_path
 
@@ -21,8 +22,8 @@ def rest_item_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rest_typed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fetched item with all its fields, under a schema inferred from all of them."""
-    return pages.response_items(_responses(spark, data_dir), n=None)
+    """Every fetched item, with the common fields as typed columns and all the rest as JSON."""
+    return typed.response_items(_responses(spark, data_dir), n=None)
 
 
 def rest_response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +61,4 @@ def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rest_responses")
+    return read_table(json_session(spark), data_dir, "rest_responses")

@@ -6,11 +6,12 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from assaykit.responses import pages
+from assaykit.responses import pages, typed
 from assaykit.responses.duckdb_sql import ITEMS
 from assaykit.responses.paging import assemble_extracts
-from assaykit.responses.queries import rest_typed_items
-from tests.support.rows import assert_same_rows, sql_tuples, table, tuples
+from assaykit.responses.queries import rest_page_summary, rest_typed_items
+from assaykit.session import REPEATED_KEYS_SETTING, temporary_settings
+from tests.support.rows import add_file, sql_tuples, table, tuples
 
 SCALARS = st.one_of(
     st.sampled_from([None, True, False, 10**18 - 1, 10**18, 10**45, 7.0, 1e21, 1e-7]),
@@ -56,25 +57,65 @@ def test_record_fields_match_a_plain_reading(spark, items, strays):
     assert found == [(place, *read_record(item)) for place, item in enumerate(items, 1)]
 
 
-def test_item_types_are_inferred_across_pages(spark):
-    first = page(1, [{"id": 1, "mixed": 2, "at": {"VOID": True}, "odd key": None}, None])
-    responses = table(spark, "rest_responses", [first, first, page(2, [{"mixed": "x"}])])
-    items = pages.response_items(responses)
+def put_together(row):
+    rest = json.loads(row["rest"])
+    if row["item"] is None:
+        return rest
+    return rest | {key: value for key, value in row["item"].items() if value is not None}
 
-    assert dict(items.select("item.*").dtypes) == {
-        "at": "struct<VOID:boolean>",
-        "id": "bigint",
-        "mixed": "string",
-        "odd key": "string",
-    }
-    found = tuples(items, "request_id", "position", "item.id", "item.mixed")
-    assert found == [(1, 1, 1, "2"), (1, 2, None, None), (2, 1, None, "x")]
+
+def test_typed_items_lose_nothing_and_stay_narrow(spark):
+    odd = [{"id": 1}, {"ID": 2}, 7, "x", None, [1], {}, {"id": "7", "sum": 2**60 + 1, "on": None}]
+    usual = [
+        {"id": n, "ID": -n, "sum": n / 4 if n % 2 else n, "on": True, f"custom {n}": {"a": [n]}}
+        for n in range(3000)
+    ]
+    recorded = [page(1, odd), page(1, odd), page(2, usual)]
+    items = typed.response_items(table(spark, "rest_responses", recorded), n=None)
+    rows = items.orderBy("request_id", "position").toArrow().to_pylist()
+
+    assert items.select("item.*").dtypes == [("id", "bigint"), ("on", "boolean"), ("sum", "double")]
+    assert list(map(put_together, rows)) == odd + usual
+    assert rows[-1]["item"] == {"id": 2999, "on": True, "sum": 749.75}
+
+
+def test_every_item_gets_a_typed_row_with_all_its_values(spark, data_dir):
+    rows = rest_typed_items(spark, data_dir).toArrow().to_pylist()
+    expected = sql_tuples(f"WITH {ITEMS} SELECT request_id, position, item FROM items", data_dir)
+    found = {(row["request_id"], row["position"]): put_together(row) for row in rows}
+    assert len(rows) == len(expected)
+    assert found == {(key, place): json.loads(item or "null") for key, place, item in expected}
+
+
+def test_each_answer_gives_its_fields_their_own_types(spark):
+    first = [
+        {"a": 1, "b": 1, "c": 1, "d": None, "e": [1], "A": "1"},
+        {"a": None, "b": 2**63, "c": "x"},
+        "not an object",
+    ]
+    repeated_key = {"request_id": 2, "status_code": 200, "body": '{"items": [{"a": 1, "a": true}]}'}
+    items = pages.page_items(table(spark, "rest_responses", [page(1, first), repeated_key]))
+
+    assert tuples(typed.typed_values(items)) == [
+        (1, 1, "A", "string", None, None, None, "1", None),
+        (1, 1, "a", "bigint", 1, None, None, None, None),
+        (1, 1, "b", "double", None, 1.0, None, None, None),
+        (1, 1, "c", "mixed", None, 1.0, None, None, None),
+        (1, 1, "d", "null", None, None, None, None, None),
+        (1, 1, "e", "array", None, None, None, None, "[1]"),
+        (1, 2, "a", "bigint", None, None, None, None, None),
+        (1, 2, "b", "double", None, 2.0**63, None, None, None),
+        (1, 2, "c", "mixed", None, None, None, "x", None),
+        (2, 1, "a", "boolean", None, None, True, None, None),
+    ]
 
 
-def test_every_item_gets_a_typed_row(spark, data_dir):
-    places = rest_typed_items(spark, data_dir).toArrow().select(["request_id", "position"])
-    expected = sql_tuples(f"WITH {ITEMS} SELECT request_id, position FROM items", data_dir)
-    assert_same_rows(zip(*places.to_pydict().values()), expected)
+def test_reading_json_leaves_the_settings_of_a_foreign_session_alone(spark, tmp_path):
+    repeated_key = {"request_id": 1, "status_code": 200, "body": '{"items": [], "items": [{}]}'}
+    add_file(tmp_path, "rest_responses", [repeated_key])
+    with temporary_settings(spark, {REPEATED_KEYS_SETTING: "false"}):
+        assert tuples(rest_page_summary(spark, str(tmp_path)), "item_count") == [(1,)]
+        assert spark.conf.get(REPEATED_KEYS_SETTING) == "false"
 
 
 def test_an_extract_holds_only_the_pages_that_lead_into_each_other(spark):

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from assaykit.sources.catalog import quoted
 from assaykit.sources.connector import option_text
 from assaykit.sources.preview import unique_names
+from assaykit.storage.scratch import materialize
 
 DEFAULT_PROPERTIES = {
     # A database timestamp has no zone; reading it as an instant would shift it.
@@ -25,6 +29,13 @@ DEFAULT_PROPERTIES = {
 # How Spark reports a query that may be sound on its own, but repeats a column name.
 _NOT_A_TABLE = ("COLUMN_ALREADY_EXISTS", "JDBC_EXTERNAL_ENGINE_SYNTAX_ERROR")
 
+# The ways in which databases are asked for no more than so many rows.
+_ROW_CAPS = (
+    "SELECT * FROM {table} FETCH FIRST {rows} ROWS ONLY",
+    "SELECT * FROM {table} LIMIT {rows}",
+    "SELECT TOP {rows} * FROM {table}",
+)
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -55,11 +66,39 @@ def jdbc_query_scan(
     Column names that the database folded to upper case come back in lower case. Spark opens a
     connection per task and closes it when the task ends, however it ends.
     """
-    settings = {**DEFAULT_PROPERTIES, **(properties or {})}
-    database = _Database(spark, url, {name: option_text(it) for name, it in settings.items()})
+    database = _Database.at(spark, url, properties or {})
     table = database.as_table(query)
-    rows = database.read(table, slicing and _slice_conditions(database, table, slicing))
-    return rows.toDF(*[name.lower() if name.isupper() else name for name in rows.columns])
+    return _unfolded(database.read(table, slicing and _slice_conditions(database, table, slicing)))
+
+
+def jdbc_first_rows(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    n: int,
+    properties: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Up to ``n`` rows of a query, where ``n`` is positive, with each value as the database's text.
+
+    The database is asked to stop there too, in the first wording that it accepts. A query that is
+    valid only at the top level is sent as it is, and fetched ``n`` rows at a time. Its columns
+    cannot be pruned or filtered by the database, so its first rows are stored before they are used.
+    """
+    fetch_size = min(n, DEFAULT_PROPERTIES["fetchsize"])
+    database = _Database.at(spark, url, {"fetchsize": fetch_size, **(properties or {})})
+    with database.connect() as connection:
+        names = _result_names(connection, query)
+        table = _subquery(query, names)
+        capped = (f"({cap.format(table=table, rows=n)}) first_rows" for cap in _ROW_CAPS)
+        source = next((it for it in [*capped, table] if _is_readable(connection, it)), None)
+
+    texts = ", ".join(f"{quoted(name)} string" for name in unique_names(names))
+    options = {**database.properties, "customSchema": texts}
+    if source:
+        return _unfolded(spark.read.jdbc(url, source, properties=options)).limit(n)
+    # What Spark appends to the query becomes a comment.
+    rows = spark.read.jdbc(url, "unused", properties={**options, "prepareQuery": f"{query}\n--"})
+    return _unfolded(materialize(rows.limit(n)))
 
 
 @dataclass(frozen=True)
@@ -68,6 +107,11 @@ class _Database:
     url: str
     properties: dict[str, str]
 
+    @classmethod
+    def at(cls, spark: SparkSession, url: str, properties: Mapping[str, object]) -> _Database:
+        settings = {**DEFAULT_PROPERTIES, **properties}
+        return cls(spark, url, {name: option_text(it) for name, it in settings.items()})
+
     def read(self, table: str, conditions: list[str] | None = None) -> DataFrame:
         """Scan a table, with one task per condition.
 
@@ -88,34 +132,59 @@ class _Database:
         return self.read(f"({query}) answer").collect()
 
     def as_table(self, query: str) -> str:
-        """The query as a subquery, which unlike a result needs a distinct name for every column.
-
-        The line break ends a comment with which the query may close.
-        """
-        table = f"({query}\n) remote_rows"
+        """The query as a subquery. A faulty one raises the database's error."""
         try:
-            names = self.spark.read.jdbc(self.url, table, properties=self.properties).columns
+            rows = self.spark.read.jdbc(self.url, _subquery(query, []), properties=self.properties)
+            return _subquery(query, rows.columns)
         except Exception as error:
             if not any(condition in str(error) for condition in _NOT_A_TABLE):
                 raise
-            names = self._result_names(query)
-        usable = unique_names(names)
-        return table if usable == names else f"{table} ({', '.join(usable)})"
+        with self.connect() as connection:
+            return _subquery(query, _result_names(connection, query))
 
-    def _result_names(self, query: str) -> list[str]:
-        """Prepare the bare query without running it. A faulty one raises the database's error."""
+    @contextmanager
+    def connect(self) -> Iterator[JavaObject]:
+        """A connection of the application's own, on which statements are only ever prepared."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self.properties)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        if "driver" in self.properties:
+            loader = java.lang.Thread.currentThread().getContextClassLoader()
+            client = loader.loadClass(self.properties["driver"]).newInstance()
+        else:
+            client = java.sql.DriverManager.getDriver(self.url)
+        connection = client.connect(self.url, properties)
         try:
-            result = connection.prepareStatement(query).getMetaData()
-            width = result.getColumnCount() if result else 0
-            return [result.getColumnLabel(place) for place in range(1, width + 1)]
+            yield connection
         finally:
             connection.close()
 
 
+def _result_names(connection: JavaObject, query: str) -> list[str]:
+    """Prepare a query without running it. A statement that returns no rows is refused."""
+    result = connection.prepareStatement(query).getMetaData()
+    width = result.getColumnCount() if result else 0
+    if not width:
+        raise ValueError("the statement is not a query")
+    return [result.getColumnLabel(place) for place in range(1, width + 1)]
+
+
+def _is_readable(connection: JavaObject, table: str) -> bool:
+    with suppress(Py4JJavaError):
+        return bool(_result_names(connection, f"SELECT * FROM {table}"))
+    return False
+
+
+def _subquery(query: str, names: list[str]) -> str:
+    """Unlike a result, a subquery needs distinct column names. The line break ends a comment."""
+    table, usable = f"({query}\n) remote_rows", unique_names(names)
+    return table if usable == names else f"{table} ({', '.join(usable)})"
+
+
+def _unfolded(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[name.lower() if name.isupper() else name for name in rows.columns])
+
+
 def _slice_conditions(database: _Database, table: str, slicing: Slicing) -> list[str]:
     """Conditions of which every row of the table meets exactly one."""
     column, other = slicing.column, slicing.spread_by

@@ -6,6 +6,7 @@ import re
 import time
 import urllib.error
 import urllib.request
+from contextlib import closing
 from email.message import Message
 from urllib.parse import unquote
 
@@ -14,10 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from assaykit.ledger.batches import screen_batches
-from assaykit.plans.batch_audit import audit_connector_batches, audit_jdbc_batches
+from assaykit.plans.batch_audit import (
+    AccessPath,
+    audit_connector_batches,
+    audit_jdbc_batches,
+    query_audit,
+)
 from assaykit.plans.rest_query import run_rest_queries
+from assaykit.session import temporary_settings
 from assaykit.sources.catalog import InputAudit, scratch_namespace
-from assaykit.sources.jdbc import Slicing, jdbc_query_scan
+from assaykit.sources.jdbc import Slicing, jdbc_first_rows, jdbc_query_scan
 from assaykit.sources.oauth import TokenCredentials, signing_transport
 from assaykit.sources.rest import Request, http_transport
 from tests.support.awkward_data import INVOICES
@@ -152,10 +159,48 @@ def test_a_database_batch_goes_on_after_a_failure(spark, database, tmp_path):
     assert tuples(audit.refused) == [(2, "run_mode is not jdbc")]
 
 
-def test_a_sample_of_no_rows_still_checks_the_query(spark, database, tmp_path):
-    batches = [batch(1, ["SELECT * FROM invoice", ""], sample_rows="0")]
-    audit = audit_jdbc_batches(table(spark, "query_batches", batches), database, str(tmp_path))
-    assert tuples(audit.ledger, "query_index", "row_count") == [(1, 0), (2, -1)]
+def test_a_sample_of_no_rows_still_runs_the_query(spark, database, tmp_path):
+    queries = ["SELECT * FROM invoice", "", "SELECT 1 / id AS ratio FROM invoice"]
+    batches = table(spark, "query_batches", [batch(1, queries, sample_rows="0")])
+    audit = audit_jdbc_batches(batches, database, str(tmp_path))
+    assert tuples(audit.ledger, "query_index", "row_count") == [(1, 0), (2, -1), (3, -1)]
+    assert audit.preview(1, 1).isEmpty()
+
+
+def test_the_database_is_asked_to_stop_and_top_level_sql_is_run(spark, database, capsys):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        jdbc_first_rows(spark, database, "SELECT id FROM invoice", 3).explain()
+    assert "FETCH FIRST 3 ROWS ONLY" in capsys.readouterr().out
+
+    top_level = "SELECT id + 100 AS z, id AS a FROM invoice ORDER BY id FOR READ ONLY WITH UR"
+    assert tuples(jdbc_first_rows(spark, database, top_level, 2), "a") == [("0",), ("1",)]
+
+
+def test_connections_are_released_after_success_and_failure(spark, database, tmp_path):
+    def open_connections():
+        query = "SELECT xid FROM SYSCS_DIAG.TRANSACTION_TABLE WHERE type = 'UserTransaction'"
+        return jdbc_query_scan(spark, database, query).count()
+
+    before = open_connections()
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database)):
+        assert open_connections() == before + 1
+    queries = ["SELECT * FROM invoice", "SELEKT", "SELECT 1 / (id - 2) AS ratio FROM invoice"]
+    audit_jdbc_batches(table(spark, "query_batches", [batch(1, queries)]), database, str(tmp_path))
+    assert open_connections() == before
+
+
+def test_finished_batches_keep_their_ledger_when_the_audit_is_stopped(spark, tmp_path):
+    answers = [(7, spark.range(1))]
+
+    def probe(*_):
+        if not answers:
+            raise SystemExit
+        return answers.pop()
+
+    batches = table(spark, "query_batches", [batch(1, ["q"]), batch(2, ["q"])])
+    with pytest.raises(SystemExit):
+        query_audit(batches, AccessPath("jdbc", probe, lambda it: it), str(tmp_path), 1)
+    assert tuples(spark.read.parquet(str(tmp_path / "ledger")), "row_count") == [(7,)]
 
 
 def test_a_connector_gets_options_as_text_and_a_slow_query_times_out(
@@ -213,6 +258,16 @@ def test_each_rest_query_has_its_own_outcome(spark, tmp_path):
     ]
 
 
+def test_typed_answers_deliver_every_object_and_set_other_items_aside(spark, tmp_path):
+    body = json.dumps({"items": [{"id": number} for number in range(30)] + [None, [1]]})
+    queries = frame(spark, "request_id bigint, q string", [(1, "q")])
+    results = run_rest_queries(
+        ENDPOINT, queries, str(tmp_path), transport=lambda _: (200, body), typed=True
+    )
+    assert tuples(results.values, "position", "integer_value") == [(n + 1, n) for n in range(30)]
+    assert tuples(results.set_aside) == [(1, 31, "null"), (1, 32, "[1]")]
+
+
 def test_an_http_refusal_is_an_answer(monkeypatch):
     def refuse(post, timeout):
         assert (post.method, post.data, timeout) == ("POST", b"{}", 9)

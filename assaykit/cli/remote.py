@@ -12,6 +12,7 @@ from assaykit.ledger.attempts import CONNECTOR_MODE, JDBC_MODE
 from assaykit.ledger.batches import DEFAULT_SAMPLE_ROWS, DEFAULT_TIMEOUT_SECONDS
 from assaykit.plans.batch_audit import BatchAudit, audit_connector_batches, audit_jdbc_batches
 from assaykit.plans.rest_query import run_rest_queries
+from assaykit.plans.support_packs import write_support_packs
 from assaykit.responses.paging import assemble_extracts
 from assaykit.session import build_session
 from assaykit.sources.connector import connector_query_scan
@@ -51,6 +52,7 @@ def audit_rest(args: argparse.Namespace) -> None:
         transport=transport,
         headers=args.headers,
         sample_rows=args.sample_rows,
+        typed=args.typed,
     )
     results.outcomes.orderBy("request_id").show()
 
@@ -76,8 +78,15 @@ def extract_pages(args: argparse.Namespace) -> None:
     extracts.states.write.parquet(f"{args.output_dir}/states")
 
 
+def support_packs(args: argparse.Namespace) -> None:
+    """Save, for each connection, the queries that still fail and their likely culprits."""
+    spark, tables = build_session(), ("query_history", "rest_responses")
+    records = (read_table(spark, args.data_dir, name) for name in tables)
+    print(write_support_packs(*records, args.output_dir))
+
+
 def add_commands(commands: Commands) -> None:
-    """Declare the three audits and the three extracts."""
+    """Declare the three audits, the three extracts and the support packs."""
     parser = add_command(commands, audit_jdbc)
     _add_database(parser)
     _add_audit(parser, "query batches", DEFAULT_TIMEOUT_SECONDS)
@@ -91,6 +100,7 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--headers", type=json_object, help="JSON file of further HTTP headers")
     parser.add_argument("--oauth", type=json_object, help="JSON file of token credentials")
     parser.add_argument("--connections", type=int, default=4, help="requests in flight at once")
+    parser.add_argument("--typed", action="store_true", help="also save all items as typed values")
     _add_audit(parser, "request_id and q", DEFAULT_TIMEOUT)
 
     parser = add_command(commands, extract_jdbc)
@@ -110,6 +120,10 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--data-dir", required=True, help="holds the table rest_responses")
     parser.add_argument("--output-dir", required=True, help="new folder for items and states")
 
+    parser = add_command(commands, support_packs)
+    parser.add_argument("--data-dir", required=True, help="holds query_history and rest_responses")
+    parser.add_argument("--output-dir", required=True, help="gets the folder support_packs")
+
 
 def _add_connector(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", required=True, help="the connector's data source name")

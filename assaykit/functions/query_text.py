@@ -12,7 +12,26 @@ from pyspark.sql import functions as F
 _STRING_LITERAL = r"(?:'[^']*+')++"
 _FREE_NUMBER = r"(?<![a-z_0-9])[0-9]++(?![a-z_])"
 _PLACEHOLDER_LIST = r"\?(?:, \?)++"
-_TABLE_NAME = r"\b(?:from|join) ([a-z_][a-z0-9_.]*+)"
+
+_NAME_PART = r'(?:[\p{L}_][\p{L}\d_$#]*+|"[^"]*+"|`[^`]*+`|\[[^\]]*+\])'
+# Comments and literals match too, so that nothing within them does, but they leave the group empty.
+# A call is one token together with its opening parenthesis.
+_TOKEN = (
+    r"(?s)--[^\n]*+|/\*.*?\*/|'[^']*+'|\bis\s++(?:not\s++)?distinct\s++from\b|\b(?:lateral|only)\b"
+    rf"|((?:select|from|join)\b|{_NAME_PART}(?:\.{_NAME_PART})*+\(?|[(),;])"
+)
+_AFTER_TABLES = ("select", "where", "group", "having", "order", "window", "limit", "values", ";")
+_DEFINED_NAME = r"(?:\bwith(?: recursive)?|,) ([^ (]++)(?: ?\([^()]*+\))? as ?(?:materialized )?\("
+
+# What errors of each kind commonly say. The first kind that fits counts.
+FAILURE_WORDINGS = {
+    "outage": "no answer|time[d ]*out|gave up|gateway|unavailable|too many|socket|log-?in"
+    "|password|(?:link|connection) (?:closed|reset|refused|lost)",
+    "denied": "may not|denied|not (?:allowed|authori[sz]ed|permitted)|privilege|permission",
+    "missing": "(?:table|view|relation|object).{0,200}?(?:not found|(?:does not|doesn't) exist)"
+    "|(?:no such|unknown|invalid) (?:table|view|relation|object)",
+    "faulty_query": "syntax|pars(?:e|ing)|statement|column|ambiguous|by zero",
+}
 
 _ERROR_CLASS = r"\A([A-Za-z0-9]++): "
 _ANY_CLASS_NAME = r"(?<![\w.$])[\w.$]++(?<=Exception|Error):"
@@ -33,9 +52,48 @@ def query_shape(sql: Column) -> Column:
     return F.regexp_replace(shape, _PLACEHOLDER_LIST, "?")
 
 
-def tables_read(shape: Column) -> Column:
-    """The distinct names after ``from`` and ``join`` in a query shape, sorted."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(shape, F.lit(_TABLE_NAME))))
+def tables_read(sql: Column) -> Column:
+    """The distinct tables in a query's ``from`` clauses: unquoted, in lower case and sorted.
+
+    One pass over the tokens keeps, for each open parenthesis, what is being read there: an
+    **e**xpression, a **s**elect, the place of a **t**able, or the rest of a **f**rom clause.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        mode, outer = F.left(state["modes"], F.lit(1)), F.substr(state["modes"], F.lit(2))
+        opens, is_keyword = token.endswith("("), token.isin(*_AFTER_TABLES)
+        wants_table = F.concat(mode, token).isin("sfrom", "fjoin", "f,")
+        modes = (
+            F.when(opens & (mode == "t"), F.when(token == "(", "tf").otherwise("ef"))
+            .when(opens, F.concat(F.lit("e"), mode))
+            .when(token == ")", "")
+            .when(is_keyword, "s")
+            .when(wants_table, "t")
+            .otherwise(F.translate(mode, "t", "f"))
+        )
+        is_table = (mode == "t") & (modes == "f") & (token != ",")
+        names = F.when(is_table, F.array_append(state["names"], token)).otherwise(state["names"])
+        return F.struct(F.concat(modes, outer).alias("modes"), names.alias("names"))
+
+    def scan(tokens: Column) -> Column:
+        start = F.struct(F.lit("e"), F.array()).cast("struct<modes: string, names: array<string>>")
+        named = F.aggregate(tokens, start, step)["names"]
+        defined = F.regexp_extract_all(F.array_join(tokens, " "), F.lit(_DEFINED_NAME))
+        return F.sort_array(F.array_except(*[F.transform(it, unquoted) for it in (named, defined)]))
+
+    def unquoted(name: Column) -> Column:
+        return F.translate(name, '"`[]', "")
+
+    lowered = F.translate(sql, string.ascii_uppercase, string.ascii_lowercase)
+    tokens = F.array_remove(F.regexp_extract_all(lowered, F.lit(_TOKEN)), "")
+    return F.transform(F.array(tokens), scan)[0]
+
+
+def failure_kind(message: Column) -> Column:
+    """Which of the ``FAILURE_WORDINGS`` the first line of an error has; null for none."""
+    line = F.substring_index(message, "\n", 1)
+    kinds = [F.when(line.rlike(f"(?i){it}"), kind) for kind, it in FAILURE_WORDINGS.items()]
+    return F.coalesce(*kinds)
 
 
 def error_class(message: Column) -> Column:
@@ -49,11 +107,11 @@ def error_text(message: Column) -> Column:
 
 
 def error_wording(message: Column) -> Column:
-    """The plain, lower-case words of a message.
+    """The plain words of a message.
 
     Exception classes, stack frames, tickets, quoted names, hosts and numbers are left out.
     """
     wording = error_text(message)
     for incidental in _INCIDENTALS:
         wording = F.regexp_replace(wording, incidental, " ")
-    return F.lower(F.trim(wording))
+    return F.trim(wording)

@@ -28,6 +28,11 @@ def failed() -> Column:
     return F.col("status") == FAILED
 
 
+def elapsed_seconds() -> Column:
+    """A ledger row's run time, whichever unit it was recorded in."""
+    return F.coalesce("elapsed_seconds", F.col("elapsed_ms") / 1000)
+
+
 def full_count() -> Column:
     """Whether a ledger row's ``row_count`` is that of the whole result."""
     return _usable_count().isNotNull() & (F.col("run_mode") == CONNECTOR_MODE)
@@ -51,7 +56,7 @@ def conform_ledger(history: DataFrame) -> DataFrame:
         "connection_name",
         "run_mode",
         "status",
-        _elapsed_seconds().alias("elapsed_seconds"),
+        elapsed_seconds().alias("elapsed_seconds"),
         _usable_count().alias("row_count"),
         full_count().alias("count_is_full"),
         error_class(F.col("error_message")).alias("error_class"),
@@ -62,7 +67,7 @@ def conform_ledger(history: DataFrame) -> DataFrame:
 
 def batch_run_summary(history: DataFrame) -> DataFrame:
     """Each run of a query list in one row: its size, its time, and the first query that failed."""
-    keys, seconds = ["batch_run_id", "connection_name", "run_mode"], _elapsed_seconds()
+    keys, seconds = ["batch_run_id", "connection_name", "run_mode"], elapsed_seconds()
     failure = F.struct("query_index", "attempt_id", "query_text", "error_message")
     attempts = distinct_attempts(
         history,
@@ -87,7 +92,7 @@ def latency_quantiles(history: DataFrame) -> DataFrame:
     """Estimate the median and tail run times of successes, per connection and mode."""
     keys, seconds = ["connection_name", "run_mode"], F.col("seconds")
     return (
-        distinct_attempts(history.where(succeeded()), *keys, _elapsed_seconds().alias("seconds"))
+        distinct_attempts(history.where(succeeded()), *keys, elapsed_seconds().alias("seconds"))
         .where(_is_duration(seconds))
         .groupBy(*keys)
         .agg(
@@ -98,10 +103,6 @@ def latency_quantiles(history: DataFrame) -> DataFrame:
     )
 
 
-def _elapsed_seconds() -> Column:
-    return F.coalesce("elapsed_seconds", F.col("elapsed_ms") / 1000)
-
-
 def _is_duration(seconds: Column) -> Column:
     return is_finite(seconds) & (seconds >= 0)
 

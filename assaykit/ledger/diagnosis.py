@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaykit.functions.query_text import query_shape, tables_read
+from assaykit.functions.query_text import failure_kind, query_shape, tables_read
 from assaykit.functions.text import digest, or_default
 from assaykit.functions.times import whole_seconds_between
 from assaykit.ledger.attempts import (
@@ -50,39 +50,50 @@ def problem_queries(history: DataFrame) -> DataFrame:
 
 
 def table_failures(history: DataFrame) -> DataFrame:
-    """The remote tables that failed queries read, and whether any query still gets through.
+    """The remote tables that failed queries read, and whether the table is to blame.
 
-    The verdict is ``never_read`` without a single success, which points at a missing grant or
-    table, ``failing`` if the latest attempt failed, and ``recovered`` otherwise.
+    A table is *refused* by an error that denies access or finds no such table, if the error names
+    it or the query reads no other. The verdict is ``denied`` or ``missing`` while the latest
+    refusal stands, and ``recovered`` after a success. Outages, faulty queries and other errors say
+    nothing against a table: it is then ``readable`` if it was ever read, and else ``untested``.
     """
-    tables = tables_read(query_shape(F.col("query_text"))).alias("tables")
-    decided = history.where(succeeded() | failed())
-    attempt, success, failure = F.struct(*CHRONOLOGY), F.col("success"), F.col("failure")
+    attempts = distinct_attempts(
+        history.where(succeeded() | failed()),
+        "connection_name",
+        "status",
+        "logged_at",
+        tables_read(F.col("query_text")).alias("tables"),
+        F.when(failed(), F.substring_index("error_message", "\n", 1)).alias("error"),
+    )
+    attempt, kind = F.struct(*CHRONOLOGY, "kind"), F.col("kind")
+    name = F.substring_index("remote_table", ".", -1)
+    is_named = F.contains(*[_as_words(it) for it in (F.col("error"), name)])
+    refuses = kind.isin("denied", "missing") & ((F.size("tables") == 1) | is_named)
+    success, refusal = F.col("success"), F.col("refusal")
     verdict = (
-        F.when(success.isNull(), "never_read")
-        .when(failure > success, "failing")
-        .otherwise("recovered")
+        F.when(success > refusal, "recovered")
+        .when(refusal.isNotNull(), refusal["kind"])
+        .when(success.isNotNull(), "readable")
+        .otherwise("untested")
     )
     return (
-        distinct_attempts(decided, "connection_name", "status", "logged_at", tables)
+        attempts.withColumn("kind", failure_kind(F.col("error")))
         # A plain explode would add a filter for empty lists, which reads every text twice.
         .withColumn("remote_table", F.explode_outer("tables"))
         .groupBy("connection_name", "remote_table")
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(failed()).alias("failures"),
+            F.count_if(refuses).alias("refusals"),
+            F.count_if(kind == "outage").alias("outages"),
+            F.count_if(kind == "faulty_query").alias("faulty_queries"),
+            F.max(F.when(failed(), F.col("logged_at"))).alias("last_failure_at"),
             F.max(F.when(succeeded(), attempt)).alias("success"),
-            F.max(F.when(failed(), attempt)).alias("failure"),
-        )
-        .dropna(subset=["remote_table", "failure"])
-        .withColumns(
-            {
-                "last_success_at": success["logged_at"],
-                "last_failure_at": failure["logged_at"],
-                "verdict": verdict,
-            }
+            F.max(F.when(refuses, attempt)).alias("refusal"),
         )
-        .drop("success", "failure")
+        .dropna(subset=["remote_table", "last_failure_at"])
+        .withColumns({"last_success_at": success["logged_at"], "verdict": verdict})
+        .drop("success", "refusal")
     )
 
 
@@ -210,3 +221,8 @@ def _attempts_by_query(history: DataFrame, column: str, order: Order) -> Ordered
         order,
         source_keys=rows.select("connection_name", "query_text"),
     )
+
+
+def _as_words(text: Column) -> Column:
+    """The text's lower-case words, each with a blank on both sides."""
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"(?U)\W++", " "), F.lit(" "))

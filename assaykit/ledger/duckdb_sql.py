@@ -39,20 +39,6 @@ _SHAPED = r"""shaped AS (
            regexp_replace(trim(spaced, ' '), '\?(, \?)+', '?', 'g') AS query_shape
     FROM attempts WHERE query_text IS NOT NULL)"""
 
-TABLE_FAILURES = rf"""WITH {ATTEMPTS}, {_SHAPED},
-reads AS (
-    SELECT *, unnest(list_distinct(
-        regexp_extract_all(query_shape, '\b(?:from|join) ([a-z_][a-z0-9_.]*)', 1))) AS remote_table
-    FROM shaped WHERE status IN ('FAILED', 'SUCCESS'))
-SELECT connection_name, remote_table, count(*) AS attempts,
-       count(*) FILTER (status = 'FAILED') AS failures,
-       max(logged_at) FILTER (status = 'SUCCESS') AS last_success_at,
-       max(logged_at) FILTER (status = 'FAILED') AS last_failure_at,
-       CASE WHEN failures = count(*) THEN 'never_read'
-            WHEN last(status ORDER BY logged_at, attempt_id) = 'FAILED' THEN 'failing'
-            ELSE 'recovered' END AS verdict
-FROM reads GROUP BY 1, 2 HAVING failures > 0"""
-
 PROBLEM_QUERIES = f"""WITH {ATTEMPTS}, {_SHAPED},
 shapes AS (
     SELECT connection_name, query_shape, count(*) AS attempts,

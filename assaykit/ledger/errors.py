@@ -16,9 +16,10 @@ from assaykit.storage.scratch import materialize
 
 NO_WORDING = "(no message)"
 
-# An unquoted name is taken to be at most this many words, and at most this share of a wording.
+# An unquoted name is taken to be at most this many words.
 NAME_WORDS = 3
-NAME_SHARE = 0.25
+# A word is rare if the words around it occur in this many times as many wordings as it does.
+RARITY = 5
 
 
 def frequent_errors(history: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -45,8 +46,8 @@ def frequent_errors(history: DataFrame, min_share: float = 0.01) -> DataFrame:
 def error_causes(history: DataFrame) -> DataFrame:
     """Group failures by cause, and count the connections that each cause affects.
 
-    Messages are reduced to their wording. Wordings that differ only by what could be a name, or
-    are chained by such, are one cause, which is called after the shortest of them.
+    Messages are reduced to their wording. Wordings that differ only in a few words that are rare
+    or are capitalised like names are one cause, which is called after the shortest of them.
     """
     attempts = distinct_attempts(
         history.where(failed()), "connection_name", "logged_at", "error_message"
@@ -59,7 +60,7 @@ def error_causes(history: DataFrame) -> DataFrame:
             F.min("logged_at").alias("first_seen_at"),
             F.max(F.struct(*CHRONOLOGY, "error_message")).alias("latest"),
         )
-        .withColumn("node", F.xxhash64("wording"))
+        .withColumn("node", F.xxhash64(F.lower("wording")))
     )
     groups = connected_components(_near_copies(sightings.select("node", "wording").distinct()))
     latest = F.max("latest")
@@ -67,7 +68,7 @@ def error_causes(history: DataFrame) -> DataFrame:
         skew_join(sightings, groups, "node", "left")
         .groupBy(F.coalesce("component", "node").alias("cause_id"))
         .agg(
-            F.min(F.struct(F.length("wording"), "wording"))["wording"].alias("cause"),
+            F.lower(F.min(F.struct(F.length("wording"), "wording"))["wording"]).alias("cause"),
             F.sum("failures").alias("failures"),
             F.count_distinct("connection_name").alias("connections"),
             F.min("first_seen_at").alias("first_seen_at"),
@@ -78,26 +79,51 @@ def error_causes(history: DataFrame) -> DataFrame:
 
 
 def _near_copies(wordings: DataFrame) -> DataFrame:
-    """Edges between wordings that have the same words once each leaves out a short run of them.
+    """Edges between wordings that have the same words once each leaves out what may be a name.
 
     What remains is a core, identified by the XOR of its words' hashes. A wording is linked only to
     the least one with the same core, so a million variants make a million edges, not all pairs.
     """
+    words = F.col("words")
 
-    def xor(hashes: Column, start: Column) -> Column:
-        return F.aggregate(hashes, start, lambda total, word: total.bitwiseXOR(word))
+    def xor(run: Column, start: Column) -> Column:
+        return F.aggregate(run["word"], start, lambda total, word: total.bitwiseXOR(word))
 
-    def cores_without(count: int) -> Column:
-        cores = F.transform(words, lambda _, at: xor(F.slice(words, at + 1, count), F.col("whole")))
-        return F.when(F.size(words) * NAME_SHARE >= count, cores).otherwise(F.array())
+    def without(run: Column) -> Column:
+        uses = or_default(F.array_max(run["uses"]), 0)
+        return F.struct(xor(run, F.col("whole")).alias("core"), uses.alias("uses"))
 
-    words = F.col("words")
-    hashes = F.transform(F.array_distinct(F.split("wording", " ")), lambda word: F.xxhash64(word))
-    all_cores = F.concat(F.array("whole"), *map(cores_without, range(1, NAME_WORDS + 1)))
-    cores = (
-        wordings.select("node", hashes.alias("words"))
+    def without_runs_of(count: int) -> Column:
+        return F.transform(words, lambda _, at: without(F.slice(words, at + 1, count)))
+
+    all_cores = F.array_distinct(F.concat(*map(without_runs_of, range(NAME_WORDS + 1))))
+    cores = materialize(
+        _with_word_uses(wordings)
         .withColumn("whole", xor(words, F.lit(0).cast("bigint")))
-        .select(F.col("node").alias("left"), F.explode(all_cores).alias("core"))
+        .select(F.col("node").alias("left"), F.inline(all_cores))
+        .where("core != 0")
+    )
+    variants = cores.groupBy("core").agg(F.count("*").alias("variants")).where("variants > 1")
+    named = skew_join(cores, variants, "core").where(F.col("uses") * RARITY <= F.col("variants"))
+    least = named.groupBy("core").agg(F.min("left").alias("right"))
+    return skew_join(named, least, "core").select("left", "right")
+
+
+def _with_word_uses(wordings: DataFrame) -> DataFrame:
+    """Each wording's ``words`` in order, hashed, with the number of wordings that use them.
+
+    That number is 0 for a capitalised word within a wording that is mostly in lower case.
+    """
+    spellings = F.array_distinct(F.split("wording", " "))
+    capitals = F.regexp_count("wording", F.lit(r" \p{Lu}"))
+    is_name = F.col("mostly_lower") & (F.col("pos") > 0) & F.col("col").rlike(r"^\p{Lu}\p{Ll}")
+    words = (
+        wordings.withColumn("mostly_lower", 2 * capitals < F.size(spellings))
+        .withColumn("spelt", F.xxhash64("wording"))
+        .select("node", "spelt", "mostly_lower", F.posexplode(spellings))
+        .withColumns({"word": F.xxhash64(F.lower("col")), "is_name": is_name})
     )
-    least = cores.groupBy("core").agg(F.min("left").alias("right"))
-    return skew_join(cores, least, "core").select("left", "right")
+    counted = skew_join(words, words.groupBy("word").count(), "word")
+    uses = F.when(F.col("is_name"), 0).otherwise(F.col("count"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "word", uses.alias("uses"))))
+    return counted.groupBy("node", "spelt").agg(in_order.alias("words"))

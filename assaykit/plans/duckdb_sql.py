@@ -39,3 +39,27 @@ SELECT assessment_id, position AS record_number, severity,
        score_percentage, threshold_percentage, gap_to_threshold,
        nullif({stripped("recommendation")}, '') AS recommendation
 FROM plan"""
+
+OPEN_FAILURES = """WITH probes AS (
+    SELECT connection_name, run_mode AS access_path, attempt_id AS probe_id, query_text,
+           logged_at AS failed_at, query_index, NULL::INTEGER AS status_code,
+           coalesce(elapsed_seconds, elapsed_ms / 1000) AS elapsed_seconds,
+           error_message AS error_detail, status = 'SUCCESS' AS passed
+    FROM query_history WHERE run_mode IN ('jdbc', 'spark')
+    UNION
+    SELECT connection_name, 'rest', request_id, q, received_at, NULL, status_code, NULL, body,
+           coalesce(status_code = 200, false)
+    FROM rest_responses),
+aged AS (
+    SELECT *, row_number() OVER (PARTITION BY connection_name, access_path, query_text
+                                 ORDER BY failed_at DESC, probe_id DESC) AS age,
+           if(passed, failed_at, NULL) AS passed_at
+    FROM probes)
+SELECT * EXCLUDE (passed, age, passed_at),
+       coalesce(min(age) FILTER (passed) OVER query - 1, count(*) OVER query) AS failures,
+       CASE WHEN max(passed_at) OVER (PARTITION BY connection_name, access_path) > failed_at
+                THEN 'query'
+            WHEN max(passed_at) OVER (PARTITION BY connection_name) > failed_at THEN 'path'
+            ELSE 'connection' END AS suspect
+FROM aged WINDOW query AS (PARTITION BY connection_name, access_path, query_text)
+QUALIFY age = 1 AND NOT passed"""

@@ -17,9 +17,11 @@ from assaykit.assessment.snapshot import build_snapshot
 from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_id, snapshot_stamp
 from assaykit.functions.text import strip_to_null
 from assaykit.plans import snapshot
+from assaykit.plans.support_packs import read_support_packs, write_support_packs
 from assaykit.report.document import read_reports, write_reports
 from assaykit.report.spreadsheet import read_action_plans, write_action_plans
 from assaykit.sources.catalog import scratch_namespace
+from assaykit.sources.tables import read_table
 from assaykit.storage.scratch import scratch_path
 
 
@@ -72,7 +74,11 @@ def report_document(
 ) -> DataFrame:
     """Save every assessment's HTML report, without publishing tables, and list the documents."""
     built = build_snapshot(Installation().read_inputs(mount_scores(spark, data_dir)), taken_at)
-    folder = write_reports(built, scratch_path(spark, "snapshot_files"), snapshot.SNAPSHOT_TABLES)
-    stamp = F.lit(snapshot_id(taken_at)).alias("snapshot_id")
-    reports = read_reports(spark, folder)
-    return reports.select("assessment_id", stamp, "document", "sections", "html")
+    folder = write_reports(built, scratch_path(spark, "snapshot_files"), written_tables=[])
+    return read_reports(spark, folder).withColumn("snapshot_id", F.lit(snapshot_id(taken_at)))
+
+
+def connection_support_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each connection's still failing queries as a pack for support, and list them."""
+    records = (read_table(spark, data_dir, name) for name in ("query_history", "rest_responses"))
+    return read_support_packs(spark, write_support_packs(*records, scratch_path(spark, "support")))

@@ -12,17 +12,19 @@ the hash of a whole n-gram, after summing in the task, and no frequent word make
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaykit.llm.batches import map_texts, struct_array, text_batches
 from assaykit.llm.hash_arrays import BLOCK_SCHEMA, HashArrays
 from assaykit.llm.words import Words, extend_hash
+from assaykit.storage.files import create_text, list_names, read_text
 from assaykit.storage.scratch import releasing_shuffles, scratch_path, unique_name
 from assaykit.storage.task_files import arrow_uri
 
@@ -30,6 +32,7 @@ ORDER = 3
 # Each shard of a table takes the n-grams of at most this much training text.
 SHARD_TEXT_BYTES = 8 << 20
 
+_DESCRIPTION_FILE = "model.json"
 _START, _END = np.uint64(1), np.uint64(2)
 
 # An n-gram's counters are its occurrences and its adjusted count, the number of distinct tokens
@@ -51,6 +54,13 @@ class Level:
     adjusted_total: int
     with_count: tuple[int, ...]
 
+    @classmethod
+    def described(cls, spark: SparkSession, folder: str, description: dict) -> Level:
+        """The finished level that an entry of a model's description stands for."""
+        occurrences, adjusted_total, *with_count = description["sums"]
+        table = _table(spark, folder, description).mappable(spark)
+        return cls(table, occurrences, adjusted_total, tuple(with_count))
+
     @property
     def discounts(self) -> np.ndarray:
         """What is taken off counts of 0, 1, 2, and 3 or more.
@@ -79,7 +89,7 @@ class KneserNeyModel:
         folder: str | None = None,
         shard_text_bytes: int = SHARD_TEXT_BYTES,
     ) -> KneserNeyModel:
-        """Count all n-grams of all texts into ``folder``, by default within the shared folder.
+        """Count all n-grams of all texts into a new ``folder``, by default in the shared folder.
 
         A null text is empty, so it adds just an end token. Repeated rows count again. A model
         without any training text knows one token, the unknown one, and gives it probability 1.
@@ -87,21 +97,32 @@ class KneserNeyModel:
         if order < 1:
             raise ValueError("The order must be at least 1.")
         spark, texts = docs.sparkSession, docs.select("text")
-        root = arrow_uri(spark, folder or scratch_path(spark, "language_model"))
+        folder = folder or scratch_path(spark, "language_model")
+        if list_names(spark, folder):
+            raise FileExistsError(folder)
         (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
         shard_bits = ((size or 0) // shard_text_bytes).bit_length()
 
-        levels: list[Level] = []
+        descriptions, longer = [], None
         with releasing_shuffles(spark):
             for n in range(order, 0, -1):
-                table = HashArrays(
-                    f"{root}/{unique_name(f'order_{n}')}",
-                    shard_bits,
-                    width=_WIDTH if levels else 1,
-                    fingerprint_bits=64 if n == 1 else 32,
-                )
-                levels.insert(0, _count(texts, n, table, levels[0] if levels else None))
-        return cls(tuple(levels))
+                layout = {
+                    "shard_bits": shard_bits,
+                    "width": _WIDTH if longer else 1,
+                    "fingerprint_bits": 64 if n == 1 else 32,
+                }
+                description = {"name": unique_name(f"order_{n}"), "layout": layout}
+                description["sums"] = _count(texts, n, _table(spark, folder, description), longer)
+                descriptions.insert(0, description)
+                longer = Level.described(spark, folder, description)
+        create_text(spark, f"{folder}/{_DESCRIPTION_FILE}", json.dumps(descriptions))
+        return cls.load(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KneserNeyModel:
+        """The model that ``train`` left in a folder."""
+        descriptions = json.loads(read_text(spark, f"{folder}/{_DESCRIPTION_FILE}"))
+        return cls(tuple(Level.described(spark, folder, it) for it in descriptions))
 
     @property
     def train_tokens(self) -> int:
@@ -185,8 +206,12 @@ class _Tokens:
         return np.add.reduceat(self.predicted(values), self.starts)
 
 
-def _count(texts: DataFrame, n: int, table: HashArrays, longer: Level | None) -> Level:
-    """Fill the table of order ``n``, given the finished level above it."""
+def _table(spark: SparkSession, folder: str, description: dict) -> HashArrays:
+    return HashArrays(arrow_uri(spark, f"{folder}/{description['name']}"), **description["layout"])
+
+
+def _count(texts: DataFrame, n: int, table: HashArrays, longer: Level | None) -> list[int]:
+    """Fill the table of order ``n``, given the finished level above it, and return its sums."""
 
     def count_run(tokens: _Tokens) -> Iterator[pa.RecordBatch]:
         ngrams = tokens.ngrams(n + 1 if longer else n)
@@ -205,8 +230,7 @@ def _count(texts: DataFrame, n: int, table: HashArrays, longer: Level | None) ->
         for batch in text_batches(batches):
             yield from count_run(_Tokens.of(batch["text"]))
 
-    sums = table.write(texts.mapInArrow(count, BLOCK_SCHEMA), _summary).tolist()
-    return Level(table.mappable(texts.sparkSession), sums[0], sums[1], tuple(sums[2:]))
+    return table.write(texts.mapInArrow(count, BLOCK_SCHEMA), _summary).tolist()
 
 
 def _summary(counters: np.ndarray) -> np.ndarray:

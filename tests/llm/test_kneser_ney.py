@@ -1,6 +1,7 @@
 """The language model against the textbook formulas over dictionaries."""
 
 import math
+import shutil
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -102,6 +103,16 @@ def test_a_model_of_nothing_is_never_surprised(spark):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_a_saved_model_is_loaded_from_anywhere_and_never_replaced(spark, tmp_path):
+    docs = documents(spark, ROWS)
+    scores = tuples(KneserNeyModel.train(docs, folder=str(tmp_path / "model")).score(docs))
+    copy = str(shutil.copytree(tmp_path / "model", tmp_path / "odd name 100%"))
+
+    assert tuples(KneserNeyModel.load(spark, copy).score(docs)) == scores
+    with pytest.raises(FileExistsError):
+        KneserNeyModel.train(docs, folder=copy)
+
+
 def test_tables_survive_retried_tasks_and_can_be_shipped(spark, monkeypatch):
     put_file = hash_arrays.put_file
 

@@ -93,14 +93,17 @@ class Curriculum:
         return cls(sizes, sources, draws)
 
     def usage(self) -> DataFrame:
-        """For every input row, how many of its words are ``taken``, and at which ``positions``."""
+        """For every input row, how many of its words are ``taken``, and at which ``positions``.
+
+        The rows are range-sorted by their first position. Those that are never drawn come last.
+        """
         readings = self.draws.groupBy(_document().alias("document")).agg(
             F.sort_array(F.collect_list("position")).alias("positions")
         )
         rows = self.sizes.withColumn("document", _document())
         rows = skew_join(rows, readings, "document", "left")
         positions = F.coalesce("positions", F.array().cast("array<double>"))
-        return _with_source(rows, self.sources).select(
+        usage = _with_source(rows, self.sources).select(
             "doc_id",
             "size",
             "source_size",
@@ -109,6 +112,7 @@ class Curriculum:
             "source",
             positions.alias("positions"),
         )
+        return usage.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
     def arrange(self, docs: DataFrame) -> DataFrame:
         """Each document once per draw, range-sorted into training order, with its own columns.

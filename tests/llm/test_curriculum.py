@@ -34,6 +34,8 @@ def check_usage(rows):
         taken[row.source] += row.taken
         longest[row.source] = max(longest[row.source], row.size)
         assert row.taken == row.size * len(row.positions) <= 3 * row.size
+    first_positions = [min(row.positions, default=2) for row in rows]
+    assert first_positions == sorted(first_positions)
     targets = plain_targets(sizes)
     for row in rows:
         assert row.source_size == sizes[row.source]

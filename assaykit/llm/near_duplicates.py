@@ -99,7 +99,7 @@ class NearDuplicates:
         """The ``component`` of every ``node`` that has a verified link."""
         seats = stash(self._seats(members), "seats")
         candidates = _by_id(docs, seats, "left_semi").where(F.col("text").rlike(WORD))
-        texts = stash(candidates, "candidates")
+        texts = stash(candidates.distinct(), "candidates")
         # The anchor joins each of its tiles, which connects them.
         guests = seats.select(F.explode(F.array("doc_id", "anchor")).alias("doc_id"), "tile")
         first_tiles = guests.distinct().withColumn("component", F.col("doc_id"))

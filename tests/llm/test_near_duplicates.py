@@ -94,7 +94,7 @@ def test_a_flood_of_close_copies_is_shipped_about_once(spark, monkeypatch):
         return merge_similar(sets, labels, percent)
 
     monkeypatch.setattr(near_duplicates, "merge_similar", counting)
-    found = NearDuplicates(block_shingles=30_000).classes(documents(spark, rows))
+    found = NearDuplicates(block_shingles=30_000).classes(documents(spark, rows + rows[:1] * 900))
     assert set(tuples(found, "component_id")) == {(0,)}
     assert shipped.value < 1.1 * len(rows)
 

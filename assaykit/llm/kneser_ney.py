@@ -32,6 +32,7 @@ ORDER = 3
 # Each shard of a table takes the n-grams of at most this much training text.
 SHARD_TEXT_BYTES = 8 << 20
 
+_WINDOW_TOKENS = 1 << 19
 _DESCRIPTION_FILE = "model.json"
 _START, _END = np.uint64(1), np.uint64(2)
 
@@ -148,13 +149,22 @@ class KneserNeyModel:
         return scored.withColumn("perplexity", perplexity)
 
     def _score_texts(self, texts: pa.Array) -> pa.StructArray:
-        tokens = _Tokens.of(texts)
-        unigrams, outcomes = self.levels[0], self.vocabulary_size + 1
+        sums = np.zeros((4, len(texts)))
+        for window in _windows(texts, len(self.levels)):
+            seen, probability = self._predict(window)
+            base = (seen + 1) / (self.train_tokens + self.vocabulary_size + 1)
+            for total, values in zip(sums, [1, seen > 0, np.log10(base), np.log10(probability)]):
+                total += np.bincount(window.owners, window.predicted * values, len(texts))
+        n_tokens, n_known = sums[:2].astype(np.int64)
+        return struct_array(n_tokens=n_tokens, n_known=n_known, base_score=sums[2], score=sums[3])
+
+    def _predict(self, window: _Window) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's occurrences in training, and its probability in its context."""
+        unigrams, probability = self.levels[0], 1 / (self.vocabulary_size + 1)
         # The empty context is extended by every unigram, and falls back to equal chances.
         once, twice, *more = unigrams.with_count
-        total, extensions = np.float64(unigrams.adjusted_total), np.array([once, twice, sum(more)])
-        probability = 1 / outcomes
-        for level, hashes in zip(self.levels, tokens.ngrams(len(self.levels))):
+        total, extensions = unigrams.adjusted_total, (once, twice, sum(more))
+        for level, hashes in zip(self.levels, window.ngrams):
             counters = level.table.look_up(hashes)
             if level is unigrams:
                 seen = counters[_OCCURRENCES].copy()
@@ -166,44 +176,35 @@ class KneserNeyModel:
             if level is not self.levels[-1]:
                 contexts = np.roll(counters, 1, axis=1)
                 total, extensions = contexts[_EXTENSION_TOTAL], contexts[_EXTENSIONS]
-        return struct_array(
-            n_tokens=tokens.sum_by_text(np.ones(len(seen), np.int64)),
-            n_known=tokens.sum_by_text((seen > 0).astype(np.int64)),
-            base_score=tokens.sum_by_text(np.log10((seen + 1) / (self.train_tokens + outcomes))),
-            score=tokens.sum_by_text(np.log10(probability)),
-        )
+        return seen, probability
 
 
 @dataclass(frozen=True)
-class _Tokens:
-    """The token hashes of some texts, end to end. At ``starts`` lie their start tokens."""
+class _Window:
+    """Consecutive tokens: for each order the hashes of the ``ngrams`` that end at them.
 
-    hashes: np.ndarray
-    starts: np.ndarray
+    ``owners`` numbers their texts. ``predicted`` is 0 for a token that is only context, else 1.
+    """
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> _Tokens:
-        words = Words.of(texts)
-        edges = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
-        hashes = np.insert(words.hashes(), edges, np.tile([_START, _END], len(texts)))
-        return cls(hashes, words.offsets[:-1] + 2 * np.arange(len(texts)))
-
-    def ngrams(self, order: int) -> list[np.ndarray]:
-        """For each n up to ``order``, the hash of the n-gram that ends at each token."""
-        by_order = [self.hashes]
-        while len(by_order) < order:
-            contexts = np.roll(by_order[-1], 1)
-            contexts[self.starts] = by_order[-1][self.starts]
-            by_order.append(extend_hash(contexts, self.hashes))
-        return by_order
-
-    def predicted(self, values: np.ndarray) -> np.ndarray:
-        """Zero the values at the start tokens, which are only ever context."""
-        values[self.starts] = 0
-        return values
-
-    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self.predicted(values), self.starts)
+    ngrams: list[np.ndarray]
+    owners: np.ndarray
+    predicted: np.ndarray
+
+
+def _windows(texts: pa.Array, order: int) -> Iterator[_Window]:
+    """All tokens of the texts, end to end. Each window repeats the last one's last token."""
+    words = Words.of(texts)
+    edges = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
+    tokens = np.insert(words.hashes(), edges, np.tile([_START, _END], len(texts)))
+    owners, is_start = np.repeat(np.arange(len(texts)), words.lengths + 2), tokens == _START
+    ngrams = [tokens]
+    while len(ngrams) < order:
+        contexts = np.where(is_start, ngrams[-1], np.roll(ngrams[-1], 1))
+        ngrams.append(extend_hash(contexts, tokens))
+    for first in range(0, len(tokens) - 1, _WINDOW_TOKENS):
+        part = slice(first, first + _WINDOW_TOKENS + 1)
+        predicted = np.append(0.0, ~is_start[part][1:])
+        yield _Window([hashes[part] for hashes in ngrams], owners[part], predicted)
 
 
 def _table(spark: SparkSession, folder: str, description: dict) -> HashArrays:
@@ -213,22 +214,22 @@ def _table(spark: SparkSession, folder: str, description: dict) -> HashArrays:
 def _count(texts: DataFrame, n: int, table: HashArrays, longer: Level | None) -> list[int]:
     """Fill the table of order ``n``, given the finished level above it, and return its sums."""
 
-    def count_run(tokens: _Tokens) -> Iterator[pa.RecordBatch]:
-        ngrams = tokens.ngrams(n + 1 if longer else n)
-        counters = np.empty((table.width, len(tokens.hashes)))
-        counters[_OCCURRENCES] = tokens.predicted(np.ones(len(tokens.hashes)))
+    def count_window(window: _Window) -> Iterator[pa.RecordBatch]:
+        counters = np.empty((table.width, len(window.predicted)))
+        counters[_OCCURRENCES] = window.predicted
         if longer:
-            above = longer.table.look_up(ngrams[n])
-            counters[_ADJUSTED] = tokens.predicted(1 / np.maximum(above[_OCCURRENCES], 1))
+            above = longer.table.look_up(window.ngrams[n])
+            counters[_ADJUSTED] = window.predicted / np.maximum(above[_OCCURRENCES], 1)
             # The longer n-gram that ends one token later extends the n-gram that ends here.
             share, count = np.roll(counters[_ADJUSTED], -1), np.roll(_adjusted(above), -1)
             counters[_EXTENSION_TOTAL] = share * count
             counters[_EXTENSIONS] = share * np.stack([count == 1, count == 2, count >= 3])
-        return table.blocks(ngrams[n - 1], counters)
+        return table.blocks(window.ngrams[n - 1], counters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            yield from count_run(_Tokens.of(batch["text"]))
+            for window in _windows(batch["text"], n + 1 if longer else n):
+                yield from count_window(window)
 
     return table.write(texts.mapInArrow(count, BLOCK_SCHEMA), _summary).tolist()
 

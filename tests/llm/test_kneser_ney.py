@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
-from assaykit.llm import hash_arrays
+from assaykit.llm import hash_arrays, kneser_ney
 from assaykit.llm.hash_arrays import HashArrays
 from assaykit.llm.kneser_ney import KneserNeyModel
 from assaykit.llm.queries import kneser_ney_scores
@@ -71,7 +71,8 @@ class Textbook:
 
 
 @pytest.mark.parametrize(("order", "shard_bytes"), [(1, 10**9), (3, 20_000), (5, 200_000)])
-def test_scores_match_the_textbook(spark, order, shard_bytes):
+def test_scores_match_the_textbook(spark, monkeypatch, order, shard_bytes):
+    monkeypatch.setattr(kneser_ney, "_WINDOW_TOKENS", 999)
     training, scored = ROWS[:150] + ODD_ROWS, [*ROWS, *ODD_ROWS, (999, "never seen words", "a")]
     model = KneserNeyModel.train(documents(spark, training), order, shard_text_bytes=shard_bytes)
     expected = Textbook([text for _, text, _ in training], order).score_all(scored)

@@ -14,10 +14,12 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ from assaykit.llm.batches import list_array, offsets_of, run_starts
 from assaykit.llm.words import extend_hash
 from assaykit.storage.task_files import put_file
 
-BLOCK_SCHEMA = "shard bigint, hashes binary, counters binary"
+BLOCK_SCHEMA = "shard int, hashes binary, counters binary"
 
 _BUCKET_ENTRIES = 16
 # Sums of so many ones are exact in the single precision in which counters are shuffled.
@@ -52,13 +54,19 @@ class HashArrays:
 
         ``counters`` has a row per counter and a column per hash.
         """
+        compress = zstandard.ZstdCompressor().compress
         for start in range(0, len(hashes), _BLOCK_ROWS):
             part = slice(start, start + _BLOCK_ROWS)
             keys, sums = _summed(hashes[part], counters[:, part])
             shards = self._shard_of(keys)
             bounds = np.append(run_starts(shards), len(keys))
+            # Spark's own shuffle compression finds few of the repeats among rows of counters.
             rows = np.ascontiguousarray(sums.T, np.float32)
-            columns = [shards[bounds[:-1]], _packed(keys, bounds), _packed(rows, bounds)]
+            columns = [
+                shards[bounds[:-1]],
+                [keys[low:high].tobytes() for low, high in pairwise(bounds)],
+                [compress(rows[low:high].tobytes()) for low, high in pairwise(bounds)],
+            ]
             yield pa.record_batch(columns, names=["shard", "hashes", "counters"])
 
     def write(self, blocks: DataFrame, summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -68,16 +76,19 @@ class HashArrays:
         """
 
         def write_shard(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-            hashes = _unpacked(parts["hashes"], np.uint64) << np.uint64(self.shard_bits)
-            counters = _unpacked(parts["counters"], np.float32).reshape(-1, self.width).T
-            keys, sums = _summed(hashes, counters)
+            packed, decompress = parts.drop_null(), zstandard.ZstdDecompressor().decompress
+            hashes = np.frombuffer(b"".join(packed["hashes"].to_pylist()), np.uint64)
+            rows = b"".join(map(decompress, packed["counters"].to_pylist()))
+            counters = np.frombuffer(rows, np.float32).reshape(-1, self.width).T
+            keys, sums = _summed(hashes << np.uint64(self.shard_bits), counters)
             content = _Shard.of(keys, np.rint(sums, out=sums), self.fingerprint_bits).serialized()
             file_system, root = FileSystem.from_uri(self.uri)
             put_file(file_system, f"{root}/{key[0].as_py()}.arrow", [content])
             return pa.table({"summary": [summary(sums).astype(np.int64)]})
 
         # A row without a block makes sure that every shard gets a file.
-        every_shard = blocks.sparkSession.range(1 << self.shard_bits).toDF("shard")
+        shards = 1 << self.shard_bits
+        every_shard = blocks.sparkSession.range(shards).selectExpr("int(id) AS shard")
         totals = (
             blocks.unionByName(every_shard, allowMissingColumns=True)
             .groupBy("shard")
@@ -103,13 +114,13 @@ class HashArrays:
         shards = self._shard_of(keys)
         bounds = np.append(run_starts(shards), len(keys))
         found = np.empty((self.width, len(keys)))
-        for start, stop in zip(bounds, bounds[1:]):
+        for start, stop in pairwise(bounds):
             within = keys[start:stop] << np.uint64(self.shard_bits)
             found[:, start:stop] = self._shard(shards[start]).look_up(within, self.width)
         return found.take(places, axis=1)
 
     def _shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        return _leading(hashes, self.shard_bits).astype(np.int64)
+        return _leading(hashes, self.shard_bits).astype(np.int32)
 
     def _shard(self, number: int) -> _Shard:
         if number not in self._mapped:
@@ -194,16 +205,3 @@ def _summed(hashes: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, np.nd
     for total, counter in zip(sums, counters):
         total[:] = np.bincount(places, counter, len(keys))
     return keys, sums
-
-
-def _packed(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of the rows between each two bounds, without copying them."""
-    offsets = (bounds * rows[:1].nbytes).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _unpacked(blocks: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    joined = blocks.drop_null().combine_chunks()
-    content = joined.buffers()[2] if len(joined) else b""
-    return np.frombuffer(content, np.uint8, joined.total_values_length).view(dtype)

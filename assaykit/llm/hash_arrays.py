@@ -91,6 +91,7 @@ class HashArrays:
         every_shard = blocks.sparkSession.range(shards).selectExpr("int(id) AS shard")
         totals = (
             blocks.unionByName(every_shard, allowMissingColumns=True)
+            .repartitionById(shards, "shard")
             .groupBy("shard")
             .applyInArrow(write_shard, "summary array<bigint>")
             .select(F.posexplode("summary"))

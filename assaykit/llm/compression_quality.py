@@ -11,11 +11,14 @@ compressed in independent windows that together cover all of it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +45,21 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
+    @classmethod
+    def of(cls, bad: Iterable[bytes], good: Iterable[bytes]) -> Dictionaries:
+        """Build both from windows of text; both are empty unless each has some.
+
+        Lines that occur on both sides are boilerplate. They are left out, or such a line might land
+        in just one dictionary and decide the score of every short text that has it.
+        """
+        sides = [[window.split(b"\n") for window in windows] for windows in (bad, good)]
+        shared = set.intersection(*[set(chain.from_iterable(side)) for side in sides])
+        contents = [
+            _dictionary({b"\n".join(it for it in lines if it not in shared) for lines in side})
+            for side in sides
+        ]
+        return cls(*contents) if all(contents) else cls(b"", b"")
+
     def advantage(self, text: Column) -> Column:
         """The bytes that the good dictionary saves over the bad one, per byte; 0 without text."""
         return map_texts(text, self._advantages, "double")
@@ -91,8 +109,7 @@ class CompressionClassifier:
         # Copies of a text fall on the same side.
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0
         examples = [sample.where(~calibrates & (F.col("label") == it)) for it in (0, 1)]
-        contents = [_dictionary(texts, sample_windows) for texts in examples]
-        dictionaries = Dictionaries(*contents) if all(contents) else Dictionaries(b"", b"")
+        dictionaries = Dictionaries.of(*[_sampled_windows(it, sample_windows) for it in examples])
 
         held_out = sample.where(calibrates)
         if held_out.select("label").distinct().count() < 2:
@@ -107,18 +124,20 @@ class CompressionClassifier:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def _dictionary(texts: DataFrame, sample_windows: int) -> bytes:
-    """A dictionary of sampled windows. Text too short to select from is its own dictionary."""
+def _sampled_windows(texts: DataFrame, count: int) -> list[bytes]:
     content = F.col("text").cast("binary")
     starts = F.sequence(F.lit(1), F.length(content), F.lit(WINDOW_BYTES))
     cut = F.transform(starts, lambda start: F.substring(content, start, WINDOW_BYTES))
     windows = texts.where(F.length(content) > 0).select("doc_id", F.posexplode(cut))
-    sample = bounded_sample(windows, sample_windows, "doc_id", "pos").select("col").toArrow()
-    # An order that is repeatable, yet does not put similar windows together.
-    distinct = sorted(set(sample["col"].to_pylist()), key=lambda it: (it[len(it) // 2 :], it))
-    if sum(map(len, distinct)) <= DICTIONARY_BYTES:
-        return b"".join(distinct)
-    trained = zstandard.train_dictionary(DICTIONARY_BYTES, distinct, k=200, d=6, level=_LEVEL)
+    return bounded_sample(windows, count, "doc_id", "pos").toArrow()["col"].to_pylist()
+
+
+def _dictionary(windows: set[bytes]) -> bytes:
+    """The most useful stretches of the windows, or all of them if they are that short."""
+    shuffled = sorted(filter(None, windows), key=xxhash.xxh3_64_intdigest)
+    if sum(map(len, shuffled)) <= DICTIONARY_BYTES:
+        return b"".join(shuffled)
+    trained = zstandard.train_dictionary(DICTIONARY_BYTES, shuffled, k=200, d=6, level=_LEVEL)
     return trained.as_bytes()
 
 

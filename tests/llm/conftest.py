@@ -1,4 +1,7 @@
-"""Settings under which small inputs take the paths of large ones."""
+"""A larger data folder, and settings under which small inputs take the paths of large ones."""
+
+import os
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +9,11 @@ from assaykit.operators.joins import BROADCAST_ROWS_SETTING
 from assaykit.session import temporary_settings
 
 
+@pytest.fixture(scope="session")
+def larger_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture
 def no_broadcasts(spark, large_scale):
     with temporary_settings(spark, {BROADCAST_ROWS_SETTING: -1}):

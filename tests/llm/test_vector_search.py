@@ -113,8 +113,7 @@ def test_a_query_gets_all_that_it_asks_for_however_tight_the_pruning(spark):
         assert tuples(found.groupBy("query_id").count()) == [(key, expected) for key in range(5)]
 
 
-def test_the_sample_vectors_are_found_with_their_true_scores(spark, sample_dir):
-    larger_dir = sample_dir.replace("sf0.01", "sf0.1")
+def test_the_sample_vectors_are_found_with_their_true_scores(spark, larger_dir):
     rows = tuples(read_table(spark, larger_dir, "embeddings"), "vec_id", "embedding")
     found, vectors = tuples(approximate_neighbours(spark, larger_dir)), dict(rows)
 

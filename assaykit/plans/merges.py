@@ -70,21 +70,30 @@ def refresh_controls_snapshot(
 ) -> None:
     """Republish the assessments that have ``arrivals`` from all their ``controls``, old and new.
 
-    The other assessments keep their rows and their stamp. A table that does not exist yet gets
-    all assessments. A snapshot id is applied only once.
+    The other assessments keep their rows and their stamp, and so do those whose arrivals have been
+    published before. A table that does not exist yet gets all assessments. A snapshot id is applied
+    only once.
     """
-    fresh, is_first = snapshot_stamp(enrich_controls(controls), taken_at), not table.exists()
+    triaged, load_id = enrich_controls(controls), snapshot_id(taken_at)
+    fresh = snapshot_stamp(triaged, taken_at)
+    if not table.exists():
+        table.merge(load_id, controls, BY_ASSESSMENT_RANGE, fresh.schema, lambda _: fresh)
+        return
+
+    # Stored, these ids have a known size; if they are few, no join shuffles the controls.
+    arrived = stash(arrivals.select("assessment_id").distinct(), "arrived_assessments")
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*triaged.columns))).cast("decimal(38)"))
+    now, before = (
+        only_assessments(rows, arrived).groupBy("assessment_id").agg(checksum.alias("checksum"))
+        for rows in (triaged, table.read(arrived))
+    )
+    changed = stash(now.subtract(before).select("assessment_id"), "changed_assessments")
 
     def combine(stored: DataFrame) -> DataFrame:
-        if is_first:
-            return fresh
-        # Stored, these ids have a known size; if they are few, neither join shuffles the controls.
-        changed = stash(arrivals.select("assessment_id").distinct(), "changed_assessments")
         kept = salted_join(stored, changed, "assessment_id", "left_anti")
         return kept.unionByName(only_assessments(fresh, changed))
 
-    touched = controls if is_first else arrivals
-    table.merge(snapshot_id(taken_at), touched, BY_ASSESSMENT_RANGE, fresh.schema, combine)
+    table.merge(load_id, changed, BY_ASSESSMENT_RANGE, fresh.schema, combine)
 
 
 def read_set_aside(table: MergedTable) -> DataFrame:

@@ -84,12 +84,15 @@ class MergedTable:
         """Whether the load with this id has been committed."""
         return self._commit_name(_file_name(load_id)) is not None
 
-    def read(self) -> DataFrame:
-        """The table as of its latest commit. Later loads do not change the returned rows."""
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """The table as of its latest commit, or just the buckets of the ``touched`` rows.
+
+        Later loads do not change the returned rows.
+        """
         commit = self._latest_commit()
         if commit is None:
             raise FileNotFoundError(f"No load has been merged into {self.path} yet.")
-        return self._scan(commit, commit.folders)
+        return self._scan(commit, commit.folders if touched is None else commit.buckets_of(touched))
 
     def merge(
         self,

@@ -77,7 +77,10 @@ def test_a_refresh_restamps_only_assessments_with_arrivals(spark, tmp_path):
     merges.refresh_controls_snapshot(stored, known, known, day(1))
     for _ in range(2):
         merges.refresh_controls_snapshot(stored, known.union(arrivals), arrivals, day(2))
+    files = stored.read().inputFiles()
+    merges.refresh_controls_snapshot(stored, known.union(arrivals), arrivals, day(3))
 
+    assert stored.read().inputFiles() == files
     assert tuples(stored.read(), "assessment_id", "control_id", "severity", "snapshot_id") == [
         (1, "A", "Critical", "20240101T000000Z"),
         (2, "A", "Low", "20240102T000000Z"),

@@ -25,7 +25,14 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assaykit.llm.batches import bounded_runs, list_array, map_texts, offsets_of, ranges
+from assaykit.llm.batches import (
+    bounded_runs,
+    list_array,
+    map_texts,
+    offsets_of,
+    ranges,
+    struct_array,
+)
 
 # How byte-level tokenizers cut a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,6 +96,18 @@ class BytePairCodec:
 
         return F.arrow_udf(decoded, "string")(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and of what they are ``decoded`` to.
+
+        Unlike ``decode`` after ``encode``, it takes one Python worker per task and not two.
+        """
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            ids = self.encode_texts(texts)
+            return struct_array(ids=ids, decoded=self.decode_ids(ids))
+
+        return map_texts(F.make_valid_utf8(text), both, "struct<ids array<int>, decoded string>")
+
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """What ``encode`` does to one batch."""
         words, first_words = self._cut(texts, WORD_PATTERN)

@@ -80,12 +80,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded text."""
     codec, docs = default_codec(), read_table(spark, data_dir, "documents")
-    ids = F.col("ids")
-    return docs.select("doc_id", codec.encode(F.col("text")).alias("ids")).select(
+    ids = F.col("trip.ids")
+    return docs.select("doc_id", codec.round_trip(F.col("text")).alias("trip")).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -16,7 +16,7 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
-from assaykit.llm.batches import list_array, map_texts, run_starts, struct_array
+from assaykit.llm.batches import list_array, map_texts, offsets_of, run_starts, struct_array
 from assaykit.llm.words import Words, extend_hash
 
 SHINGLE_WORDS = 5
@@ -78,6 +78,15 @@ class CirculantMinHash:
             np.minimum(least, values.min(axis=0), out=least)
         return least
 
+    def shingles(self, text: Column) -> Column:
+        """The hashes of a text's distinct shingles."""
+
+        def as_lists(texts: pa.Array) -> pa.ListArray:
+            sets = shingle_sets(texts, self.shingle_words)
+            return list_array(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
+
+        return map_texts(text, as_lists, "array<bigint>")
+
     def sketch(self, text: Column) -> Column:
         """A text's ``n_shingles``, its set's 128-bit ``fingerprint`` and its bands' ``buckets``."""
         fields = "struct<n_shingles bigint, fingerprint binary, buckets array<bigint>>"

@@ -4,12 +4,14 @@
 2. Those that share a band's bucket with another are candidates. Each goes, once, to the tile of
    its anchor, the best-connected document in any of its buckets. A tile compares its full sets and
    returns only the links that span its classes. An anchor with too many followers has many tiles.
-3. A bucket is settled if its members sat in one tile or are now in one class. In any other, those
-   outside its main class meet all members, block against block.
-
-So every pair that shares a bucket is verified or known to be connected, no pair is ever listed,
-and no task holds more than two blocks. A group of close copies costs time in proportion to its
-size. Only members of one bucket that are *not* connected cost a comparison with each other.
+3. A bucket is settled if its members sat in one tile or are now in one class. From the others, a
+   count of shingles removes each member that has too many of its own to be linked with anyone.
+4. In a bucket that is still unsettled, those outside its main class meet all members, block
+   against block.
+
+So every pair that shares a bucket is verified, ruled out or known to be connected. No pair is ever
+listed, and no task holds more than two blocks. Close copies, and documents that merely share a long
+passage, cost time in proportion to their number. Only what reaches step 4 can cost more.
 """
 
 from __future__ import annotations
@@ -106,10 +108,12 @@ class NearDuplicates:
         components = connected_components(self._links(first_tiles, texts))
 
         placed = _with_component(seats, components).select("doc_id", "tile", "component")
-        last_tiles = stash(self._unsettled(members.join(placed, "doc_id")), "tiles")
-        if last_tiles.isEmpty():
+        members = _in_unsettled_buckets(members.join(placed, "doc_id"))
+        if not members.isEmpty():
+            members = _in_unsettled_buckets(self._not_ruled_out(members, texts))
+        if members.isEmpty():
             return components
-        return _with_links(components, self._links(last_tiles, texts))
+        return _with_links(components, self._links(self._meetings(members), texts))
 
     def _seats(self, members: DataFrame) -> DataFrame:
         """Each candidate's ``anchor`` and ``tile``."""
@@ -117,26 +121,51 @@ class NearDuplicates:
         followers = (
             skew_join(members, pivots, "bucket")
             .groupBy("doc_id")
-            .agg(F.max("pivot")["doc_id"].alias("anchor"), F.max("weight").alias("weight"))
+            .agg(F.max("pivot")["doc_id"].alias("anchor"), F.max("n_shingles").alias("size"))
         )
         followers = stash(followers, "followers")
-        crowds = followers.groupBy("anchor").agg(self._blocks(F.col("weight")).alias("blocks"))
+        crowds = followers.groupBy("anchor").agg(self._blocks(F.col("size")).alias("blocks"))
         block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
         tile = F.struct("anchor", block.alias("block"))
         return skew_join(followers, crowds, "anchor").select("doc_id", "anchor", tile.alias("tile"))
 
-    def _unsettled(self, members: DataFrame) -> DataFrame:
-        """The tiles in which the members of unsettled buckets still have to meet."""
-        members = stash(members, "placed")
-        buckets = members.groupBy("bucket").agg(
-            (_varies("tile") & _varies("component")).alias("unsettled"),
-            F.max_by("component", _standing()).alias("main_class"),
+    def _not_ruled_out(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that could be linked if all their shingles that others have were in common.
+
+        A link needs a share of both sets' sizes in common, so the bucket's smallest is the easiest.
+        """
+        involved = stash(members.select("doc_id").distinct(), "involved")
+        own_counts = self._own_shingles(_by_id(texts, involved, "left_semi"))
+        smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+        size, percent = F.col("n_shingles"), self.percent
+        partner = F.greatest("smallest", F.floor(size * percent / 100))
+        possible = (100 + percent) * (size - F.col("own")) >= percent * (size + partner)
+        joined = skew_join(members, smallest, "bucket").join(own_counts, "doc_id")
+        return joined.where(possible).drop("main_class")
+
+    def _own_shingles(self, texts: DataFrame) -> DataFrame:
+        """For each document, how many shingles of its ``own`` none of the other texts has."""
+        # A text's hash joins its shingles, so that it is counted even if it shares them all.
+        version, holder = F.xxhash64("doc_id", "text"), ("doc_id", "version")
+        shingles = F.array_append(self.minhash.shingles(F.col("text")), version)
+        return (
+            texts.select("doc_id", version.alias("version"), shingles.alias("shingles"))
+            .select(*holder, F.explode_outer("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.count("*").alias("holders"), *[F.min(it).alias(it) for it in holder])
+            .where("holders = 1")
+            .groupBy(*holder)
+            .count()
+            .groupBy("doc_id")
+            .agg((F.min("count") - 1).alias("own"))
         )
-        members = skew_join(members, buckets.where("unsettled"), "bucket")
+
+    def _meetings(self, members: DataFrame) -> DataFrame:
+        """The tiles in which the members of unsettled buckets have to meet."""
         outside = F.col("component") != F.col("main_class")
         counts = members.groupBy("bucket").agg(
-            self._blocks(F.when(outside, F.col("weight"))).alias("outer"),
-            self._blocks(F.when(~outside, F.col("weight"))).alias("inner"),
+            self._blocks(F.when(outside, F.col("n_shingles"))).alias("outer"),
+            self._blocks(F.when(~outside, F.col("n_shingles"))).alias("inner"),
         )
         # Blocks outside the main class come first. They meet every other block; the rest only them.
         outer, inner, ticket = F.col("outer"), F.col("inner"), F.xxhash64("doc_id", "bucket")
@@ -147,8 +176,8 @@ class NearDuplicates:
         tile = F.struct("bucket", *pair).alias("tile")
         return meetings.where(block != F.col("met")).select("doc_id", "component", tile)
 
-    def _blocks(self, weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / self.block_shingles)
+    def _blocks(self, shingles: Column) -> Column:
+        return F.ceil(F.sum(shingles + _DOCUMENT_WEIGHT) / self.block_shingles)
 
     def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Verify each tile, and link the components in it that turn out to belong together."""
@@ -166,12 +195,22 @@ class NearDuplicates:
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """The members of all buckets that have several. ``pull`` sums a member's buckets' sizes."""
-    weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
-    postings = originals.select("doc_id", weight, F.explode("buckets").alias("bucket"))
+    postings = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = stash(postings.groupBy("bucket").count().where("count > 1"), "buckets")
     members = skew_join(postings, broadcast_if_few(shared), "bucket")
     pull = F.sum("count").over(Window.partitionBy("doc_id"))
-    return stash(members.select("bucket", "doc_id", "weight", pull.alias("pull")), "members")
+    return stash(members.select("bucket", "doc_id", "n_shingles", pull.alias("pull")), "members")
+
+
+def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that span tiles and classes, with their bucket's ``main_class``."""
+    members = stash(members, "members")
+    buckets = members.groupBy("bucket").agg(
+        (_varies("tile") & _varies("component")).alias("unsettled"),
+        F.max_by("component", _standing()).alias("main_class"),
+    )
+    unsettled = buckets.where("unsettled").drop("unsettled")
+    return stash(skew_join(members, unsettled, "bucket"), "unsettled")
 
 
 def _version_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:

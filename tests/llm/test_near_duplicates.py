@@ -84,8 +84,12 @@ def test_one_whole_document_of_each_class_stays(spark):
     assert tuples(left) == in_order({row for row in tuples(docs) if row[0] in kept})
 
 
-def test_a_flood_of_close_copies_is_shipped_about_once(spark, monkeypatch):
-    rows = [(number, f"{prose(0, 200)} tail{number}", "a") for number in range(3000)]
+@pytest.mark.parametrize(
+    ("own_words", "classes"), [(1, 1), (30, 3000)], ids=["close copies", "a shared passage"]
+)
+def test_a_flood_of_similar_texts_is_shipped_about_once(spark, monkeypatch, own_words, classes):
+    tails = [" ".join(f"own{number}.{n}" for n in range(own_words)) for number in range(3000)]
+    rows = [(number, f"{prose(0, 200)} {tail}", "a") for number, tail in enumerate(tails)]
     shipped, merge_similar = spark.sparkContext.accumulator(0), near_duplicates.merge_similar
 
     def counting(sets, labels, percent):
@@ -95,7 +99,7 @@ def test_a_flood_of_close_copies_is_shipped_about_once(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "merge_similar", counting)
     found = NearDuplicates(block_shingles=30_000).classes(documents(spark, rows + rows[:1] * 900))
-    assert set(tuples(found, "component_id")) == {(0,)}
+    assert len(set(tuples(found, "component_id"))) == classes
     assert shipped.value < 1.1 * len(rows)
 
 

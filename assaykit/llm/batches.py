@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from assaykit.session import default_settings
+from assaykit.storage.scratch import releasing_shuffles
+
 # A Python worker holds working arrays for about this much text at a time.
 RUN_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """Within a ``with`` block, free shuffle files at once, and send Python one run at a time.
+
+    Buffers for Spark's default batches make an executor hold much memory beside its heap.
+    """
+    with releasing_shuffles(spark), default_settings(spark, {_BATCH_BYTES_SETTING: RUN_BYTES}):
+        yield
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these sizes start, and where the last one ends."""

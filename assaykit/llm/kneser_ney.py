@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaykit.llm.batches import map_texts, struct_array, text_batches
+from assaykit.llm.batches import frugal_settings, map_texts, struct_array, text_batches
 from assaykit.llm.hash_arrays import BLOCK_SCHEMA, HashArrays
 from assaykit.llm.words import Words, extend_hash
 from assaykit.storage.files import create_text, list_names, read_text
-from assaykit.storage.scratch import releasing_shuffles, scratch_path, unique_name
+from assaykit.storage.scratch import scratch_path, unique_name
 from assaykit.storage.task_files import arrow_uri
 
 ORDER = 3
@@ -105,7 +105,7 @@ class KneserNeyModel:
         shard_bits = ((size or 0) // shard_text_bytes).bit_length()
 
         descriptions, longer = [], None
-        with releasing_shuffles(spark):
+        with frugal_settings(spark):
             for n in range(order, 0, -1):
                 layout = {
                     "shard_bits": shard_bits,

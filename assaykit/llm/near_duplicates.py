@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaykit.llm.batches import text_batches
+from assaykit.llm.batches import frugal_settings, text_batches
 from assaykit.llm.jaccard import merge_similar
 from assaykit.llm.minhash import CirculantMinHash, shingle_sets
 from assaykit.llm.words import WORD
 from assaykit.operators.graph import connected_components
 from assaykit.operators.joins import broadcast_if_few, skew_join
-from assaykit.storage.scratch import releasing_shuffles, stash
+from assaykit.storage.scratch import stash
 
 # A document weighs its shingles plus this, which also bounds the documents of a block.
 _DOCUMENT_WEIGHT = 100
@@ -55,7 +55,7 @@ class NearDuplicates:
         """
         docs = docs.select(F.col("doc_id").cast("bigint"), "text")
         can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-        with releasing_shuffles(docs.sparkSession):
+        with frugal_settings(docs.sparkSession):
             sketched = docs.select("doc_id", self.minhash.sketch(F.col("text")).alias("sketch"))
             sketches = stash(sketched.select("doc_id", "sketch.*"), "sketches")
             linkable = sketches.where(can_link)
@@ -88,7 +88,7 @@ class NearDuplicates:
         """
         verdicts = self.classes(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
         counted = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
-        with releasing_shuffles(docs.sparkSession):
+        with frugal_settings(docs.sparkSession):
             surplus = stash(counted.where("NOT kept OR copies > 1"), "surplus")
         single, repeated = _by_id(docs, surplus, "left_anti"), surplus.where("kept")
         if repeated.isEmpty():

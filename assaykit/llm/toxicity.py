@@ -18,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaykit.llm.batches import list_array, map_texts, offsets_of, struct_array
+from assaykit.llm.batches import frugal_settings, list_array, map_texts, offsets_of, struct_array
 from assaykit.llm.label_model import LabelModel
 from assaykit.llm.logistic import SparseRows, fit_logistic, sigmoid
 from assaykit.llm.sampling import bounded_sample, sampled_labels
 from assaykit.llm.terms import Terms, leaning_terms, term_array
 from assaykit.llm.voters import SEED_VOTERS, Voter, abusive_terms, lexicon_voters, votes
-from assaykit.storage.scratch import releasing_shuffles, stash
+from assaykit.storage.scratch import stash
 
 SAMPLE_DOCUMENTS = 15_000
 VOCABULARY_TERMS = 4096
@@ -110,7 +110,7 @@ class ToxicityClassifier:
         Repeated rows count again.
         """
         docs = docs.select("doc_id", "text")
-        with releasing_shuffles(docs.sparkSession):
+        with frugal_settings(docs.sparkSession):
             sample = _training_sample(docs, labels, sample_documents)
             lexicon = _learn_lexicon(sample.where(F.col("label").isNotNull()), vocabulary_terms)
             voters = (*seed_voters, *lexicon_voters(lexicon, seed_voters))

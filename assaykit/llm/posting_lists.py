@@ -30,6 +30,7 @@ from assaykit.llm.leaders import MATCH_SCHEMA, Leaders
 from assaykit.llm.sampling import bounded_sample
 from assaykit.llm.vectors import as_matrix, best_matches, by_tile, finite_vectors
 from assaykit.operators.joins import broadcast_if_few
+from assaykit.session import shuffle_partitions
 from assaykit.storage.scratch import releasing_shuffles, stash
 
 LIST_VECTORS = 128
@@ -44,6 +45,7 @@ _LEAST_BEAM = 24
 # A vector is copied to lists whose centroids are at most so much further than its nearest.
 _MAX_COPIES, _BOUNDARY_RATIO = 8, 1.15
 _VECTORS_AT_ONCE = 1024
+_QUERIES_PER_TASK = 512
 
 
 @dataclass(frozen=True)
@@ -176,7 +178,10 @@ class PostingIndex:
         spark, width, starts = queries.sparkSession, self.router.width, offsets_of(self.sizes)
         itinerary = _Itinerary(self.router, starts, self.residents, shard_postings, pruning, k + 1)
         stops = _map_vectors(itinerary.stops, "array<struct<shard bigint, lists array<int>>>")
-        visits = stash(_usable(queries).select("*", F.inline(stops)), "visits")
+        # Walking the graph is far more work than the queries' bytes suggest.
+        queries = _usable(queries)
+        tasks = min(queries.count() // _QUERIES_PER_TASK + 1, shuffle_partitions(spark))
+        visits = stash(queries.repartition(tasks, "vec_id").select("*", F.inline(stops)), "visits")
         needed = F.ceil(F.count("*") / block_queries).alias("blocks")
         blocks = broadcast_if_few(stash(visits.groupBy("shard").agg(needed), "blocks"))
 

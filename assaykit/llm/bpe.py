@@ -79,7 +79,8 @@ class BytePairCodec:
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, however long; none for a null or empty one.
 
-        An added token's string becomes that token. Bytes that are not UTF-8 count as U+FFFD.
+        An added token's string becomes that token. Bytes that are not UTF-8 count as U+FFFD. Of
+        equal ranks the leftmost merges first. Other rows and other columns have no influence.
         """
         return map_texts(F.make_valid_utf8(text), self.encode_texts, "array<int>")
 

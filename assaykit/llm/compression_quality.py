@@ -101,7 +101,7 @@ class CompressionClassifier:
         At most ``sample_documents`` labelled documents are used, and at most ``sample_windows`` of
         their windows for each dictionary. Null, contradictory and unmatched labels are ignored.
         Without examples of both classes, every text gets the smoothed share of good labels, which
-        is 0.5 without any.
+        is 0.5 without any. Repeated text enters a dictionary once. Further columns are ignored.
         """
         # The broadcast has at most sample_documents rows.
         chosen = F.broadcast(sampled_labels(docs, labels, sample_documents))
@@ -119,7 +119,10 @@ class CompressionClassifier:
         return cls(dictionaries, *_calibration(points.toArrow()))
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is good. A null or empty text has advantage 0."""
+        """The probability that a whole text, however long, is good.
+
+        Equal texts score alike. A null or empty one has advantage 0.
+        """
         log_odds = self.slope * self.dictionaries.advantage(text) + self.intercept
         return 1 / (1 + F.exp(-log_odds))
 

@@ -30,7 +30,10 @@ _SLICES_PER_TASK = 8
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Every row's ``doc_id``, ``source`` and ``size``, stored. A null text has size 0."""
+    """Every row's ``doc_id``, ``source`` and ``size``, stored.
+
+    A text of any length is counted whole, and a null one has size 0. Further columns are ignored.
+    """
     return stash(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
 
 
@@ -81,7 +84,8 @@ class Curriculum:
 
         Null is a source like any other. A source that the schedule lacks is not drawn from, nor is
         a document without words. Rows with equal ``doc_id`` and ``source``, null included, count as
-        one document of their joint size. Null and negative weights are 0.
+        one document of their joint size. Null and negative weights are 0. No documents give no
+        draws.
         """
         with releasing_shuffles(sizes.sparkSession):
             sources = _with_targets(_integrated(sizes, schedule), budget, max_epochs)

@@ -136,11 +136,13 @@ class KneserNeyModel:
         return sum(self.levels[0].with_count)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Score every row's whole text, without a shuffle. A null text is empty.
+        """Score every row's whole text, however long, without a shuffle. A null text is empty.
 
         ``score`` is the text's log10 probability and ``perplexity`` that per token. ``n_known`` of
         its ``n_tokens`` were seen in training. ``base_score`` is the log10 probability under
         add-one unigram counts, a yardstick for what context gains.
+
+        Repeated rows score alike, further columns are ignored, and no rows give no rows.
         """
         fields = "struct<n_tokens bigint, n_known bigint, base_score double, score double>"
         scores = map_texts(F.col("text"), self._score_texts, fields)

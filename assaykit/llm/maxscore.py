@@ -44,6 +44,7 @@ def top_k_search(
     the score is the integer inner product. Ties go to the smaller id. Rows with a null id or
     vector, or with a null or non-finite component, take no part. A shorter vector is filled up with
     zeros. Of rows with one id, the greatest vector counts. Integers beyond 64 bits saturate.
+    Further columns are ignored, and an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

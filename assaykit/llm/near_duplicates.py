@@ -51,7 +51,8 @@ class NearDuplicates:
         The component is the least id that a document reaches through links, its own included, and
         the document with that id is kept. Null texts and texts without words are linked with
         nothing. Rows with the same id are one document, which has the links of all their texts.
-        A row with a null id is linked with nothing, has a null component and is kept.
+        A row with a null id is linked with nothing, has a null component and is kept. Texts of any
+        length count whole, further columns are ignored, and no rows give no rows.
         """
         docs = docs.select(F.col("doc_id").cast("bigint"), "text")
         can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()

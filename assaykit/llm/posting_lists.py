@@ -112,7 +112,8 @@ class PostingIndex:
         There is a list per ``list_vectors`` vectors, up to an eighth of ``sample``; beyond that the
         lists grow. Rows with a null ``vec_id``, and those whose ``embedding`` is null, zero or has
         a null or non-finite component, take no part. A shorter vector is filled up with zeros. Of
-        rows with one id, the greatest vector counts.
+        rows with one id, the greatest vector counts. Further columns are ignored, and an index of
+        no vectors finds nothing.
         """
         with releasing_shuffles(vectors.sparkSession):
             vectors = _usable(vectors)

@@ -57,7 +57,8 @@ def pseudonymized(
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """Every row with pseudonyms in its ``text``, and ``n_chars``, if it has that, counted anew.
 
-    Other columns pass unchanged. Repeated rows stay, and stay equal.
+    Other columns pass unchanged. Repeated rows stay, and stay equal. Null and empty texts stay as
+    they are, a long one is rewritten to its end, and no rows give no rows.
     """
     docs = docs.withColumn("text", pseudonymized(F.col("text"), key, kinds)["text"])
     if "n_chars" not in docs.columns:

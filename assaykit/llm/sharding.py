@@ -64,7 +64,8 @@ class ShardDirectory:
     def assign(self, docs: DataFrame) -> DataFrame:
         """Add ``SHARD_COLUMNS`` to the documents that the directory was built from.
 
-        Columns that have these names already are replaced.
+        Columns that have these names already are replaced, and all others pass. No documents give
+        no shards.
         """
         docs, slots = docs.drop(*SHARD_COLUMNS), broadcast_if_few(self.slots)
         hashed = _full_hash(docs["doc_id"])

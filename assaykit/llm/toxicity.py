@@ -107,7 +107,8 @@ class ToxicityClassifier:
         The label model counts every document. The lexicon is learned from at most
         ``sample_documents`` labelled ones, and the classifier from those and as many more. Null,
         contradictory and unmatched labels are ignored; without any, the seed voters teach alone.
-        Repeated rows count again.
+        Repeated rows count again, and further columns are ignored. Without any documents, every
+        text scores 0.5.
         """
         docs = docs.select("doc_id", "text")
         with frugal_settings(docs.sparkSession):
@@ -126,7 +127,10 @@ class ToxicityClassifier:
         return cls(voters, label_model, features, weights, intercept)
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts get the lowest score."""
+        """The probability that a whole text, however long, is toxic.
+
+        Equal texts score alike. Null and empty ones get the lowest score.
+        """
 
         def probabilities(texts: pa.Array) -> pa.Array:
             log_odds = self.features.matrix(texts).times(self.weights) + self.intercept

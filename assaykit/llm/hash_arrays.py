@@ -33,7 +33,7 @@ BLOCK_SCHEMA = "shard int, hashes binary, counters binary"
 
 _BUCKET_ENTRIES = 16
 # Sums of so many ones are exact in the single precision in which counters are shuffled.
-_BLOCK_ROWS = 1 << 22
+_BLOCK_ROWS = 1 << 21
 # Operating systems limit the mappings of a process.
 _MAPPED_SHARDS = 8192
 
@@ -75,16 +75,14 @@ class HashArrays:
         Returns the total, over all shards, of what ``summary`` makes of a shard's counters.
         """
 
-        def write_shard(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-            packed, decompress = parts.drop_null(), zstandard.ZstdDecompressor().decompress
-            hashes = np.frombuffer(b"".join(packed["hashes"].to_pylist()), np.uint64)
-            rows = b"".join(map(decompress, packed["counters"].to_pylist()))
-            counters = np.frombuffer(rows, np.float32).reshape(-1, self.width).T
-            keys, sums = _summed(hashes << np.uint64(self.shard_bits), counters)
+        def write_shard(
+            key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            keys, sums = self._sum_blocks(parts)
             content = _Shard.of(keys, np.rint(sums, out=sums), self.fingerprint_bits).serialized()
             file_system, root = FileSystem.from_uri(self.uri)
             put_file(file_system, f"{root}/{key[0].as_py()}.arrow", [content])
-            return pa.table({"summary": [summary(sums).astype(np.int64)]})
+            yield pa.record_batch({"summary": [summary(sums).astype(np.int64)]})
 
         # A row without a block makes sure that every shard gets a file.
         shards = 1 << self.shard_bits
@@ -120,6 +118,20 @@ class HashArrays:
             found[:, start:stop] = self._shard(shards[start]).look_up(within, self.width)
         return found.take(places, axis=1)
 
+    def _sum_blocks(self, parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        """One shard's keys and sums. Summing on the way keeps frequent keys from piling up."""
+        decompress, waiting = zstandard.ZstdDecompressor().decompress, 0
+        pieces = [(np.empty(0, np.uint64), np.empty((self.width, 0), np.float32))]
+        for blocks in (batch.drop_null() for batch in parts):
+            hashes = np.frombuffer(b"".join(blocks["hashes"].to_pylist()), np.uint64)
+            rows = b"".join(map(decompress, blocks["counters"].to_pylist()))
+            counters = np.frombuffer(rows, np.float32).reshape(-1, self.width).T
+            pieces.append((hashes << np.uint64(self.shard_bits), counters))
+            waiting += len(hashes)
+            if waiting > _BLOCK_ROWS:
+                pieces, waiting = [_summed(*map(np.hstack, zip(*pieces)))], 0
+        return _summed(*map(np.hstack, zip(*pieces)))
+
     def _shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return _leading(hashes, self.shard_bits).astype(np.int32)
 

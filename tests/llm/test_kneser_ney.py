@@ -73,6 +73,7 @@ class Textbook:
 @pytest.mark.parametrize(("order", "shard_bytes"), [(1, 10**9), (3, 20_000), (5, 200_000)])
 def test_scores_match_the_textbook(spark, monkeypatch, order, shard_bytes):
     monkeypatch.setattr(kneser_ney, "_WINDOW_TOKENS", 999)
+    monkeypatch.setattr(hash_arrays, "_BLOCK_ROWS", 700)
     training, scored = ROWS[:150] + ODD_ROWS, [*ROWS, *ODD_ROWS, (999, "never seen words", "a")]
     model = KneserNeyModel.train(documents(spark, training), order, shard_text_bytes=shard_bytes)
     expected = Textbook([text for _, text, _ in training], order).score_all(scored)

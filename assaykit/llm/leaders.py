@@ -38,7 +38,8 @@ class Leaders:
                 rough[self.ids[some, None] == ids] = -np.inf
             if len(ids) > self.k:
                 floor = np.maximum(floor, np.partition(rough, -self.k, axis=1)[:, -self.k])
-            row, column = np.nonzero(rough > (floor - longest * self._slack[some])[:, None])
+            bar = np.nextafter(floor - longest * self._slack[some], -np.inf)
+            row, column = np.nonzero(rough > bar[:, None])
             exact = (self.queries[some[row]] * vectors[column]).cumsum(axis=1)[:, -1]
             self._merge(some[row], ids[column], exact)
 

@@ -113,6 +113,12 @@ def test_a_query_gets_all_that_it_asks_for_however_tight_the_pruning(spark):
         assert tuples(found.groupBy("query_id").count()) == [(key, expected) for key in range(5)]
 
 
+def test_a_query_that_shares_no_component_gets_the_least_ids(spark):
+    index = PostingIndex.build(vectors_of(spark, enumerate(clustered(50, 2).tolist())))
+    found = index.search(vectors_of(spark, [(99, [0.0, 0.0, 1.0])]), 2, Pruning(24, 1.0))
+    assert tuples(found) == [(99, 1, 0, 0.0), (99, 2, 1, 0.0)]
+
+
 def test_the_sample_vectors_are_found_with_their_true_scores(spark, larger_dir):
     rows = tuples(read_table(spark, larger_dir, "embeddings"), "vec_id", "embedding")
     found, vectors = tuples(approximate_neighbours(spark, larger_dir)), dict(rows)

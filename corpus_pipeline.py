@@ -14,6 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaykit.llm.batches import frugal_settings
 from assaykit.llm.near_duplicates import NearDuplicates
 from assaykit.llm.pseudonyms import pseudonymize
 from assaykit.llm.queries import (
@@ -24,7 +25,7 @@ from assaykit.llm.queries import (
 )
 from assaykit.session import build_session
 from assaykit.sources.tables import read_table
-from assaykit.storage.scratch import releasing_shuffles, scratch_path, store
+from assaykit.storage.scratch import scratch_path, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,20 +63,20 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Spark reads files in any order, so ``origin`` records each row's file and its place there.
     Sorting by it restores the order in which the rows were written.
     """
-    codec, text, ids = default_codec(), F.col("text"), F.col("token_ids")
+    codec, text = default_codec(), F.col("text")
     origin = F.struct(
         F.substring_index(F.input_file_name(), "/", -1).alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
     located = docs.select("doc_id", "source", "text", origin.alias("origin"))
-    return located.withColumn("token_ids", codec.encode(text)).select(
+    return located.withColumn("trip", codec.round_trip(text)).select(
         "doc_id",
         "source",
         "origin",
-        ids,
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        (codec.decode(ids) == F.coalesce(text, F.lit(""))).alias("round_trips"),
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        (F.col("trip.decoded") == F.coalesce(text, F.lit(""))).alias("round_trips"),
     )
 
 
@@ -95,7 +96,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     output_dir = output_dir or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
+    with frugal_settings(spark):
         for number, (name, stage) in enumerate(STAGES, start=1):
             docs = store(stage(spark, docs, sf_dir), f"{output_dir.rstrip('/')}/{number}_{name}")
     return docs

@@ -4,8 +4,8 @@
 2. Those that share a band's bucket with another are candidates. Each goes, once, to the tile of
    its anchor, the best-connected document in any of its buckets. A tile compares its full sets and
    returns only the links that span its classes. An anchor with too many followers has many tiles.
-3. A bucket is settled if its members sat in one tile or are now in one class. From the others, a
-   count of shingles removes each member that has too many of its own to be linked with anyone.
+3. A bucket is settled if its members sat in one tile or are now in one class. If any other is too
+   crowded for one block, a count of shingles rules out all who have too many of their own.
 4. In a bucket that is still unsettled, those outside its main class meet all members, block
    against block.
 
@@ -109,9 +109,9 @@ class NearDuplicates:
         components = connected_components(self._links(first_tiles, texts))
 
         placed = _with_component(seats, components).select("doc_id", "tile", "component")
-        members = _in_unsettled_buckets(members.join(placed, "doc_id"))
-        if not members.isEmpty():
-            members = _in_unsettled_buckets(self._not_ruled_out(members, texts))
+        members = self._unsettled(members.join(placed, "doc_id"))
+        if not members.where("crowded").isEmpty():
+            members = self._unsettled(self._not_ruled_out(members, texts))
         if members.isEmpty():
             return components
         return _with_links(components, self._links(self._meetings(members), texts))
@@ -130,6 +130,20 @@ class NearDuplicates:
         tile = F.struct("anchor", block.alias("block"))
         return skew_join(followers, crowds, "anchor").select("doc_id", "anchor", tile.alias("tile"))
 
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The members of the buckets that span several tiles and classes.
+
+        Each gets its bucket's ``main_class``, and whether that is too ``crowded`` for one block.
+        """
+        members = stash(members.drop("main_class", "crowded"), "members")
+        buckets = members.groupBy("bucket").agg(
+            (_varies("tile") & _varies("component")).alias("unsettled"),
+            F.max_by("component", _standing()).alias("main_class"),
+            (self._blocks(F.col("n_shingles")) > 1).alias("crowded"),
+        )
+        unsettled = buckets.where("unsettled").drop("unsettled")
+        return stash(skew_join(members, unsettled, "bucket"), "unsettled")
+
     def _not_ruled_out(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The members that could be linked if all their shingles that others have were in common.
 
@@ -142,7 +156,7 @@ class NearDuplicates:
         partner = F.greatest("smallest", F.floor(size * percent / 100))
         possible = (100 + percent) * (size - F.col("own")) >= percent * (size + partner)
         joined = skew_join(members, smallest, "bucket").join(own_counts, "doc_id")
-        return joined.where(possible).drop("main_class")
+        return joined.where(possible).select(*members.columns)
 
     def _own_shingles(self, texts: DataFrame) -> DataFrame:
         """For each document, how many shingles of its ``own`` none of the other texts has."""
@@ -203,17 +217,6 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     return stash(members.select("bucket", "doc_id", "n_shingles", pull.alias("pull")), "members")
 
 
-def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span tiles and classes, with their bucket's ``main_class``."""
-    members = stash(members, "members")
-    buckets = members.groupBy("bucket").agg(
-        (_varies("tile") & _varies("component")).alias("unsettled"),
-        F.max_by("component", _standing()).alias("main_class"),
-    )
-    unsettled = buckets.where("unsettled").drop("unsettled")
-    return stash(skew_join(members, unsettled, "bucket"), "unsettled")
-
-
 def _version_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
     """Link each id that has several different texts to the originals of all of them."""
     differs = _varies(F.xxhash64("fingerprint")).alias("differs")

@@ -18,7 +18,7 @@ from assaykit.storage.scratch import releasing_shuffles
 # A Python worker holds working arrays for about this much text at a time.
 RUN_BYTES = 2 << 20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
@@ -27,7 +27,7 @@ def frugal_settings(spark: SparkSession) -> Iterator[None]:
 
     Buffers for Spark's default batches make an executor hold much memory beside its heap.
     """
-    with releasing_shuffles(spark), default_settings(spark, {_BATCH_BYTES_SETTING: RUN_BYTES}):
+    with releasing_shuffles(spark), default_settings(spark, {BATCH_BYTES_SETTING: RUN_BYTES}):
         yield
 
 

@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from assaykit.llm.batches import BATCH_BYTES_SETTING
 from assaykit.llm.queries import default_codec, source_curriculum
+from assaykit.session import temporary_settings
 from assaykit.sources.tables import read_table, table_path
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.llm.test_near_duplicates import classes_by_all_pairs
@@ -60,11 +62,14 @@ def test_odd_rows_have_their_stated_fates(spark, no_broadcasts, tmp_path):
     assert mixed.columns == clean.columns and mixed.where("text IS NULL").isEmpty()
     assert tuples(tokens.where("round_trips"), "doc_id") == tuples(mixed, "doc_id")
 
-    unmixed = corpus_pipeline.tokenize(spark, documents(spark, ODD_ROWS), str(tmp_path))
-    assert tuples(unmixed, "round_trips") == [(True,)] * len(ODD_ROWS)
+    with temporary_settings(spark, {BATCH_BYTES_SETTING: "1000b"}):
+        unmixed = corpus_pipeline.tokenize(spark, documents(spark, ODD_ROWS), str(tmp_path))
+        assert tuples(unmixed, "round_trips") == [(True,)] * len(ODD_ROWS)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "1000b"
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]], ids=["none", "null"])
 def test_a_corpus_without_words_gives_no_tokens(spark, tmp_path, rows):
     write_tables(spark, tmp_path, rows)
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None

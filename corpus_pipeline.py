@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaykit.llm.batches import frugal_settings
+from assaykit.llm.batches import BATCH_BYTES_SETTING, RUN_BYTES, frugal_settings
 from assaykit.llm.near_duplicates import NearDuplicates
 from assaykit.llm.pseudonyms import pseudonymize
 from assaykit.llm.queries import (
@@ -28,11 +28,22 @@ from assaykit.sources.tables import read_table
 from assaykit.storage.scratch import scratch_path, store
 
 
+def set_up_session(spark: SparkSession) -> None:
+    """Have the session send Python small batches, unless it has chosen a size. No result changes.
+
+    ``run`` does so just for its own duration. A stage that is called by itself leaves the setting
+    in place, because its result is computed only after it has returned.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, RUN_BYTES)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on these documents and the folder's labels, finds toxic.
 
     Null and empty texts score lowest. Repeated rows share their fate.
     """
+    set_up_session(spark)
     return toxicity_classifier(docs, sf_dir).keep_clean(docs)
 
 
@@ -63,6 +74,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Spark reads files in any order, so ``origin`` records each row's file and its place there.
     Sorting by it restores the order in which the rows were written.
     """
+    set_up_session(spark)
     codec, text = default_codec(), F.col("text")
     origin = F.struct(
         F.substring_index(F.input_file_name(), "/", -1).alias("file"),

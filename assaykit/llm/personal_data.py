@@ -34,6 +34,31 @@ _DATE_FORMATS = {
 }
 # Calling codes of one and two digits; all others have three.
 _CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+# The countries whose IBANs have so many letters and digits (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_OF_KNOWN_LENGTH = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 
 @dataclass(frozen=True)
@@ -52,7 +77,7 @@ def weave(text: Column, pattern: str, replacements: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """Valid by the Luhn check. The first digit, the industry's, stays; the last is recomputed."""
+    """Valid by the Luhn check. The network's two digits stay; the last one is recomputed."""
 
     def completed(payload: Column) -> Column:
         def weighted(digit: Column, place: Column) -> Column:
@@ -64,8 +89,8 @@ def _card(value: Column, cipher: Feistel) -> Column:
 
     def rewrite(digits: Column) -> Column:
         valid = completed(F.slice(digits, 1, F.size(digits) - 1)) == digits
-        account = _permute_decimal(F.slice(digits, 2, F.size(digits) - 2), cipher)
-        pseudonym = let(F.array_prepend(account, digits[0]), completed)
+        account = _permute_decimal(F.slice(digits, 3, F.size(digits) - 3), cipher)
+        pseudonym = let(F.concat(F.slice(digits, 1, 2), account), completed)
         return F.when(valid, _with_digits(value, pseudonym))
 
     return let(_digits(value), rewrite)
@@ -185,7 +210,9 @@ def _permute_decimal(digits: Column, cipher: Feistel) -> Column:
     return let(digits, lambda it: cipher.permute(it, F.array_repeat(F.lit(10), F.size(it))))
 
 
-# Where several patterns match at one place, the first wins.
+# Where several patterns match at one place, the first wins. A match that took in a neighbouring
+# number would fail its check and stay readable. So an IBAN ends at its country's length, a year
+# before a card is no part of it, and a phone number does not run on into a date.
 KINDS = (
     Kind(
         "email",
@@ -194,18 +221,24 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}"
+        rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN_OF_KNOWN_LENGTH})"
+        r"|[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}"
         r"(?: (?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?)",
         _iban,
     ),
-    Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Kind(
+        "card",
+        r"\d{13,19}|(?!(?:19|20)\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}"
+        r"|\d{4}[ -]\d{6}[ -]\d{4,5}",
+        _card,
+    ),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Kind("date", "|".join(_DATE_FORMATS), _date),
     Kind(
         "phone",
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 \d{3} \d{3} \d{4}"
-        r"|\+[1-9]\d{7,14}|\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ -]?\d){6,12}",
+        r"|\+[1-9]\d{7,14}|\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ -]?\d){6,12}(?!/\d\d?/\d)",
         _phone,
     ),
 )

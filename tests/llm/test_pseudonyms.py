@@ -101,8 +101,7 @@ def test_one_value_stays_one_however_it_is_written(spark, pseudonyms):
 
 
 def test_neighbouring_values_are_told_apart_and_reversed_by_the_key_alone(spark, pseudonyms):
-    separate = [value for value in pseudonyms if not value.startswith("+44 ")]
-    pairs = list(product(separate, repeat=2))
+    pairs = list(product(pseudonyms, repeat=2))
     texts = [f"see {first} {second}." for first, second in pairs]
     hidden = [it.text for it in rewritten(spark, texts)]
 
@@ -111,6 +110,22 @@ def test_neighbouring_values_are_told_apart_and_reversed_by_the_key_alone(spark,
     assert not {it.text for it in rewritten(spark, texts, "other key")} & set(hidden)
 
 
+def test_a_number_next_to_a_value_does_not_hide_it(spark):
+    settings = {
+        "BE68 5390 0754 7034": "pay {} 50 EUR",
+        "ES91 2100 0418 4502 0005 1332": "{} 2023",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "to {} TODAY",
+        "4111 1111 1111 1111": "valid until 2029 {} 123",
+    }
+    alone = [it.text for it in rewritten(spark, settings)]
+    texts = [setting.format(value) for value, setting in settings.items()]
+    hidden = [it.text for it in rewritten(spark, texts)]
+
+    assert not set(alone) & set(settings)
+    assert hidden == [setting.format(new) for new, setting in zip(alone, settings.values())]
+    assert [it.text for it in rewritten(spark, hidden, inverse=True)] == texts
+
+
 def test_what_is_not_valid_stays(spark):
     assert list(map(tuple, rewritten(spark, HARMLESS))) == [(text, []) for text in HARMLESS]
 

@@ -35,43 +35,58 @@ class ShardDirectory:
     A shard of lesser depth fills several slots. The directory stops doubling at four slots per
     shard: the few shards that lie deeper, beside a huge document, share a slot and are told apart
     by their further bits.
+
+    The directory is cut into pages by the first ``page_depth`` bits, the least depth of any shard.
+    So a shard lies within one page, and as hashes are even, a page has just a few shards.
     """
 
     global_depth: int
+    page_depth: int
     slots: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, limit: int = SHARD_BYTES) -> ShardDirectory:
         """Split buckets until each holds at most ``limit`` bytes of UTF-8 text.
 
-        A null text has no bytes. Rows with the same ``doc_id``, null included, hash alike and stay
-        together. If they alone exceed the limit, as one very long text may, they get a shard of
-        their own that is marked ``oversized``. Only hashes and sizes are shuffled.
+        A null text has no bytes. Rows with the same ``doc_id`` hash alike and stay together; rows
+        without one are hashed by their text. If rows that hash alike exceed the limit, as one very
+        long text may, they get a shard of their own that is marked ``oversized``. Only hashes and
+        sizes are shuffled.
         """
         if limit < 1:
             raise ValueError("A shard must hold at least one byte.")
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-        sizes = docs.select(_full_hash(F.col("doc_id")).alias("hash"), size.alias("bytes"))
+        sizes = docs.select(_full_hash(docs).alias("hash"), size.alias("bytes"))
         shards = _split_until_fit(stash(sizes, "sizes"), limit)
-        count, deepest = shards.agg(F.count("*"), F.max("shard_depth")).first()
+        depths = (F.min("shard_depth"), F.max("shard_depth"))
+        count, shallowest, deepest = shards.agg(F.count("*"), *depths).first()
         depth = min(deepest or 0, count.bit_length() + 1)
 
         first = _prefix(_extended(F.col("shard"), F.col("shard_depth")), F.lit(depth))
         spare_bits = F.greatest(depth - F.col("shard_depth"), F.lit(0))
         slot = F.explode(F.sequence(first, first + F.pow(2.0, spare_bits).cast("bigint") - 1))
-        return cls(depth, stash(shards.withColumn("slot", slot), "directory"))
+        slots = stash(shards.withColumn("slot", slot), "directory")
+        return cls(depth, min(shallowest or 0, depth), slots)
 
     def assign(self, docs: DataFrame) -> DataFrame:
         """Add ``SHARD_COLUMNS`` to the documents that the directory was built from.
 
         Columns that have these names already are replaced, and all others pass. No documents give
         no shards.
+
+        The documents are shuffled once, to their page of the directory, which also leaves each
+        shard in one partition. Nothing has to be broadcast, so the directory may have any size.
         """
-        docs, slots = docs.drop(*SHARD_COLUMNS), broadcast_if_few(self.slots)
-        hashed = _full_hash(docs["doc_id"])
-        in_slot = _prefix(hashed, F.lit(self.global_depth)) == slots["slot"]
-        in_shard = _prefix(hashed, slots["shard_depth"]) == slots["shard"]
-        return docs.join(slots, in_slot & in_shard, "left").drop(slots["slot"])
+        docs, hashed = docs.drop(*SHARD_COLUMNS), F.col("hash")
+        packed = docs.select(_full_hash(docs).alias("hash"), F.struct("*").alias("row"))
+        paged = packed.withColumn("page", _prefix(hashed, F.lit(self.page_depth)))
+        page = F.shiftright("slot", self.global_depth - self.page_depth)
+        in_slot = _prefix(hashed, F.lit(self.global_depth)) - F.col("slot") == 0
+        in_shard = _prefix(hashed, F.col("shard_depth")) == F.col("shard")
+        # Written as an equality, the slot would be a join key, and Spark would shuffle by it again.
+        found = (F.col("page") == page) & in_slot & in_shard
+        placed = paged.repartition("page").join(self.slots.hint("shuffle_hash"), found, "left")
+        return placed.select("row.*", *SHARD_COLUMNS)
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
@@ -82,8 +97,7 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFr
     spark = docs.sparkSession
     with releasing_shuffles(spark):
         placed = ShardDirectory.build(docs, limit).assign(docs)
-        in_files = placed.repartition("shard").sortWithinPartitions("shard", "doc_id")
-        in_files.write.partitionBy("shard").parquet(path)
+        placed.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
     return spark.read.schema(placed.schema).parquet(path)
 
 
@@ -132,9 +146,10 @@ def _buckets(sizes: DataFrame, first: int, last: int, limit: int) -> DataFrame:
     ).where("is_made")
 
 
-def _full_hash(doc_id: Column) -> Column:
-    """The number of the id's bucket at the greatest depth."""
-    bits = F.shiftrightunsigned(F.xxhash64(doc_id), 64 - _HASH_BITS)
+def _full_hash(docs: DataFrame) -> Column:
+    """The number of a document's bucket at the greatest depth."""
+    stand_in = F.when(docs["doc_id"].isNull(), docs["text"])
+    bits = F.shiftrightunsigned(F.xxhash64(docs["doc_id"], stand_in), 64 - _HASH_BITS)
     return bits.bitwiseOR(F.lit(1 << _HASH_BITS))
 
 

@@ -1,12 +1,14 @@
 """Shards are those that splitting one bucket after another would give."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from assaykit.llm.queries import extendible_shards
 from assaykit.llm.sharding import SHARD_COLUMNS, ShardDirectory, write_shards
-from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support.rows import in_order, tuples
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS, documents, prose
+from tests.support.rows import frame, in_order, tuples
 
 ROWS = [(number, prose(number, 5 + number % 90), "a") for number in range(600)]
 
@@ -26,9 +28,10 @@ def placed(docs, limit):
 @pytest.mark.parametrize("limit", [700, 9000, 10**9])
 def test_only_oversized_buckets_split(spark, no_broadcasts, limit):
     docs = documents(spark, ROWS + ODD_ROWS)
+    hashes = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     entries = [
         (key, f"{hashed % 2**64:064b}", len((text or "").encode()))
-        for key, hashed, text in docs.select("doc_id", F.xxhash64("doc_id"), "text").collect()
+        for key, hashed, text in docs.select("doc_id", hashes, "text").collect()
     ]
     result = placed(docs.withColumn("shard", F.lit("stale")), limit)
 
@@ -45,7 +48,23 @@ def test_growth_moves_documents_only_within_their_shard(spark):
     assert 0 < sum(after[key] != shard for key, shard in before.items()) < len(before)
 
 
-def test_each_shard_is_one_file_of_whole_rows(spark, tmp_path):
+def test_a_mass_of_rows_without_ids_fits_its_shards(spark):
+    nameless = [(None, prose(1000 + number, 50), "a") for number in range(300)]
+    shards = placed(documents(spark, ROWS + nameless), 9000).groupBy("shard")
+    sizes = shards.agg(F.sum(F.octet_length("text")), F.count("*")).collect()
+    assert max(size for _, size, _ in sizes) <= 9000
+    assert sum(rows for _, _, rows in sizes) == len(ROWS + nameless)
+
+
+def test_texts_are_shuffled_once_however_large_the_directory(spark, no_broadcasts, capsys):
+    docs = frame(spark, DOCUMENT_SCHEMA, ROWS)
+    placed(docs, 9000).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:row|text)#", plan)) == 1
+    assert "Broadcast" not in plan
+
+
+def test_each_shard_is_one_file_of_whole_rows(spark, large_scale, tmp_path):
     docs = documents(spark, ROWS + ODD_ROWS)
     written = write_shards(docs, str(tmp_path / "shards"), 50_000)
 

@@ -17,8 +17,8 @@ from assaykit.functions.text import or_default
 from assaykit.operators.graph import reachable
 from assaykit.operators.joins import skew_join
 from assaykit.operators.ordered import OrderedGroups, greatest_per_key
-from assaykit.responses.pages import explode_items, response_summary, successes, with_envelope
-from assaykit.storage.scratch import materialize
+from assaykit.responses.pages import explode_items, successes, with_envelope
+from assaykit.storage.scratch import materialize, stash
 
 _PAGE = ["extract_id", "page_offset"]
 _STRETCH = ["extract_id", "stretch_end"]
@@ -38,21 +38,28 @@ def assemble_extracts(responses: DataFrame) -> Extracts:
     A walk ends ``complete`` at a page that promises no more, ``stalled`` at an empty one that does,
     and with ``missing_page`` where no page was recorded. ``resume_offset`` is where to go on.
     """
-    fetched = response_summary(responses, *_PAGE, "received_at").drop("total_results")
-    pages = greatest_per_key(fetched, _PAGE, ["received_at", "request_id"]).drop("received_at")
-    read = _pages_read(_with_stretches(materialize(pages)))
+    fetched = _decoded_pages(responses)
+    pages = greatest_per_key(fetched.drop("items"), _PAGE, ["received_at", "request_id"])
+    read = _pages_read(_with_stretches(materialize(pages.drop("received_at"))))
 
-    # Dropping copies leaves the bodies spread and sorted by request; a merge join keeps them so.
-    bodies = successes(responses).hint("merge").join(read, "request_id")
-    items = explode_items(with_envelope(bodies), *_PAGE).select(
+    used = fetched.join(read, "request_id", "left_semi")
+    items = explode_items(used, *_PAGE).select(
         "extract_id",
         (F.col("page_offset") + F.col("position")).alias("position"),
         "request_id",
-        F.to_json("item").alias("item_json"),
+        F.col("item").alias("item_json"),
     )
     return Extracts(_states(responses, read), items)
 
 
+def _decoded_pages(responses: DataFrame) -> DataFrame:
+    """Parse each page once, into a table. The walk reads its short columns and skips the items."""
+    pages = with_envelope(successes(responses, *_PAGE, "received_at")).where("readable")
+    texts = F.transform("items", lambda item: F.to_json(item)).alias("items")
+    facts = ("received_at", "item_count", "has_more")
+    return stash(pages.select("request_id", *_PAGE, *facts, texts), "pages")
+
+
 def _with_stretches(pages: DataFrame) -> DataFrame:
     """Add where each page leads, which page is recorded next, and where its stretch ends."""
     offset = F.col("page_offset")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaykit.responses import pages, paging, profile, typed
 from assaykit.session import json_session
-from assaykit.sources.tables import read_table
+from assaykit.sources.tables import read_spread, read_table
 from assaykit.storage.scratch import scratch_path
 
 
@@ -18,7 +18,8 @@ def rest_page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rest_item_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed look at the first 20 items of every page."""
-    return pages.item_preview(_responses(spark, data_dir))
+    responses = read_spread(json_session(spark), data_dir, "rest_responses", "request_id")
+    return pages.item_preview(responses)
 
 
 def rest_typed_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assaykit.storage.files import list_names
+from assaykit.storage.files import list_names, total_bytes
 
 # A stream that has fallen behind catches up in batches of at most this many files per table.
 FILES_PER_BATCH_SETTING = "spark.assaykit.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 
+# The usual size of a Parquet row group, which a scan cannot split.
+ROW_GROUP_BYTES = 128 << 20
+
 
 def _control_schema(text_column: str) -> str:
     return f"""assessment_id bigint, control_id string, principle string, {text_column} string,
@@ -72,6 +75,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_spread(
+    spark: SparkSession, data_dir: str, name: str, key: str, split_bytes: int = ROW_GROUP_BYTES
+) -> DataFrame:
+    """Scan a table whose rows cost far more to process than to move.
+
+    One that is too small to give every core a split is dealt out by ``key``. A larger one is not
+    shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if total_bytes(spark, table_path(data_dir, name)) >= cores * split_bytes:
+        return rows
+    return rows.repartition(cores, key)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow the files that arrive in a table's folder, with the table's declared schema."""
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))

@@ -28,10 +28,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files and folders that match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(it.getPath()).getLength() for it in matches)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:

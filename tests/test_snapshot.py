@@ -23,6 +23,7 @@ from assaykit.plans.queries import report_document
 from assaykit.report import duckdb_sql as report_sql
 from assaykit.report.document import write_reports
 from assaykit.report.spreadsheet import FIELD_TYPES, read_action_plans, write_action_plans
+from assaykit.session import HASH_JOIN_SETTING, temporary_settings
 from assaykit.sources.catalog import MissingTablesError, Namespace, scratch_namespace
 from assaykit.sources.tables import read_table
 from assaykit.storage.scratch import unique_name
@@ -252,6 +253,26 @@ def test_a_stopped_run_keeps_the_old_metadata_until_it_is_restarted(
     assert earlier_files < set(tmp_path.rglob("*"))
 
 
+def test_controls_are_not_sorted_to_be_published(
+    spark, awkward_dir, large_scale, monkeypatch, capsys
+):
+    source = mount_scores(spark, awkward_dir)
+    built = build_snapshot(Installation().read_inputs(source), DEFAULT_SNAPSHOT_TIME)
+
+    def explain_controls(_, table, rows):
+        if table == snapshot.CONTROLS_TABLE:
+            rows.collect()
+            rows.explain()
+
+    monkeypatch.setattr(Namespace, "replace", explain_controls)
+    with temporary_settings(spark, {HASH_JOIN_SETTING: 0}):
+        spark.conf.unset(HASH_JOIN_SETTING)
+        snapshot.write_snapshot_tables(built, source)
+        assert spark.conf.get(HASH_JOIN_SETTING, None) is None
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert "ShuffledHashJoin" in final_plan and "Sort" not in final_plan
+
+
 @pytest.fixture(scope="module")
 def older_schema(spark, awkward_dir):
     """One assessment, under other names, with a short summary and no recommendations."""

@@ -17,13 +17,14 @@ from assaykit.assessment.installation import Installation, mount_scores
 from assaykit.assessment.queries import snapshot_action_plan
 from assaykit.assessment.snapshot import build_snapshot
 from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_id
+from assaykit.operators.volume import SORT_BYTES_SETTING
 from assaykit.plans import duckdb_sql as plans_sql
 from assaykit.plans import snapshot
 from assaykit.plans.queries import report_document
 from assaykit.report import duckdb_sql as report_sql
 from assaykit.report.document import write_reports
 from assaykit.report.spreadsheet import FIELD_TYPES, read_action_plans, write_action_plans
-from assaykit.session import HASH_JOIN_SETTING, temporary_settings
+from assaykit.session import HASH_JOIN_SETTING, PARTITIONS_SETTING, temporary_settings
 from assaykit.sources.catalog import MissingTablesError, Namespace, scratch_namespace
 from assaykit.sources.tables import read_table
 from assaykit.storage.scratch import unique_name
@@ -273,6 +274,22 @@ def test_controls_are_not_sorted_to_be_published(
     assert "ShuffledHashJoin" in final_plan and "Sort" not in final_plan
 
 
+def test_a_rerun_in_smaller_tasks_replaces_the_files_by_equal_ones(spark, awkward_dir, tmp_path):
+    schema = mount_scores(spark, awkward_dir)
+    with temporary_settings(spark, {PARTITIONS_SETTING: 1}):
+        first = snapshot.run_snapshot(schema, str(tmp_path), DEFAULT_SNAPSHOT_TIME)
+        files = {folder: files_in(folder) for folder in (first.reports_folder, first.csv_folder)}
+        inventory = tuples(first.inventory())
+        csv_bytes = sum(map(len, files[first.csv_folder].values()))
+        with temporary_settings(spark, {SORT_BYTES_SETTING: csv_bytes // 2}):
+            rerun = snapshot.run_snapshot(schema, str(tmp_path), DEFAULT_SNAPSHOT_TIME)
+
+    assert tuples(rerun.inventory()) == inventory
+    for folder, expected in files.items():
+        assert files_in(folder) == expected
+        assert len(list(Path(folder).glob("part-*"))) > 1
+
+
 @pytest.fixture(scope="module")
 def older_schema(spark, awkward_dir):
     """One assessment, under other names, with a short summary and no recommendations."""

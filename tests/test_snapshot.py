@@ -11,13 +11,13 @@ import pytest
 from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 
-from assaykit.assessment import conform
+from assaykit.assessment import conform, ranking
 from assaykit.assessment import duckdb_sql as assessment_sql
 from assaykit.assessment.installation import Installation, mount_scores
 from assaykit.assessment.queries import snapshot_action_plan
 from assaykit.assessment.snapshot import build_snapshot
 from assaykit.assessment.stamp import DEFAULT_SNAPSHOT_TIME, snapshot_id
-from assaykit.operators.volume import SORT_BYTES_SETTING
+from assaykit.operators.volume import SORT_BYTES_SETTING, sort_bytes
 from assaykit.plans import duckdb_sql as plans_sql
 from assaykit.plans import snapshot
 from assaykit.plans.queries import report_document
@@ -290,6 +290,24 @@ def test_a_rerun_in_smaller_tasks_replaces_the_files_by_equal_ones(spark, awkwar
         assert len(list(Path(folder).glob("part-*"))) > 1
 
 
+def test_no_task_sorts_most_of_the_plan_for_the_action_lists(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    inputs = Installation().read_inputs(mount_scores(spark, awkward_dir))
+    top_actions, task_rows = ranking.top_actions_per_timeframe, []
+
+    def counting(actions):
+        task_rows.extend(actions.rdd.glom().map(len).collect())
+        return top_actions(actions)
+
+    monkeypatch.setattr(ranking, "top_actions_per_timeframe", counting)
+    with temporary_settings(spark, {PARTITIONS_SETTING: 1}):
+        built = build_snapshot(inputs, DEFAULT_SNAPSHOT_TIME)
+        with temporary_settings(spark, {SORT_BYTES_SETTING: sort_bytes(built.plan) // 7}):
+            write_reports(built, str(tmp_path), [], lines_per_task=50)
+    assert max(task_rows) < sum(task_rows) / 2 and sum(task_rows) == built.plan.count()
+
+
 @pytest.fixture(scope="module")
 def older_schema(spark, awkward_dir):
     """One assessment, under other names, with a short summary and no recommendations."""

@@ -15,6 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from assaykit.session import run_together
 from assaykit.sources.catalog import quoted
 from assaykit.sources.connector import option_text
 from assaykit.sources.preview import unique_names
@@ -46,6 +47,8 @@ class Slicing:
 
     One value of the column may fill much of the result. With ``spread_by``, such as the result's
     key, the database counts the slices first, and oversized ones are cut again by that column.
+    Nulls then form one more slice. Each slice is counted as it is read, by a query of its own,
+    which an index on ``column`` keeps short.
     """
 
     column: str
@@ -127,9 +130,9 @@ class _Database:
         rows = scan(properties={**self.properties, "customSchema": schema})
         return rows.withColumns({it: F.col(quoted(it)).cast("timestamp_ntz") for it in times})
 
-    def ask(self, query: str) -> list[Row]:
-        """The result of an aggregate that has at most one row per slice."""
-        return self.read(f"({query}) answer").collect()
+    def ask(self, query: str) -> Row:
+        """The one row of an aggregate."""
+        return self.read(f"({query}) answer").collect()[0]
 
     def as_table(self, query: str) -> str:
         """The query as a subquery. A faulty one raises the database's error."""
@@ -187,34 +190,41 @@ def _unfolded(rows: DataFrame) -> DataFrame:
 
 def _slice_conditions(database: _Database, table: str, slicing: Slicing) -> list[str]:
     """Conditions of which every row of the table meets exactly one."""
-    column, other = slicing.column, slicing.spread_by
-    extremes = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
-    conditions = _ranges(column, *(slicing.bounds or database.ask(extremes)[0]), slicing.slices)
+    spark, column, other = database.spark, slicing.column, slicing.spread_by
+
+    def bounds() -> tuple[object, object]:
+        extremes = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+        return slicing.bounds or database.ask(extremes)
+
+    def measure(condition: str) -> tuple[str, int, object, object]:
+        size = f"SELECT COUNT(*) AS n, MIN({other}) AS lo, MAX({other}) AS hi FROM {table}"
+        rows, lower, upper = database.ask(f"{size} WHERE {condition}")
+        return condition, int(rows), lower, upper
+
     if other is None:
-        return conditions
-
-    cases = " ".join(f"WHEN {condition} THEN {place}" for place, condition in enumerate(conditions))
-    sizes = database.ask(
-        f"""SELECT place, COUNT(*) AS n, MIN(spread) AS lo, MAX(spread) AS hi
-        FROM (SELECT CASE {cases} END AS place, {other} AS spread FROM {table}) sliced
-        GROUP BY place"""
-    )
-    fair_share = sum(int(rows) for _, rows, _, _ in sizes) / slicing.slices
-    pieces = [[condition] for condition in conditions]
-    for place, rows, lower, upper in sizes:
-        parts = _ranges(other, lower, upper, round(int(rows) / fair_share))
-        pieces[int(place)] = [f"{conditions[int(place)]} AND {part}" for part in parts]
-    return [piece for group in pieces for piece in group]
-
-
-def _ranges(column: str, lower: object, upper: object, count: int) -> list[str]:
-    """Up to ``count`` equally wide ranges. The outer ones are open, and the first takes nulls."""
+        return _ranges(column, *bounds(), slicing.slices)
+
+    # Not every index finds nulls, so their count may take a whole scan and is started first.
+    nulls, span = run_together(spark, [partial(measure, f"{column} IS NULL"), bounds])
+    counts = [partial(measure, it) for it in _ranges(column, *span, slicing.slices, nulls=False)]
+    sizes = [nulls, *run_together(spark, counts, at_once=spark.sparkContext.defaultParallelism)]
+    fair_share = sum(rows for _, rows, _, _ in sizes) / slicing.slices or 1
+    return [
+        f"{condition} AND {part}"
+        for condition, rows, lower, upper in sizes
+        for part in _ranges(other, lower, upper, round(rows / fair_share))
+    ]
+
+
+def _ranges(column: str, lower: object, upper: object, count: int, nulls: bool = True) -> list[str]:
+    """Up to ``count`` equally wide ranges. The outer ones are open; the first takes ``nulls``."""
     if count < 2 or lower is None or not _is_span(lower, upper):
-        return ["1 = 1"]
+        return ["1 = 1" if nulls else f"{column} IS NOT NULL"]
     cuts = sorted({lower + (upper - lower) * step // count for step in range(1, count)})
     literals = [_literal(cut) for cut in cuts]
+    first = f"{column} < {literals[0]}"
     return [
-        f"({column} < {literals[0]} OR {column} IS NULL)",
+        f"({first} OR {column} IS NULL)" if nulls else first,
         *[f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(literals)],
         f"{column} >= {literals[-1]}",
     ]

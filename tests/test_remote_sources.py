@@ -3,6 +3,7 @@
 import io
 import json
 import re
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -23,6 +24,7 @@ from assaykit.plans.batch_audit import (
 )
 from assaykit.plans.rest_query import run_rest_queries
 from assaykit.session import temporary_settings
+from assaykit.sources import jdbc
 from assaykit.sources.catalog import InputAudit, scratch_namespace
 from assaykit.sources.jdbc import Slicing, jdbc_first_rows, jdbc_query_scan
 from assaykit.sources.oauth import TokenCredentials, signing_transport
@@ -110,6 +112,44 @@ def test_a_slice_with_a_hot_value_is_cut_again(spark, database):
     assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) <= 8
 
 
+def test_slices_are_counted_side_by_side_each_on_its_own(spark, database, monkeypatch):
+    read, counts, threads = jdbc._Database.read, [], set()
+
+    def watched(self, table, conditions=None):
+        rows = read(self, table, conditions)
+        if "COUNT(*)" in table:
+            counts.append(sum(row.N for row in rows.collect()))
+            threads.add(threading.current_thread())
+        return rows
+
+    monkeypatch.setattr(jdbc._Database, "read", watched)
+    query = "SELECT id, NULLIF(id, 10) AS payer FROM invoice"
+    rows = jdbc_query_scan(spark, database, query, slicing=Slicing("payer", 3, spread_by="id"))
+
+    assert sorted(counts) == [1, 8, 8, 10]
+    assert len(threads) > min(3, spark.sparkContext.defaultParallelism)
+    assert tuples(rows, "id") == [row[:1] for row in INVOICES]
+
+
+@pytest.mark.parametrize("bounds", [None, (23, 25)], ids=["asked", "beyond bounds"])
+@pytest.mark.parametrize(
+    "payer",
+    ["CASE WHEN id > 20 THEN id END", "NULLIF(id, id)", "CASE WHEN id > 2 THEN 7 END"],
+    ids=["mostly null", "all null", "one value"],
+)
+def test_nulls_and_single_values_are_spread_and_come_once(spark, database, payer, bounds):
+    query = f"SELECT id, {payer} AS payer, NULLIF(id, 5) AS serial FROM invoice"
+    rows = jdbc_query_scan(spark, database, query, slicing=Slicing("payer", 4, bounds, "serial"))
+    assert tuples(rows, "id") == [row[:1] for row in INVOICES]
+    assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) <= 8
+
+
+def test_an_empty_result_has_nothing_to_spread(spark, database):
+    query = "SELECT * FROM invoice WHERE id < 0"
+    rows = jdbc_query_scan(spark, database, query, slicing=Slicing("payer", 4, spread_by="id"))
+    assert rows.collect() == []
+
+
 def test_a_result_without_values_to_slice_by_is_still_read(spark, database):
     query = "SELECT * FROM invoice WHERE payer IS NULL"
     rows = jdbc_query_scan(spark, database, query, slicing=Slicing("payer", 4))

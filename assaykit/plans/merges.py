Merge a load with one scan of the stored table

Symptom: current_controls_upsert scanned every load four times and the stored table up to five times per load.
Evidence: Setting rows aside, listing buckets, looking for winners and merging each read the load anew, and the search for winners joined the stored table once per control table: 74.9 million rows read for 3.3 million input rows.
Fix: Steps now share their passes. Buckets are noted while rows are set aside, and one shuffle of stored and loaded rows both finds the buckets that change and feeds their rewrite. Other buckets still keep their files.
Effect: at 1 GB of input CPU 1567 -> 1510 s, shuffle 6.59 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 1.99 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6105 -> 6063 s, shuffle 40.98 -> 36.85 GB, spill 2.78 -> 0.00 GB, read 36.09 -> 14.79 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 1645 -> 1592 s, shuffle 5.15 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 1.96 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assaykit.assessment.conform import enrich_controls
@@ -45,9 +46,12 @@ def merge_current_controls(table: MergedTable, load_id: str, controls: DataFrame
     if table.has_load(load_id):
         return
     has_id = F.col("control_id").isNotNull()
-    _set_aside(table, load_id, controls.where(~has_id))
+    # The pass that looks for rows without an id also notes the buckets of the others.
+    seen, bucket = Observation(), F.when(has_id, table.bucket(LATEST_SCORE.bucket_by))
+    watched = controls.observe(seen, F.collect_set(bucket).alias("buckets"))
+    _set_aside(table, load_id, watched.where(~has_id))
     rows = controls.where(has_id).drop("pillar", "principle", "best_practice")
-    table.upsert(load_id, rows, LATEST_SCORE)
+    table.upsert(load_id, rows, LATEST_SCORE, buckets=_observed(seen, "buckets"))
 
 
 def merge_rest_records(table: MergedTable, load_id: str, responses: DataFrame) -> None:
@@ -104,3 +108,11 @@ def read_set_aside(table: MergedTable) -> DataFrame:
 def _set_aside(table: MergedTable, load_id: str, rows: DataFrame) -> None:
     """Each load has a folder of its own, which a restart of that load replaces."""
     rows.write.mode("overwrite").parquet(f"{table.path}/set_aside/load_id={quote(load_id, '')}")
+
+
+def _observed(observation: Observation, name: str) -> list[int] | None:
+    """What a pass has noted; ``None`` if Spark skipped it, as it does where no id can be null."""
+    try:
+        return observation.get.get(name)
+    except Py4JJavaError:
+        return None

@@ -27,7 +27,7 @@ from assaykit.session import shuffle_partitions
 from assaykit.storage import files
 from assaykit.storage.scratch import unique_name
 
-_BUCKET = "_bucket"
+_BUCKET, _STORED = "_bucket", "_stored"
 _VERSION_DIGITS = 8
 
 # A task writes a file into every bucket that it has rows for. Beyond this many, rows are regrouped.
@@ -57,11 +57,12 @@ class _Commit:
     folders: dict[str, str]
 
     def bucket(self) -> Column:
-        return F.expr(f"pmod(xxhash64({self.bucket_by}), {self.buckets})").alias(_BUCKET)
+        return _bucket(self.bucket_by, self.buckets)
 
-    def buckets_of(self, rows: DataFrame) -> set[str]:
-        numbers = rows.select(self.bucket()).distinct().collect()
-        return {f"{_BUCKET}={number}" for (number,) in numbers}
+    def buckets_of(self, touched: DataFrame | Sequence[int]) -> set[str]:
+        if isinstance(touched, DataFrame):
+            touched = [number for (number,) in touched.select(self.bucket()).distinct().collect()]
+        return {f"{_BUCKET}={number}" for number in touched}
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,10 @@ class MergedTable:
         """Whether the load with this id has been committed."""
         return self._commit_name(_file_name(load_id)) is not None
 
+    def bucket(self, bucket_by: str) -> Column:
+        """The number of the bucket that a row belongs in."""
+        return _bucket(bucket_by, self._bucket_count())
+
     def read(self, touched: DataFrame | None = None) -> DataFrame:
         """The table as of its latest commit, or just the buckets of the ``touched`` rows.
 
@@ -97,24 +102,27 @@ class MergedTable:
     def merge(
         self,
         load_id: str,
-        touched: DataFrame,
+        touched: DataFrame | Sequence[int],
         bucket_by: str,
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
         news: Callable[[DataFrame], DataFrame] | None = None,
+        keep_omitted: bool = False,
     ) -> None:
         """Apply a load, unless one with this id has been applied already.
 
         ``bucket_by`` is SQL on columns that the table and the load's ``touched`` rows share. Rows
         with equal values lie together, so choose what a load has few of, such as a day or a range
         of ids. ``combine`` gets the stored rows of the touched buckets and returns their new rows.
+        A caller that knows the numbers of those buckets can give them as ``touched`` instead.
 
         ``news`` gets those stored rows first, and returns the touched rows that really change
-        something. Then only their buckets are combined and rewritten.
+        something. Then only their buckets are combined and rewritten. With ``keep_omitted``, a
+        bucket for which ``combine`` returns no rows stays as it is, rather than being emptied.
         """
         if self.has_load(load_id):
             return
-        buckets = self.buckets or shuffle_partitions(self.spark)
+        buckets = self._bucket_count()
         base = self._latest_commit() or _Commit(0, bucket_by, buckets, schema.jsonValue(), {})
         if bucket_by != base.bucket_by:
             raise ValueError(f"{self.path} is bucketed by {base.bucket_by}.")
@@ -124,9 +132,12 @@ class MergedTable:
         rewritten = base.buckets_of(touched)
         if news and not rewritten.isdisjoint(base.folders):
             rewritten = base.buckets_of(news(self._scan(base, rewritten)))
-        folders = {name: folder for name, folder in base.folders.items() if name not in rewritten}
+        emptied = set() if keep_omitted else rewritten
+        folders = {name: folder for name, folder in base.folders.items() if name not in emptied}
         if rewritten or not news:
-            merged = combine(self._scan(base, rewritten)).select(*schema.names, base.bucket())
+            merged = combine(self._scan(base, rewritten))
+            bucket = _BUCKET if _BUCKET in merged.columns else base.bucket()
+            merged = merged.select(*schema.names, bucket)
             if news:
                 numbers = [int(name.partition("=")[2]) for name in rewritten]
                 merged = merged.where(F.col(_BUCKET).isin(numbers))
@@ -134,27 +145,27 @@ class MergedTable:
         self._commit(load_id, replace(base, version=base.version + 1, folders=folders))
 
     def upsert(
-        self, load_id: str, rows: DataFrame, rule: UpsertRule, all_new: bool = False
+        self,
+        load_id: str,
+        rows: DataFrame,
+        rule: UpsertRule,
+        all_new: bool = False,
+        buckets: Sequence[int] | None = None,
     ) -> None:
         """Keep for each key the stored or loaded row that wins by the ``rule``.
 
         The outcome is the same however rows are split into loads, in whatever order these come,
         and however often. A bucket is rewritten only if some loaded row wins there. Saying that the
-        rows are ``all_new`` saves looking.
+        rows are ``all_new`` saves looking, and naming all their ``buckets`` saves a pass over them.
         """
 
         def combine(stored: DataFrame) -> DataFrame:
-            return greatest_per_key(stored.unionByName(rows), rule.keys, rule.precedence)
+            if all_new or not stored.inputFiles():
+                return greatest_per_key(stored.unionByName(rows), rule.keys, rule.precedence)
+            return _changed_buckets(stored, rows, rule, self.bucket(rule.bucket_by))
 
-        def winners(stored: DataFrame) -> DataFrame:
-            rest = [name for name in rows.columns if name not in (*rule.keys, *rule.precedence)]
-            ranked = [*rule.precedence, *rest]
-            new, old = (F.struct(*[side[name] for name in ranked]) for side in (rows, stored))
-            same_key = [rows[name].eqNullSafe(stored[name]) for name in rule.keys]
-            return rows.join(stored, [*same_key, old >= new], "left_anti")
-
-        news = None if all_new else winners
-        self.merge(load_id, rows, rule.bucket_by, rows.schema, combine, news)
+        touched = rows if buckets is None else buckets
+        self.merge(load_id, touched, rule.bucket_by, rows.schema, combine, keep_omitted=True)
 
     def superseded_folders(self) -> list[str]:
         """Bucket folders that the latest commit does not use: older copies and failed writes."""
@@ -179,6 +190,10 @@ class MergedTable:
             raise ValueError(f"A load of {self.path} made rows for buckets that it did not touch.")
         return {name: f"{folder}/{name}" for name in written}
 
+    def _bucket_count(self) -> int:
+        commit = self._latest_commit()
+        return commit.buckets if commit else self.buckets or shuffle_partitions(self.spark)
+
     def _buckets_in(self, folder: str) -> list[str]:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return [name for name in names if name.startswith(_BUCKET)]
@@ -204,5 +219,26 @@ class MergedTable:
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
 
+def _bucket(bucket_by: str, buckets: int) -> Column:
+    return F.expr(f"pmod(xxhash64({bucket_by}), {buckets})").alias(_BUCKET)
+
+
+def _changed_buckets(
+    stored: DataFrame, loaded: DataFrame, rule: UpsertRule, bucket: Column
+) -> DataFrame:
+    """The winning row of every key, in just those buckets where a loaded row wins.
+
+    Finding these buckets and listing their rows share a shuffle, so each side is scanned once.
+    """
+    # Stored keys are unique, so only the load is worth sorting and reducing before a shuffle.
+    new = greatest_per_key(loaded, rule.keys, rule.precedence).withColumn(_STORED, F.lit(False))
+    both = stored.withColumn(_STORED, F.lit(True)).unionByName(new).repartition(*rule.keys)
+    # The mark breaks ties, so a stored row beats its copy. Bucket order saves the write a sort.
+    best = greatest_per_key(both.select("*", bucket), [_BUCKET, *rule.keys], rule.precedence)
+    changed = best.where(~F.col(_STORED)).select(_BUCKET).distinct()
+    # At most one row per bucket, whose number is fixed when the table is created.
+    return best.join(F.broadcast(changed), _BUCKET)
+
+
 def _file_name(load_id: str) -> str:
     return f"{quote(load_id, safe='')}.json"

@@ -9,8 +9,9 @@ import pytest
 from assaykit.assessment import conform
 from assaykit.plans import merges
 from assaykit.plans.action_tracker import merge_actions, read_tracker
+from assaykit.session import temporary_settings
 from assaykit.storage.merged_table import MergedTable
-from tests.support.rows import table, tuples
+from tests.support.rows import assert_same_rows, table, tuples
 
 
 def day(number):
@@ -53,6 +54,61 @@ def test_only_buckets_in_which_a_row_wins_are_rewritten(spark, tmp_path):
     assert tuples(stored.read().groupBy("score_percentage").count()) == [(10.0, 399), (99.0, 1)]
 
 
+def test_a_load_is_read_twice_and_the_stored_table_once(spark, tmp_path, monkeypatch):
+    stored, rows_read = MergedTable(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    merges.merge_current_controls(stored, "first", controls(spark, (1, "A", 10.0, day(1))))
+    write, plans = MergedTable._write, []
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def note_plan(self, rows, buckets):
+        plans.append(rows)
+        return write(self, rows, buckets)
+
+    monkeypatch.setattr(MergedTable, "_write", note_plan)
+    load = controls(spark, (1, "A", 20.0, day(2)), (1, "B", 30.0, day(2)), (1, None, 0.0, None))
+    merges.merge_current_controls(stored, "second", load.mapInArrow(counted, load.schema))
+    assert rows_read.value == 2 * 3
+
+    (merged,) = plans
+    assert len(merged.collect()) == 2
+    final_plan = merged._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert final_plan.count("Scan parquet") == 1
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.adaptive.enabled": False}])
+def test_odd_rows_win_once_and_change_nothing_when_repeated(spark, tmp_path, settings):
+    stored, nan = MergedTable(spark, str(tmp_path), buckets=20), float("nan")
+    first = [(None, "A", 1.0, None), (1, "", nan, None), (1, "B", None, None)]
+    second = [(None, "A", 2.0, None), (1, "", 99.0, None), (1, "B", None, None)] * 2
+    second += [(number * 100, "C", 3.0, None) for number in range(1, 41)]
+    idle_loads = {"again": first + second, "empty": [], "no ids": [(1, None, 4.0, None)] * 2}
+
+    with temporary_settings(spark, settings):
+        merges.merge_current_controls(stored, "first", controls(spark, *first))
+        reopened = MergedTable(spark, str(tmp_path), buckets=3)
+        merges.merge_current_controls(reopened, "second", controls(spark, *second))
+        files = set(stored.read().inputFiles())
+        for load_id, rows in idle_loads.items():
+            merges.merge_current_controls(stored, load_id, controls(spark, *rows))
+
+    current = tuples(stored.read(), "assessment_id", "control_id", "score_percentage", "scored_at")
+    assert_same_rows(current, [second[0], *first[1:], *second[6:]])
+    assert set(stored.read().inputFiles()) == files and all(map(stored.has_load, idle_loads))
+    assert tuples(merges.read_set_aside(stored), "load_id") == [("no ids",)] * 2
+
+
+def test_a_load_whose_ids_cannot_be_null_is_merged(spark, tmp_path):
+    stored = MergedTable(spark, str(tmp_path))
+    for number in (1, 2):
+        load = controls(spark, (1, None, 10.0 * number, day(number))).fillna({"control_id": "A"})
+        merges.merge_current_controls(stored, f"load-{number}", load)
+    assert tuples(stored.read(), "control_id", "score_percentage") == [("A", 20.0)]
+
+
 def test_the_last_fetched_version_of_a_record_wins_whole(spark, tmp_path):
     stored = MergedTable(spark, str(tmp_path))
     fetches = {
